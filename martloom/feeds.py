@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 SOURCE_ORDER = "src_order"
 
 
-class MissingColumnError(ValueError):
-    """A table lacks a column that a job cannot do without."""
+class InputError(ValueError):
+    """What was delivered cannot be used. Unlike a fault of the cluster, a retry will not help."""
 
 
 def require_columns(table: DataFrame, names: Iterable[str], table_name: str) -> None:
     """Fail before any work starts, naming every column in `names` that `table` lacks."""
     missing = sorted(set(names) - set(table.columns))
     if missing:
-        raise MissingColumnError(f"{table_name} lacks required columns: {', '.join(missing)}")
+        raise InputError(f"{table_name} lacks required columns: {', '.join(missing)}")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from martloom.functions.aggregates import total
 from martloom.operators.literals import literal_table
-from martloom.plans.refresh import refresh
+from martloom.plans.refresh import refresh_day
 from martloom.sinks.publishing import PublishedTables
 from martloom.sinks.run_log import COUNT_COLUMNS, COUNTS_SCHEMA
 from martloom.sources.drops import Drops
@@ -36,7 +36,7 @@ def catch_up(drops: Drops, output: Folder) -> DataFrame:
         if day.toordinal() < max(finished, default=0):
             logger.warning("Passing over the drop of %s: a later day has already run", day)
             continue
-        run = refresh(drops, day, output)
+        run = refresh_day(drops, day, output)
         counts = (run.dataset_rows.get(dataset) for dataset in COUNT_COLUMNS)
         entry = (run.run_timestamp, run.status, run.error, *counts, _published_revenue(output))
         journal.append(literal_table(drops.spark, [entry], _JOURNAL_SCHEMA), day.toordinal())

@@ -16,7 +16,7 @@ from martloom.operators.stacking import stack_labelled
 from martloom.plans.changes import product_changes
 from martloom.plans.daily import catch_up
 from martloom.plans.dashboard import refresh_dashboard
-from martloom.plans.refresh import refresh
+from martloom.plans.refresh import refresh_day
 from martloom.sinks.publishing import PublishedTables
 from martloom.sinks.run_log import COUNT_COLUMNS, COUNTS_SCHEMA, SUCCESS
 from martloom.sources.drops import Drops, raw_tables
@@ -33,7 +33,7 @@ def batch_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Refresh from the latest drop, and return the published products; none if the run failed."""
     drops, output = Drops.from_tables(spark, data_dir), output_folder(spark, output_dir)
     days = drops.days()
-    if days and refresh(drops, days[-1], output).status == SUCCESS:
+    if days and refresh_day(drops, days[-1], output).status == SUCCESS:
         return PublishedTables(output).read("unified_products")
     nothing = raw_tables(drops.on().scan())
     return merge_feeds(clean_feeds(nothing))["unified_products"]
@@ -46,7 +46,7 @@ def batch_refresh_dry_run(
     drops, output = Drops.from_tables(spark, data_dir), output_folder(spark, output_dir)
     summaries = []
     if days := drops.days():
-        run = refresh(drops, days[-1], output, dry_run=True)
+        run = refresh_day(drops, days[-1], output, dry_run=True)
         counts = [*map(run.raw_rows.get, FEEDS), *map(run.dataset_rows.get, COUNT_COLUMNS)]
         summaries.append((run.run_timestamp, run.status, run.error, *counts))
     return literal_table(spark, summaries, _SUMMARY_SCHEMA)

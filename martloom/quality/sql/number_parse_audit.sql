@@ -1,9 +1,6 @@
-SELECT *, @number{raw_text} AS parsed_value,
-       CASE WHEN parsed_value IS NULL THEN 'unparsed'
+SELECT * RENAME (cleaned AS parsed_value),
+       CASE WHEN cleaned IS NULL THEN 'unparsed'
             WHEN regexp_matches(raw_text, '[(%]|\d[eE]\d|,\d?\d?(\D|$)|,\d\d\d\d') THEN 'suspect'
             ELSE 'stripped' END AS verdict
-FROM raw_cells
-WHERE column_name IN ('units_sold', 'unit_price', 'discount_pct', 'gross_revenue', 'net_revenue',
-                      'stock_on_hand', 'reserved_stock', 'reorder_point', 'reorder_qty',
-                      'unit_weight_kg', 'stock_value_usd')
-  AND NOT regexp_full_match(raw_text, '-?\d+(\.\d+)?')
+FROM lenient_number
+WHERE NOT regexp_full_match(raw_text, '-?\d+(\.\d+)?')

@@ -7,16 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.feeds import FEEDS, SOURCE_ORDER
+from martloom.feeds import FEEDS, SOURCE_ORDER, InputError
 from martloom.operators.stacking import stack, stack_labelled
 from martloom.sources.csv_files import scan_csv_files
-from martloom.sources.files import list_files
 from martloom.sources.rpc import scan_pages
-from martloom.sources.scans import OK, Scan
-from martloom.sources.service import Transport, fetch_pages
+from martloom.sources.scans import OK, Scan, describe_rejected
 from martloom.sources.tables import read_table
 from martloom.sources.workbooks import scan_workbooks
 from martloom.storage.concurrency import for_each
+from martloom.storage.folders import Folder
+from martloom.storage.tables import VersionedTable
 
 _TABLES = {
     "catalog": "catalog_responses",
@@ -38,18 +38,6 @@ class Drops:
         """The drops archived as `catalog_responses`, `sales_workbooks` and `inventory_files`."""
         return cls(spark, {feed: read_table(spark, data_dir, _TABLES[feed]) for feed in FEEDS})
 
-    @classmethod
-    def from_sources(
-        cls, spark: SparkSession, day: date, catalog: Transport, workbooks: str, stock_files: str
-    ) -> "Drops":
-        """One day's drop, taken from the live catalog service and two files or folders."""
-        inputs = {
-            "catalog": fetch_pages(spark, catalog).withColumn("run_date", F.lit(day)),
-            "sales": list_files(spark, workbooks, "*.xlsx", day),
-            "inventory": list_files(spark, stock_files, "*.csv", day),
-        }
-        return cls(spark, inputs)
-
     def days(self) -> list[date]:
         """Every day on which any feed delivered something, oldest first."""
         delivered = stack(table.select("run_date") for table in self.inputs.values()).distinct()
@@ -66,6 +54,23 @@ class Drops:
             self.spark, self.inputs, lambda feed, inputs: _SCANNERS[feed](inputs, keep=keep)
         )
 
+    def load(self, day: date, report_folder: Folder) -> dict[str, DataFrame]:
+        """The three raw tables of one day, or an `InputError` if the day is not ready.
+
+        The error names the first rejected inputs. A table in `report_folder` lists them all.
+        """
+        scans = self.on(day).scan(keep=True)
+        state = readiness(scans).first()
+        if state is not None and state.is_ready:
+            return raw_tables(scans)
+        faults = [f"no {feed} input" for feed in FEEDS if not state or feed not in state.sources]
+        if state and state.rejected:
+            verdicts = verdicts_of(scans, "input_name", "run_date", "status", "reason")
+            report = VersionedTable(report_folder)
+            report.replace(verdicts.where(F.col("status") != OK))
+            faults += [f"rejected inputs: {state.rejected}", *describe_rejected(report.read())]
+        raise InputError("; ".join(faults))
+
 
 def verdicts_of(scans: Mapping[str, Scan], *columns: str) -> DataFrame:
     """The given columns of all feeds' verdicts, with the feed's name as `source`."""

@@ -5,7 +5,6 @@ A table of files has the columns `file_id` (the order of delivery), `run_date`,
 """
 
 from collections.abc import Callable, Collection, Iterator, Sequence
-from datetime import date
 from functools import partial
 from itertools import islice
 
@@ -40,13 +39,18 @@ class RejectedFile(Exception):
         self.verdict = {"status": status, "reason": reason, "missing_columns": missing_columns}
 
 
-def list_files(spark: SparkSession, path: str, pattern: str, run_date: date | None) -> DataFrame:
-    """The files under `path` that match `pattern`, as a table of files in the order of paths."""
+def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """The files at or under `path` whose names match `pattern`, as a table of files."""
     found = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return found.select(
+    return as_file_table(found)
+
+
+def as_file_table(binary_files: DataFrame) -> DataFrame:
+    """Spark's binary files as a table of files, ordered by path and dated by their last change."""
+    return binary_files.select(
         F.col("path").alias("file_id"),
-        F.lit(run_date).cast("date").alias("run_date"),
-        F.col("_metadata.file_name"),
+        F.col("modificationTime").cast("date").alias("run_date"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         "content",
     )
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.feeds import InputError
 from martloom.sources.rpc import PAGE_METHOD, page_fault, unwrap_responses
 
 Transport = Callable[[str], str]
@@ -21,10 +22,6 @@ Transport = Callable[[str], str]
 PAGE_SIZE = 100
 
 
-class ServiceError(RuntimeError):
-    """The catalog service answered a page request with something other than a page."""
-
-
 @dataclass(frozen=True)
 class HttpTransport:
     """Posts each request to `url`. If one fails, Spark retries the task that sent it."""
@@ -40,54 +37,38 @@ class HttpTransport:
             return response.read().decode()
 
 
-def fetch_pages(
+def fetch_catalog(
     spark: SparkSession,
     transport: Transport,
     page_size: int = PAGE_SIZE,
     readers: int | None = None,
 ) -> DataFrame:
-    """Request every page, and return the answers as a table of responses without a `run_date`.
+    """Every record of the service as text, with its place in the listing as `record_offset`.
 
     The service tells no total, so a search of about 2 log2(pages) requests finds the end first.
     The pages are then shared evenly among `readers` tasks, by default one per core, which bounds
     the load on the service. The catalog must hold still while it is read.
+
+    An error response fails the read with the service's message. So does a page that is short of
+    records before the end, which would otherwise leave a silent hole in the catalog.
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    pages = max(_count_pages(transport, page_size), 1)
-    tasks = min(pages, readers or spark.sparkContext.defaultParallelism)
-    return (
-        spark.range(0, pages * page_size, page_size, tasks)
-        .mapInArrow(partial(_request_pages, transport, page_size), "page_offset long, body string")
-        .withColumns(
-            {
-                "request_id": F.col("page_offset"),
-                "method": F.lit(PAGE_METHOD),
-                "is_last": F.col("page_offset") == (pages - 1) * page_size,
-            }
-        )
+    pages = _count_pages(transport, page_size)
+    tasks = max(1, min(pages, readers or spark.sparkContext.defaultParallelism))
+    responses = spark.range(0, pages * page_size, page_size, tasks).mapInArrow(
+        partial(_request_pages, transport, page_size), "page_offset long, body string"
     )
 
-
-def fetch_catalog(
-    spark: SparkSession,
-    transport: Transport,
-    page_size: int = PAGE_SIZE,
-    readers: int | None = None,
-) -> DataFrame:
-    """Every record of the service as text, with its place in the listing as `record_offset`.
-
-    An error response fails the read with the service's message. So does a page that is short of
-    records before the end, which would otherwise leave a silent hole in the catalog.
-    """
-    has_hole = ~F.col("is_last") & (F.size("records") != page_size)
+    offset = F.col("page_offset")
+    has_hole = (offset < (pages - 1) * page_size) & (F.size("records") != page_size)
     fault = F.coalesce(page_fault(), F.when(has_hole, f"it does not hold {page_size} records"))
-    failure = F.raise_error(F.format_string("catalog page at %d failed: %s", "page_offset", fault))
+    failure = F.raise_error(F.format_string("catalog page at %d failed: %s", offset, fault))
     records = F.when(fault.isNull(), F.col("records")).otherwise(failure)
     return (
-        unwrap_responses(fetch_pages(spark, transport, page_size, readers))
-        .select("page_offset", F.posexplode(records).alias("place", "record"))
-        .select((F.col("page_offset") + F.col("place")).alias("record_offset"), "record.*")
+        unwrap_responses(responses)
+        .select(offset, F.posexplode(records).alias("place", "record"))
+        .select((offset + F.col("place")).alias("record_offset"), "record.*")
     )
 
 
@@ -101,10 +82,10 @@ def _count_pages(transport: Transport, page_size: int) -> int:
         offset = page * page_size
         match json.loads(transport(_page_request(offset, page_size))):
             case {"error": {"message": message}}:
-                raise ServiceError(f"catalog page at {offset} failed: {message}")
+                raise InputError(f"catalog page at {offset} failed: {message}")
             case {"result": list(records)}:
                 return not records
-        raise ServiceError(f"catalog page at {offset} failed: the response holds no page")
+        raise InputError(f"catalog page at {offset} failed: the response holds no page")
 
     filled, probe = 0, 0
     while not is_past_end(probe):

@@ -4,10 +4,10 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from martloom.feeds import INVENTORY, SALES, SOURCE_ORDER
+from martloom.sources.files import as_file_table
 from martloom.storage.folders import Folder
 
 SALES_LINES = f"{SOURCE_ORDER} bigint, {SALES.text_schema}"
@@ -40,12 +40,7 @@ def arriving_files(
     Spark reads a path only once, so a file that is sent again must land in a new subfolder.
     """
     reader = _reader(spark, _BINARY_FILES, files_per_batch)
-    return reader.load(path, "binaryFile", pathGlobFilter=pattern).select(
-        F.col("path").alias("file_id"),
-        F.col("modificationTime").cast("date").alias("run_date"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "content",
-    )
+    return as_file_table(reader.load(path, "binaryFile", pathGlobFilter=pattern))
 
 
 def drain(
