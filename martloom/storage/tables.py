@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from martloom.feeds import quoted
 from martloom.operators.first_rows import keep_first
+from martloom.operators.literals import literal_table
 from martloom.storage.concurrency import for_each
 from martloom.storage.folders import Folder
 from martloom.storage.scratch import write_and_read
@@ -78,16 +80,22 @@ def replace_all(folder: Folder, tables: Mapping[str, DataFrame]) -> dict[str, Da
     return for_each(folder.spark, tables, replace)
 
 
-@dataclass(frozen=True)
 class AppendTable:
     """A table that grows by numbered loads, each in a subfolder `load=<number>`.
 
-    A partitioned table needs its `schema`, since an empty load leaves no file to take it from.
+    With a `schema` it can be read before its first load. A partitioned table needs one, since an
+    empty load leaves no file to take it from.
     """
 
-    folder: Folder
-    schema: StructType | str | None = None
-    partition_by: Sequence[str] = ()
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str | None = None,
+        partition_by: Sequence[str] = (),
+    ):
+        self.folder = folder
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition_by = partition_by
 
     def loads(self) -> list[int]:
         names = self.folder.names()
@@ -111,12 +119,14 @@ class AppendTable:
         """The rows of the given loads, by default of all."""
         spark = self.folder.spark
         paths = [self._folder_of(load).path for load in (self.loads() if loads is None else loads)]
-        if not paths and self.schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+        reader = spark.read.option("basePath", self.folder.path)
+        if self.schema is None:
+            if not paths:
+                raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+            return reader.parquet(*paths).drop("load")
         if not paths:
-            return spark.createDataFrame([], self.schema)
-        reader = spark.read if self.schema is None else spark.read.schema(self.schema)
-        return reader.option("basePath", self.folder.path).parquet(*paths).drop("load")
+            return literal_table(spark, [], self.schema)
+        return reader.schema(self.schema).parquet(*paths).select(*map(quoted, self.schema.names))
 
     def _folder_of(self, load: int) -> Folder:
         return self.folder / f"load={load}"

@@ -1,12 +1,12 @@
 """Folders of arriving files as streams, and running such a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from martloom.feeds import INVENTORY, SALES, SOURCE_ORDER
+from martloom.session import temporary_settings
 from martloom.sources.files import as_file_table
 from martloom.storage.folders import Folder
 
@@ -55,7 +55,8 @@ def drain(
         .option("checkpointLocation", (job_folder / "progress").path)
         .trigger(availableNow=True)
     )
-    with _settings(stream.sparkSession, _STATE_SETTINGS):
+    # A query copies the session's settings as it starts, so the caller's can be put back.
+    with temporary_settings(stream.sparkSession, _STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -67,19 +68,3 @@ def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> Da
     # By default Spark would silently skip a file that is a week older than the newest.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the caller's can be put back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
