@@ -18,15 +18,16 @@ from martloom.plans.dashboard import refresh_dashboard
 from martloom.plans.refresh import refresh, refresh_day
 from martloom.ready_made import QUERIES, purpose
 from martloom.session import build_session
+from martloom.sinks.publishing import PublishedTables
 from martloom.sinks.run_log import ERROR, SUCCESS
 from martloom.sources.drops import Drops
 from martloom.sources.live import load_sources
 from martloom.sources.service import HttpTransport
 from martloom.storage.folders import Folder
 from martloom.streaming.arrivals import SALES_LINES, STOCK_COUNTS, arriving_files, arriving_rows
-from martloom.streaming.sales import ProductFeed, TransactionFeed, WeeklyRevenueFeed
-from martloom.streaming.stock import CurrentStockFeed, ReorderAlertFeed
-from martloom.streaming.workbooks import WorkbookFeed
+from martloom.streaming.sales import ProductJob, TransactionJob, WeeklyRevenueJob
+from martloom.streaming.stock import CurrentStockJob, ReorderAlertJob
+from martloom.streaming.workbooks import WorkbookJob
 
 logger = logging.getLogger(__name__)
 
@@ -70,13 +71,18 @@ def _refresh_live(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    journal = catch_up(Drops.from_tables(spark, args.input), Folder(spark, args.output))
+    drops, output = Drops.from_tables(spark, args.input), Folder(spark, args.output)
+    journal = catch_up(drops, output, args.date_format)
     latest = journal.orderBy(journal.run_timestamp.desc()).first()
     return latest.asDict() if latest else {}
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    return {"reports": list(refresh_dashboard(Folder(spark, args.output)))}
+    output = Folder(spark, args.output)
+    reports = refresh_dashboard(output)
+    if args.database:
+        PublishedTables(output).register(args.database)
+    return {"reports": list(reports)}
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -85,18 +91,18 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     match args.table:
         case "products":
             stock_totals = inventory_by_product(extracts.inventory)
-            ProductFeed(folder).catch_up(rows(SALES_LINES), extracts.catalog, stock_totals)
+            ProductJob(folder).catch_up(rows(SALES_LINES), extracts.catalog, stock_totals)
         case "transactions":
-            TransactionFeed(folder).catch_up(rows(SALES_LINES), extracts.catalog)
+            TransactionJob(folder).catch_up(rows(SALES_LINES), extracts.catalog)
         case "weekly-revenue":
-            WeeklyRevenueFeed(folder).catch_up(rows(SALES_LINES))
+            WeeklyRevenueJob(folder).catch_up(rows(SALES_LINES))
         case "workbooks":
             files = arriving_files(spark, args.landing, "*.xlsx", args.files_per_batch)
-            WorkbookFeed(folder).catch_up(files)
+            WorkbookJob(folder).catch_up(files)
         case "current-stock":
-            CurrentStockFeed(folder).catch_up(rows(STOCK_COUNTS))
+            CurrentStockJob(folder).catch_up(rows(STOCK_COUNTS))
         case "reorder-alerts":
-            ReorderAlertFeed(folder).catch_up(rows(STOCK_COUNTS))
+            ReorderAlertJob(folder).catch_up(rows(STOCK_COUNTS))
     return {"output": args.output}
 
 
@@ -115,11 +121,11 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--log-level", default="INFO", choices=("DEBUG", "INFO", "WARNING"))
     commands = parser.add_subparsers(dest="command", required=True)
 
-    reads, writes, refreshes = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    reads, writes, cleans, rehearses = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     reads.add_argument("--input", required=True, help="folder of input tables")
     writes.add_argument("--output", required=True, help="folder that holds the job's tables")
-    refreshes.add_argument("--dry-run", action="store_true", help="archive, but do not publish")
-    refreshes.add_argument(
+    rehearses.add_argument("--dry-run", action="store_true", help="archive, but do not publish")
+    cleans.add_argument(
         "--date-format", action="append", default=[], help="a further format, such as dd/MM/yyyy"
     )
 
@@ -128,17 +134,20 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
         added.set_defaults(run=run)
         return added
 
-    once = command("refresh", _refresh, "refresh from one day's drop", reads, writes, refreshes)
+    one_run = (writes, cleans, rehearses)
+    once = command("refresh", _refresh, "refresh from one day's drop", reads, *one_run)
     once.add_argument("--day", type=date.fromisoformat, help="by default the latest")
 
-    live = command("refresh-live", _refresh_live, "refresh from the sources", writes, refreshes)
+    live = command("refresh-live", _refresh_live, "refresh from the sources", *one_run)
     live.add_argument("--catalog-url", required=True, help="endpoint of the JSON-RPC service")
     live.add_argument("--workbooks", required=True, help="XLSX file, or a folder of them")
     live.add_argument("--stock-files", required=True, help="CSV file, or a folder of them")
     live.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; by default now")
 
-    command("daily", _daily, "refresh from every day's drop not yet run", reads, writes)
-    command("dashboard", _dashboard, "rebuild the reports from the published tables", writes)
+    command("daily", _daily, "refresh from every day's drop not yet run", reads, writes, cleans)
+
+    dashboard = command("dashboard", _dashboard, "rebuild the reports from the tables", writes)
+    dashboard.add_argument("--database", help="also keep a view of each published table there")
 
     follow = command("follow", _follow, "take newly arrived files into a table", writes)
     follow.add_argument("table", choices=_FOLLOWED)

@@ -13,6 +13,7 @@ from martloom.storage.scratch import materialize
 FEATURES = ("total_net_revenue", "total_units_sold", "avg_unit_price", "total_stock_on_hand")
 
 _PRODUCTS_PER_TASK = 500_000
+_LEAST_TASKS = 8
 
 
 def product_segments(products: DataFrame, segments: int = 6, seed: int = 99) -> DataFrame:
@@ -34,10 +35,9 @@ def product_segments(products: DataFrame, segments: int = 6, seed: int = 99) ->
     points = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
     # The starting centres are drawn by position. A layout that follows from the rows alone makes
     # the segments independent of how the input was stored and of the size of the cluster.
-    laid_out = points.repartition(math.ceil(count / _PRODUCTS_PER_TASK), "product_code")
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(
-        laid_out.sortWithinPartitions("product_code")
-    )
+    tasks = max(_LEAST_TASKS, math.ceil(count / _PRODUCTS_PER_TASK))
+    laid_out = points.repartition(tasks, "product_code").sortWithinPartitions("product_code")
+    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(laid_out)
     revenues = [centre[0] for centre in model.clusterCenters()]
     richest_first = sorted(range(len(revenues)), key=revenues.__getitem__, reverse=True)
     members = model.transform(points).withColumn(

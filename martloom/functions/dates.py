@@ -55,3 +55,8 @@ def week_start(moment: Column) -> Column:
     """The Monday on or before the day."""
     day = moment.cast("date")
     return F.date_sub(day, F.weekday(day))
+
+
+def microsecond_number(moment: Column) -> Column:
+    """Microseconds since the start of 1970, for a timestamp without a zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)

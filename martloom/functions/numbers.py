@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martloom.functions.text import consists_of
+
 # Everything but digits, points and hyphens. Digits of other scripts stay and spoil the number,
 # which is safer than reading what is left without them.
 _NOT_NUMERIC = r"[^\p{Nd}.-]"
@@ -15,7 +17,8 @@ def lenient_number(text: Column) -> Column:
 
     The reading is lossy: `(8.5)` gives 8.5 and `1e3` gives 13. The number audit finds such cells.
     """
-    return F.regexp_replace(text, _NOT_NUMERIC, "").try_cast("double")
+    stripped = F.regexp_replace(text, _NOT_NUMERIC, "")
+    return F.when(consists_of(text, "0123456789.-"), text).otherwise(stripped).try_cast("double")
 
 
 def strict_number(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Repairs for codes, labels and flags that arrive as free text."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -31,17 +32,38 @@ NULL_TOKENS = (
 # The spellings of a set flag, in lower case.
 TRUE_WORDS = ("true", "1", "yes")
 
-# In a product code: what separates its parts, and what has no place in it.
+# The code points with the Unicode White_Space property.
+_SPACE_CODE_POINTS = (
+    *range(0x09, 0x0E),
+    0x20,
+    0x85,
+    0xA0,
+    0x1680,
+    *range(0x2000, 0x200B),
+    0x2028,
+    0x2029,
+    0x202F,
+    0x205F,
+    0x3000,
+)
+WHITE_SPACE = "".join(map(chr, _SPACE_CODE_POINTS))
+
+# In a product code: what it may be made of, and what separates its parts.
+_CODE_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-"
 _CODE_SEPARATORS = r"(?U)[_.\s]+"
-_FOREIGN_TO_CODE = r"[^A-Z0-9-]"
 
-# The look-behind keeps the search linear in a text with long inner runs of white space.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+
+def consists_of(text: Column, characters: str) -> Column:
+    """Whether the text holds only these characters: a cheap test that spares most values a repair.
+
+    The JVM looks up listed characters in a table, which is many times faster than ranges.
+    """
+    return text.rlike(rf"\A[{re.escape(characters)}]*\z")
 
 
 def strip_space(text: Column) -> Column:
-    """Remove outer Unicode white space. Spark's `trim` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    """Remove outer Unicode white space. A plain `trim` would leave tabs and no-break spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def squeeze_space(text: Column) -> Column:
@@ -51,18 +73,17 @@ def squeeze_space(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space."""
-    return text.rlike(r"(?U)\A\s*+\z")
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
 
 
 def canonical_code(code: Column) -> Column:
     """The spelling of a product code that all feeds meet on: ` art_7 ` and `art..7` give `ART-7`.
 
     Existing hyphens are not merged, null stays null, and a second application changes nothing.
-    Most codes arrive in this form, so one search spares them the rewriting.
     """
     hyphenated = F.regexp_replace(F.upper(strip_space(code)), _CODE_SEPARATORS, "-")
-    repaired = F.regexp_replace(hyphenated, _FOREIGN_TO_CODE, "")
-    return F.when(code.rlike(_FOREIGN_TO_CODE), repaired).otherwise(code)
+    repaired = F.regexp_replace(hyphenated, f"[^{_CODE_CHARACTERS}]", "")
+    return F.when(consists_of(code, _CODE_CHARACTERS), code).otherwise(repaired)
 
 
 def label_or_default(label: Column, default: str) -> Column:

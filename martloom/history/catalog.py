@@ -8,7 +8,7 @@ from martloom.functions.numbers import round_scaled
 from martloom.model.catalog import parse_catalog
 from martloom.operators.as_of import as_of_join
 from martloom.operators.first_rows import keep_first
-from martloom.operators.ordered import with_neighbour, with_position
+from martloom.operators.ordered import with_neighbour, with_position, with_range_blocks
 from martloom.storage.folders import Folder
 from martloom.storage.scratch import materialize
 from martloom.storage.tables import KeyedTable
@@ -60,7 +60,7 @@ def catalog_versions(catalog: DataFrame, raw_revisions: DataFrame) -> DataFrame:
     """Each product's attributes as numbered versions, valid from one change up to the next.
 
     The catalog's own record holds from the beginning, with a null `valid_from`. A revision that
-    changes nothing makes no version. Histories are worked on day by day, so a product with a
+    changes nothing makes no version. Histories are worked on in blocks, so a product with a
     large share of all revisions does not end up in one task.
     """
     revisions = keep_first(
@@ -74,14 +74,14 @@ def catalog_versions(catalog: DataFrame, raw_revisions: DataFrame) -> DataFrame:
         )
     )
     start, state = F.col("valid_from"), F.col("state")
-    day = F.coalesce(F.unix_date(start.cast("date")), F.lit(-(2**31)))
+    states, block = with_range_blocks(states, _CODE, [start], "block"), F.col("block")
     changes = (
-        with_neighbour(states, _CODE, [start], "previous", state, F.lag, day)
+        with_neighbour(states, _CODE, [start], "previous", state, F.lag, block)
         .where(~state.eqNullSafe(F.col("previous")))
         .drop("previous")
     )
-    numbered = with_position(changes, _CODE, [start], "version_no", day)
-    versions = with_neighbour(numbered, _CODE, [start], "valid_to", start, F.lead, day)
+    numbered = with_position(changes, _CODE, [start], "version_no", block)
+    versions = with_neighbour(numbered, _CODE, [start], "valid_to", start, F.lead, block)
     return versions.select(*_CODE, "version_no", "valid_from", "valid_to", "state.*")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.functions.aggregates import total
-from martloom.functions.dates import month_label
+from martloom.functions.dates import microsecond_number, month_label
 from martloom.operators.loads import split_into_loads
 from martloom.storage.folders import Folder
 from martloom.storage.scratch import materialize
@@ -12,19 +12,18 @@ from martloom.storage.tables import AppendTable
 
 
 def load_by_sale_month(sales: DataFrame, folder: Folder, loads: int = 1) -> DataFrame:
-    """Store the clean sales received after the last stored day, and return the whole table.
+    """Store the clean sales received after the last stored one, and return the whole table.
 
-    The new days are added in order of arrival, cut into `loads`. A load writes files only for the
-    sale months it has sales for, however old, and is numbered by the day after its last arrival.
-    Calling again with the same sales adds nothing. A day's deliveries must be complete when it is
-    loaded.
+    They are added in order of arrival, cut into `loads`. A load writes files only for the sale
+    months it has sales for, however old, and is numbered by the end of its period of arrival. So
+    calling again with the same sales adds nothing, and a stopped call goes on where it was.
     """
     table = AppendTable(folder, sales.schema, partition_by=["sale_year_month"])
-    arrival_day = F.unix_date(F.col("received_at").cast("date"))
+    arrival = microsecond_number(F.col("received_at"))
     if stored := table.loads():
-        sales = sales.where(arrival_day >= stored[-1])
-    for end_day, load in split_into_loads(materialize(sales), arrival_day, loads).items():
-        table.append(load, end_day)
+        sales = sales.where(arrival >= stored[-1])
+    for period_end, load in split_into_loads(materialize(sales), arrival, loads).items():
+        table.append(load, period_end)
     return table.read()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.functions.dates import microsecond_number
 from martloom.history import catalog, late_sales, stock
 from martloom.model.extracts import Extracts
 from martloom.model.sales import clean_sales
@@ -18,8 +19,8 @@ def catalog_upsert(
     stored = catalog.StoredCatalog(output_folder(spark, output_dir) / "catalog")
     stored.start_from(Extracts(spark, data_dir).catalog)
     revisions = read_table(spark, data_dir, "catalog_revisions")
-    arrival_day = F.unix_date(F.col("received_at").cast("date"))
-    for load in split_into_loads(revisions, arrival_day, loads).values():
+    arrival = microsecond_number(F.col("received_at"))
+    for load in split_into_loads(revisions, arrival, loads).values():
         stored.merge(load)
     return stored.read()
 

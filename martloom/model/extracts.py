@@ -27,7 +27,7 @@ class Extracts:
     data_dir: str
 
     def raw(self, feed: str) -> DataFrame:
-        """One feed's rows as the sender wrote them, with their source order."""
+        """One feed's rows as the sender wrote them: with their order, but not their arrival."""
         return read_table(self.spark, self.data_dir, f"{feed}_extract").drop("received_at")
 
     def raw_feeds(self, *feeds: str) -> dict[str, DataFrame]:

@@ -41,9 +41,12 @@ def drop_returns(raw: DataFrame) -> DataFrame:
 
 def first_per_transaction(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The earliest line of each exact transaction id. Null ids count as one id."""
-    # Ids share long prefixes. Leading with their hash lets the sort compare integers instead.
-    keys = [F.hash("transaction_id"), "transaction_id", *within]
-    return keep_first(lines, keys, [SOURCE_ORDER])
+    return keep_first(lines, [*transaction_key(), *within], [SOURCE_ORDER])
+
+
+def transaction_key() -> list[Column]:
+    """The id, led by its hash. Ids share long prefixes, and this lets a sort compare integers."""
+    return [F.hash("transaction_id"), F.col("transaction_id")]
 
 
 def parse_sales(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:

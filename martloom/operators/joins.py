@@ -15,6 +15,9 @@ from martloom.operators.sizing import fits_broadcast
 # the rows and is joined unsalted, where adaptive execution can still split its partition.
 _MOST_HOT_KEYS = 1000
 
+# Slices reach partitions by hash. Small ones even out where several fall together.
+_SLICES_PER_PARTITION = 4
+
 
 def lookup_join(
     facts: DataFrame,
@@ -65,21 +68,23 @@ def lookup_join(
 
 
 def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key that would overfill a shuffle partition: its hash, and how many it would fill.
+    """For each key that would overfill a shuffle partition: its hash, and its number of slices.
 
     Keys are counted by hash, so the answer is small however long they are.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("rows"))
-    heaviest = (
-        counts.orderBy(F.desc("rows"))
-        .limit(_MOST_HOT_KEYS)
-        .withColumn("all_rows", counts.agg(F.sum("rows")).scalar())
-    )
-    needed = {
-        key.key_hash: math.ceil(key.rows * partitions / key.all_rows) for key in heaviest.collect()
+    counts = rows.groupBy(_key_hash(keys).alias("key_hash")).agg(F.count("*").alias("rows"))
+    filled = F.col("rows") * partitions / counts.agg(F.sum("rows")).scalar()
+    heaviest = counts.orderBy(F.desc("rows")).limit(_MOST_HOT_KEYS).select("key_hash", filled)
+    return {
+        key_hash: math.ceil(partitions_filled * _SLICES_PER_PARTITION)
+        for key_hash, partitions_filled in heaviest.collect()
+        if partitions_filled > 1
     }
-    return {key_hash: slices for key_hash, slices in needed.items() if slices > 1}
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys)
 
 
 def _salted(
@@ -87,7 +92,7 @@ def _salted(
 ) -> DataFrame:
     hot = literal_table(rows.sparkSession, slices.items(), "_key_hash long, _slices int")
     return (
-        rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        rows.join(F.broadcast(hot), _key_hash(keys) == F.col("_key_hash"), "left")
         .withColumn("_slices", F.coalesce("_slices", F.lit(1)))
         .withColumn("_salt", salt)
         .drop("_key_hash", "_slices")

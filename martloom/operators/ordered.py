@@ -5,7 +5,7 @@ Here the order is cut into blocks. Each block is worked out alone, and then only
 per block meet to pass on what lies across its borders.
 
 By default the blocks are Spark's range partitions, which are even whatever the data. A caller
-can save that shuffle with `block`: a non-null expression that never falls along the order.
+can pass its own as `block`: a non-null expression that never falls along a key's order.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -119,11 +119,16 @@ def with_neighbour(
     )
 
 
+def with_range_blocks(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add the default block as a column, for several steps along one order to share."""
+    return rows.repartitionByRange(*keys, *order).withColumn(name, F.spark_partition_id())
+
+
 def _in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Order, block: Column | None
 ) -> DataFrame:
     if block is None:
-        return rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+        return with_range_blocks(rows, keys, order, "_block")
     return rows.withColumn("_block", block)
 
 

@@ -1,5 +1,7 @@
 """What changed in the product table from one successful day to the next."""
 
+from collections.abc import Sequence
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -38,12 +40,14 @@ def product_changes(drops: Drops) -> DataFrame:
         inventory_by_product(clean_inventory(raw["inventory"]), _DAY),
         _DAY,
     )
-    steps = literal_table(drops.spark, pairwise(days), "previous_run_date date, run_date date")
-    return compare_runs(materialize(products.where(F.col("product_code").isNotNull())), steps)
+    return compare_runs(materialize(products.where(F.col("product_code").isNotNull())), days)
 
 
-def compare_runs(products: DataFrame, steps: DataFrame) -> DataFrame:
-    """Compare product tables, told apart by `run_date`, for each pair of days in `steps`."""
+def compare_runs(products: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Compare product tables, told apart by `run_date`: each of `days` with the one before it."""
+    steps = literal_table(
+        products.sparkSession, pairwise(days), "previous_run_date date, run_date date"
+    )
     fields = sorted(
         (field for field in products.schema if field.name not in _KEY), key=lambda f: f.name
     )
@@ -51,7 +55,7 @@ def compare_runs(products: DataFrame, steps: DataFrame) -> DataFrame:
     def side(name: str, day_column: str) -> DataFrame:
         row = F.struct(*(field.name for field in fields)).alias(name)
         rows = products.select(F.col("run_date").alias(day_column), "product_code", row)
-        return rows.join(steps, day_column)
+        return rows.join(F.broadcast(steps), day_column)
 
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")

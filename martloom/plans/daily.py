@@ -1,6 +1,7 @@
 """Catching up on the daily drops, one refresh per day, oldest first."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ _JOURNAL_SCHEMA = (
 )
 
 
-def catch_up(drops: Drops, output: Folder) -> DataFrame:
+def catch_up(drops: Drops, output: Folder, date_formats: Sequence[str] = ()) -> DataFrame:
     """Refresh from every day not yet run, and return the journal of all days run so far.
 
     A failed day is entered in the journal and does not stop the next. The entry is a day's last
@@ -36,7 +37,7 @@ def catch_up(drops: Drops, output: Folder) -> DataFrame:
         if day.toordinal() < max(finished, default=0):
             logger.warning("Passing over the drop of %s: a later day has already run", day)
             continue
-        run = refresh_day(drops, day, output)
+        run = refresh_day(drops, day, output, date_formats=date_formats)
         counts = (run.dataset_rows.get(dataset) for dataset in COUNT_COLUMNS)
         entry = (run.run_timestamp, run.status, run.error, *counts, _published_revenue(output))
         journal.append(literal_table(drops.spark, [entry], _JOURNAL_SCHEMA), day.toordinal())

@@ -31,7 +31,7 @@ def orphan_codes(catalog: DataFrame, sales: DataFrame, inventory: DataFrame) ->
 
 def code_crosswalk(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Every raw spelling of a code in every feed, with the canonical code that it stands for."""
-    codes = {feed: rows.select(F.col("product_code").alias("raw_code")) for feed, rows in raw.items()}
+    codes = {feed: rows.select("product_code").toDF("raw_code") for feed, rows in raw.items()}
     spellings = materialize(
         stack_labelled("source", codes)
         .where(F.col("raw_code").isNotNull())

@@ -1,6 +1,8 @@
 """Finding one article that the catalog lists under several codes."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.functions.aggregates import total
@@ -9,6 +11,8 @@ from martloom.operators.components import connected_components
 from martloom.operators.joins import lookup_join
 from martloom.storage.scratch import materialize
 
+_STRETCH = 256
+
 
 def duplicate_clusters(products: DataFrame) -> DataFrame:
     """Put every product with a code into a cluster, and add up each cluster's revenue.
@@ -52,13 +56,27 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     one edit apart exactly if they share a pattern, so each name is linked to the first name of
     each of its patterns. A pattern travels as a 128-bit hash, whatever the length of the name.
     """
-    name, step = F.col("name"), F.col("step")
-    before = F.left(name, F.shiftright(step, 1))
-    after = F.substr(name, F.shiftright(step + 1, 1) + 1)
-    parts = (F.col("supplier"), before, after)
-    patterns = names.withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length(name)))).select(
-        "node", F.xxhash64(*parts).alias("high"), F.xxhash64(*reversed(parts), F.lit(1)).alias("low")
+    name, gap, start, stretch, at = map(F.col, ("name", "gap", "start", "stretch", "at"))
+    # The text around a stretch is hashed once for all gaps in it, which keeps long names cheap.
+    around = (F.col("supplier"), F.left(name, start), F.substr(name, start + _STRETCH + gap + 1))
+    within = (F.col("around"), F.left(stretch, at), F.substr(stretch, at + gap + 1))
+    last_place = F.least(F.length(stretch) - gap, F.lit(_STRETCH - 1))
+    patterns = (
+        names.withColumn("gap", F.explode(F.lit([0, 1])))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(name) - gap, F.lit(_STRETCH))))
+        .select(
+            "node",
+            gap,
+            F.substr(name, start + 1, _STRETCH + gap).alias("stretch"),
+            _wide_hash(around).alias("around"),
+        )
+        .withColumn("at", F.explode(F.sequence(F.lit(0), last_place)))
+        .select("node", _wide_hash(within).alias("pattern"))
     )
     # Names are distinct, so a pattern has at most one name per character of the alphabet.
-    first = F.min("node").over(Window.partitionBy("high", "low"))
+    first = F.min("node").over(Window.partitionBy("pattern.high", "pattern.low"))
     return patterns.select("node", first.alias("first_node"))
+
+
+def _wide_hash(parts: Sequence[Column]) -> Column:
+    return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))

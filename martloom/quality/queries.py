@@ -8,10 +8,11 @@ from martloom.feeds import SOURCE_ORDER
 from martloom.model.datasets import clean_feeds, measure, merge_feeds
 from martloom.model.extracts import Extracts
 from martloom.operators.stacking import stack_labelled
-from martloom.quality import cells, codes, counts, sales_lines
+from martloom.quality import cells, codes, counts, deliveries, sales_lines
 from martloom.quality.defects import TYPICAL_DEFECTS, Damage
 from martloom.quality.duplicates import duplicate_clusters
 from martloom.quality.stock_lines import stock_line_issues
+from martloom.sources.drops import Drops
 from martloom.storage.scratch import output_folder
 from martloom.storage.tables import VersionedTable, replace_all
 
@@ -74,6 +75,16 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_lines.price_outliers(Extracts(spark, data_dir).sales)
 
 
+def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue was stated in another currency, or in none."""
+    return sales_lines.currency_exposure(Extracts(spark, data_dir).sales)
+
+
+def missed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders whose file was absent on some days, so that those runs quietly lacked its rows."""
+    return deliveries.missed_deliveries(Drops.from_tables(spark, data_dir))
+
+
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that sell or hold stock but are not listed, with the money at stake and a fix."""
     extracts = Extracts(spark, data_dir)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.feeds import SALES, SOURCE_ORDER
-from martloom.functions.aggregates import exact_total
+from martloom.functions.aggregates import exact_total, total
+from martloom.functions.text import strip_space
 from martloom.model.merge import flag_listed
 from martloom.model.sales import (
     clean_sales,
@@ -91,23 +92,21 @@ def revenue_reconciliation(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def revenue_mismatches(sales: DataFrame, tolerance: float = 0.015) -> DataFrame:
     """The clean sales whose stated revenue disagrees with their units, price and discount."""
-    wrong = {
-        f"{kind}_wrong": F.abs(F.col(f"{kind}_revenue") - F.col(f"expected_{kind}")) > tolerance
+    gross_wrong, net_wrong = (
+        (F.abs(F.col(f"{kind}_revenue") - F.col(f"expected_{kind}")) > tolerance).eqNullSafe(True)
         for kind in ("gross", "net")
-    }
-    return (
-        sales.select(
-            "transaction_id",
-            "product_code",
-            "gross_revenue",
-            implied_gross().alias("expected_gross"),
-            "net_revenue",
-            implied_net(F.col("discount_pct")).alias("expected_net"),
-        )
-        .withColumns(wrong)
-        .where(F.col("gross_wrong") | F.col("net_wrong"))
-        .fillna(False, list(wrong))
     )
+    # Spark would push a filter below the parsing and parse every line several times. A generator
+    # that gives no row for a sound sale stays where it is.
+    finding = F.when(gross_wrong | net_wrong, F.array(F.struct(gross_wrong, net_wrong)))
+    return sales.select(
+        "transaction_id",
+        "product_code",
+        "gross_revenue",
+        implied_gross().alias("expected_gross"),
+        "net_revenue",
+        implied_net(F.col("discount_pct")).alias("expected_net"),
+    ).select("*", F.inline(finding).alias("gross_wrong", "net_wrong"))
 
 
 def price_outliers(sales: DataFrame, factor: float = 3.0, least_sales: int = 5) -> DataFrame:
@@ -131,3 +130,13 @@ def price_outliers(sales: DataFrame, factor: float = 3.0, least_sales: int = 5)
         .withColumn("price_ratio", F.col("unit_price") / F.col("median_price"))
         .where(~F.col("price_ratio").between(1 / factor, factor))
     )
+
+
+def currency_exposure(sales: DataFrame, reporting_currency: str = "USD") -> DataFrame:
+    """Each month's revenue by stated currency. The model adds all of it up as if it were one."""
+    currency = F.nullif(F.upper(strip_space(F.col("currency"))), F.lit(""))
+    return (
+        sales.groupBy("sale_year_month", currency.alias("currency"))
+        .agg(F.count("*").alias("sales_count"), total("net_revenue").alias("net_revenue"))
+        .withColumn("is_foreign", F.col("currency") != reporting_currency)
+    )

@@ -67,7 +67,8 @@ def dashboard_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill-down totals by category, subcategory and quarter, with exact product counts."""
-    return sales.revenue_rollup(Extracts(spark, data_dir).transactions)
+    extracts = Extracts(spark, data_dir)
+    return sales.revenue_rollup(extracts.sales, extracts.catalog)
 
 
 def top_products_per_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Raw text costs far more to clean than to open, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # A refresh generates more classes than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from martloom.feeds import quoted
 from martloom.storage.concurrency import for_each
 from martloom.storage.folders import Folder
 from martloom.storage.tables import Draft, VersionedTable
@@ -46,3 +47,10 @@ class PublishedTables:
         """The second half of `publish`: one rename per table."""
         for draft in drafts.values():
             draft.commit()
+
+    def register(self, database: str) -> None:
+        """Point a view of each table's name at its current version, for tools that speak SQL."""
+        for dataset, name in TABLE_NAMES.items():
+            if (table := self.table(dataset)).exists():
+                view, files = f"{quoted(database)}.{name}", f"parquet.{quoted(table.location())}"
+                self.output.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files}")

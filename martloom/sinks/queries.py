@@ -46,8 +46,8 @@ def write_csv_snapshots(
 ) -> DataFrame:
     """Archive the five datasets as CSV, and set what reads back beside the manifest's counts."""
     snapshots = Snapshots(output_folder(spark, output_dir), run_time)
-    if not snapshots.exist():
-        snapshots.write(build_datasets(Extracts(spark, data_dir).raw_feeds()))
+    datasets = build_datasets(Extracts(spark, data_dir).raw_feeds())
+    snapshots.write(datasets, count_rows(datasets))
 
     def read_back(dataset: str, control_column: str) -> DataFrame:
         text = snapshots.read(dataset)

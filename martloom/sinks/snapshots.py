@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.sinks.rendering import render_table
@@ -46,25 +46,18 @@ class Snapshots:
     def name_of(self, dataset: str) -> str:
         return f"{dataset}_{run_tag(self.run_time)}"
 
-    def exist(self) -> bool:
-        return self.folder.exists()
-
-    def write(self, datasets: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Archive the datasets, all or none, and return the manifest. Snapshots never change."""
-        if self.exist():
-            raise FileExistsError(f"this run is already archived in {self.folder.path}")
+    def write(self, datasets: Mapping[str, DataFrame], row_counts: Mapping[str, int]) -> None:
+        """Archive the datasets, all or none. A run that is already archived is left as it is."""
+        if self.folder.exists():
+            return
         draft = (self.output / "snapshots").new_draft()
 
-        def write_csv(name: str, rows: DataFrame) -> int:
-            written = Observation()
-            text = render_table(rows).observe(written, F.count("*").alias("rows"))
-            text.write.options(**_DIALECT).csv((draft / self.name_of(name)).path)
-            return written.get["rows"]
+        def write_csv(name: str, rows: DataFrame) -> None:
+            render_table(rows).write.options(**_DIALECT).csv((draft / self.name_of(name)).path)
 
-        counts = for_each(self.output.spark, datasets, write_csv)
-        draft.write_text(f"{self.name_of('summary')}.json", json.dumps(counts, indent=2))
+        for_each(self.output.spark, datasets, write_csv)
+        draft.write_text(f"{self.name_of('summary')}.json", json.dumps(row_counts, indent=2))
         draft.commit_as(self.folder)
-        return counts
 
     def read(self, dataset: str) -> DataFrame:
         """A dataset's snapshot as text, with null for an empty cell."""

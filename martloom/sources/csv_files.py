@@ -47,7 +47,7 @@ def scan_csv_files(
     null_tokens: Collection[str] = NULL_TOKENS,
     keep: bool = False,
 ) -> Scan:
-    """Read a table of CSV files whose headers differ, and judge each. See `scan_files`."""
+    """Read a table of CSV files whose headers differ, and check each. See `scan_files`."""
     return scan_files(files, feed, _csv_records, null_tokens, keep)
 
 

@@ -8,13 +8,15 @@ from martloom.sources.files import list_files
 from martloom.sources.scans import describe_rejected
 from martloom.sources.service import Transport, fetch_catalog
 from martloom.sources.workbooks import scan_workbooks
+from martloom.storage.scratch import materialize
 
 
 def load_sources(
     spark: SparkSession, catalog_service: Transport, workbooks: str, stock_files: str
 ) -> dict[str, DataFrame]:
     """The raw tables `catalog`, `sales` and `inventory`. Each path is a file or a folder."""
-    catalog = fetch_catalog(spark, catalog_service)
+    # Stored, so that the service is asked only once however often the table is read.
+    catalog = materialize(fetch_catalog(spark, catalog_service))
     return {
         "catalog": catalog.withColumnRenamed("record_offset", SOURCE_ORDER),
         "sales": read_sales_workbooks(spark, workbooks),

@@ -22,7 +22,11 @@ _UP_TO_NEXT_NUMBER = (
 )
 
 _RECORD = f"struct<{CATALOG.text_schema}>"
-_WRAPPER = "struct<values: array<struct<result: variant, error: string>>, complete: boolean>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def unwrap_responses(responses: DataFrame) -> DataFrame:
@@ -31,48 +35,47 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
     The outcome is `page` (an array of records), `record`, `not_found`, `error` or `malformed`.
     Record fields are text, with numbers and booleans as they were written.
     """
-    body, result = F.col("body"), F.col("_envelope.result")
+    body, text, page, record, other = map(F.col, ("body", "_text", "_page", "_record", "_other"))
     outcome = (
-        F.when(F.col("_envelope").isNull(), "malformed")
-        .when(F.col("_envelope.error").isNotNull(), "error")
-        .when(F.forall("_page", lambda record: record.isNotNull()), "page")
-        .when(F.col("_record").isNotNull(), "record")
-        .when(result.isNull() | F.is_variant_null(result), "not_found")
+        F.when(F.coalesce(page["error"], record["error"], other["error"]).isNotNull(), "error")
+        .when(F.forall(page["result"], lambda entry: entry.isNotNull()), "page")
+        .when(record.isNotNull(), "record")
+        .when(page.isNotNull() & page["result"].isNull(), "not_found")
         .otherwise("malformed")
     )
-    failure = F.try_parse_json(F.when(F.col("outcome") == "error", body))
-    records = F.when(F.col("outcome") == "page", F.col("_page")).when(
-        F.col("outcome") == "record", F.array("_record")
+    records = F.when(F.col("outcome") == "page", page["result"]).when(
+        F.col("outcome") == "record", F.array(record["result"])
     )
-    code = F.to_json(F.try_variant_get(failure, "$.error.code", "variant"))
+
+    def error_member(name: str, kind: str) -> Column:
+        member = F.from_json(body, f"error struct<{name}: {kind}>")["error"][name]
+        return F.when(F.col("outcome") == "error", member)
+
+    # On its own, Spark would ignore whatever follows the body's first value.
+    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
     return (
-        responses.withColumn("_wrapper", _parse_whole(body))
-        .withColumn("_envelope", _only_value(F.col("_wrapper")))
-        .withColumns(
-            {"_page": result.try_cast(f"array<{_RECORD}>"), "_record": result.try_cast(_RECORD)}
-        )
+        responses.withColumn("_text", F.regexp_replace(wrapped, _UP_TO_NEXT_NUMBER, '$1"$2"'))
+        .withColumn("_page", _envelope(text, f"array<{_RECORD}>"))
+        .withColumn("_record", _envelope(F.when(page.isNull(), text), _RECORD))
+        .withColumn("_other", _envelope(F.when(page.isNull() & record.isNull(), text), "string"))
         .withColumn("outcome", outcome)
         .withColumns(
             {
-                "error_code": code.try_cast("long"),
-                "error_message": F.try_variant_get(failure, "$.error.message", "string"),
+                "error_code": error_member("code", "bigint"),
+                "error_message": error_member("message", "string"),
                 "records": records,
             }
         )
-        .drop("body", "_wrapper", "_envelope", "_page", "_record")
+        .drop(body, text, page, record, other)
     )
 
 
-def _parse_whole(body: Column) -> Column:
-    """Parse the body inside a wrapper, since on its own Spark would ignore text after its end."""
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
-    as_written = F.regexp_replace(wrapped, _UP_TO_NEXT_NUMBER, '$1"$2"')
-    return F.try_parse_json(as_written).try_cast(_WRAPPER)
-
-
-def _only_value(wrapper: Column) -> Column:
-    values = wrapper["values"]
-    return F.when(wrapper["complete"] & (F.size(values) == 1), F.get(values, 0))
+def _envelope(wrapped: Column, result_type: str) -> Column:
+    """The response's `result` and `error`; null unless it is one object with such a result."""
+    values = f"array<struct<result: {result_type}, error: string>>"
+    parsed = F.from_json(wrapped, f"values {values}, complete boolean, fault string", _STRICT_JSON)
+    is_sound = parsed["fault"].isNull() & parsed["complete"] & (F.size(parsed["values"]) == 1)
+    return F.when(is_sound, F.get(parsed["values"], 0))
 
 
 def response_records(responses: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martloom.feeds import quoted
@@ -50,7 +51,7 @@ class VersionedTable:
         version = self.version()
         if version is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        return self._folder_of(version).path
+        return self._folder_of(version).uri()
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.parquet(self.location())
@@ -110,7 +111,9 @@ class AppendTable:
             return False
         draft = self.folder.new_draft()
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            # Even ranges give a small partition one file, and spread a large one over many tasks.
+            scatter = F.xxhash64(*map(quoted, rows.columns))
+            rows = rows.repartitionByRange(*self.partition_by, scatter)
         rows.write.partitionBy(*self.partition_by).parquet(draft.path)
         draft.commit_as(self._folder_of(load))
         return True

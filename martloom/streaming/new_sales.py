@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.feeds import SOURCE_ORDER
-from martloom.model.sales import drop_returns, parse_sales
+from martloom.model.sales import drop_returns, parse_sales, transaction_key
 from martloom.storage.folders import Folder
 from martloom.streaming.arrivals import drain
 
@@ -25,24 +25,29 @@ def drain_new_sales(
     `store` must write them in one action, and return False if it already had that batch.
     """
     lines = drop_returns(raw_stream)
-    sightings = lines.groupBy("transaction_id").agg(F.count("*").alias("_ever_seen"))
+    repeated_ids = (
+        lines.groupBy("transaction_id")
+        .agg(F.count("*").alias("_ever_seen"))
+        .where(F.col("_ever_seen") > 1)
+    )
 
     def store_batch(batch: DataFrame, number: int) -> None:
         if not store(parse_sales(_first_sightings(batch)), number):
             # The state moves on only when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    drain(lines.unionByName(sightings, allowMissingColumns=True), store_batch, job_folder)
+    drain(lines.unionByName(repeated_ids, allowMissingColumns=True), store_batch, job_folder)
 
 
 def _first_sightings(batch: DataFrame) -> DataFrame:
+    """From a batch's lines and its repeated ids' counts: the first line of each new id."""
     line = F.struct(*batch.drop("_ever_seen").columns)
     seen_now = F.count_if(F.col("_ever_seen").isNull())
     return (
-        batch.groupBy("transaction_id")
+        batch.groupBy(*transaction_key())
         .agg(
             F.min_by(line, SOURCE_ORDER).alias("line"),
-            (seen_now == F.max("_ever_seen")).alias("is_new"),
+            (seen_now == F.coalesce(F.max("_ever_seen"), F.lit(1))).alias("is_new"),
         )
         .where("is_new")
         .select("line.*")

@@ -9,6 +9,7 @@ from martloom.functions.dates import week_start
 from martloom.model.merge import enrich_sales, unify_products
 from martloom.model.rollups import combine_subtotals, sales_subtotals, summarize_subtotals
 from martloom.model.sales import parse_sales
+from martloom.operators.sizing import fits_broadcast
 from martloom.storage.folders import Folder
 from martloom.storage.scratch import materialize
 from martloom.storage.tables import AppendTable, VersionedTable
@@ -17,7 +18,7 @@ from martloom.streaming.new_sales import drain_new_sales
 _SUBTOTAL_KEYS = ("product_code", "region")
 
 
-class ProductFeed:
+class ProductJob:
     """The product table, refreshed from new sales without reading the old ones again."""
 
     def __init__(self, folder: Folder):
@@ -51,7 +52,7 @@ class ProductFeed:
         return self._subtotals.read()
 
 
-class TransactionFeed:
+class TransactionJob:
     """The transaction table, to which each sale is appended once with its product's attributes."""
 
     def __init__(self, folder: Folder):
@@ -62,9 +63,10 @@ class TransactionFeed:
         def store(sales: DataFrame, batch: int) -> bool:
             if self._transactions.has(batch):
                 return False
-            # The join may look at the sales twice, to find hot products.
-            enriched = enrich_sales(materialize(sales.drop(SOURCE_ORDER)), catalog)
-            return self._transactions.append(enriched, batch)
+            if not fits_broadcast(catalog):
+                # The join then reads the sales twice, to find hot products.
+                sales = materialize(sales)
+            return self._transactions.append(enrich_sales(sales, catalog).drop(SOURCE_ORDER), batch)
 
         drain_new_sales(raw_stream, store, self._folder)
 
@@ -72,7 +74,7 @@ class TransactionFeed:
         return self._transactions.read()
 
 
-class WeeklyRevenueFeed:
+class WeeklyRevenueJob:
     """Sales, units and revenue per region and week. A late sale updates its own week."""
 
     def __init__(self, folder: Folder):

@@ -7,5 +7,5 @@ SELECT count_id, product_code, warehouse, count_day,
        CASE WHEN below_reorder THEN 'raised' ELSE 'cleared' END AS alert,
        stock_on_hand, reorder_point
 FROM accepted
-QUALIFY below_reorder
-        <> lag(below_reorder, 1, false) OVER (PARTITION BY product_code, warehouse ORDER BY count_id)
+QUALIFY below_reorder <> lag(below_reorder, 1, false)
+                         OVER (PARTITION BY product_code, warehouse ORDER BY count_id)

@@ -15,7 +15,7 @@ def _latest_count_table(folder: Folder) -> KeyedTable:
     return KeyedTable(folder, LOCATION, [F.desc("count_day"), F.desc("count_id")])
 
 
-class CurrentStockFeed:
+class CurrentStockJob:
     """The latest count of each location. A late count of an earlier day never overwrites it."""
 
     def __init__(self, folder: Folder):
@@ -34,7 +34,7 @@ class CurrentStockFeed:
         self.set_aside.append(raw_counts.where(~is_usable_count()), batch)
 
 
-class ReorderAlertFeed:
+class ReorderAlertJob:
     """An alert `raised` when a location falls below its reorder point, `cleared` when it recovers.
 
     Counts must arrive in the order of `count_id`. One that is repeated, or is of an earlier day
@@ -53,12 +53,11 @@ class ReorderAlertFeed:
         return self._alerts.read()
 
     def _store(self, raw_counts: DataFrame, batch: int) -> None:
+        levels = ("stock_on_hand", "reorder_point", "below_reorder")
         counts = (
             usable_counts(raw_counts)
             .where(F.col("reorder_point").isNotNull())
-            .select(
-                *LOCATION, "count_id", "count_day", "stock_on_hand", "reorder_point", "below_reorder"
-            )
+            .select(*LOCATION, "count_id", "count_day", *levels)
         )
         # Alerts come first. A replay then skips them, and never sees a state that is ahead of it.
         latest = self._latest.read() if self._latest.exists() else counts.limit(0)

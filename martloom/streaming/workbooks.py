@@ -11,7 +11,7 @@ from martloom.storage.tables import AppendTable, KeyedTable
 from martloom.streaming.arrivals import drain
 
 
-class WorkbookFeed:
+class WorkbookJob:
     """The sales in the newest readable version of each file name, in whatever order files come.
 
     Each batch's rows are stored as they are, and a register says which version of a name is the

@@ -12,8 +12,13 @@ from tests.support.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

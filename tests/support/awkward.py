@@ -76,6 +76,10 @@ class _Dice(Random):
             "stock_value_usd": self.number(0, 12.34, 500),
         }
 
+    def empty_file(self):
+        day = date(2025, 7, self.choice([1, 2, 4, 5, 9]))
+        return {"run_date": day, "file_name": self.choice("abcdefg"), "content": b""}
+
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     dice = _Dice(seed)
@@ -95,5 +99,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         catalog_revisions=table("revision_id", 300, dice.product),
         inventory_counts=table("count_id", 900, dice.stock_line, copies=60),
         product_lookups=table("lookup_id", 80, lambda: {"asked_code": dice.code()}, copies=20),
+        sales_workbooks=table("file_id", 25, dice.empty_file),
+        inventory_files=table("file_id", 12, dice.empty_file),
         run_history=[run | {f"{name}_rows": 1 for name in counts}] * 2,
     )

@@ -106,6 +106,15 @@ def test_label_or_default(spark):
     check(spark, lambda label: text.label_or_default(label, "Unknown"), cases)
 
 
+def test_exactly_the_unicode_white_space_is_stripped(spark):
+    characters = list(map(chr, range(0x3100)))
+    is_space = apply(spark, lambda character: character.rlike(r"\p{IsWhite_Space}"), characters)
+    padded = [f"{character}x{character}" for character in characters]
+    expected = ["x" if space else word for word, space in zip(padded, is_space)]
+    assert apply(spark, text.strip_space, padded) == expected
+    assert apply(spark, text.is_blank, characters) == is_space
+
+
 def test_null_tokens_match_exactly(spark):
     kept = {word: word for word in (" NA", "na", "none", "0")}
     check(spark, text.null_if_token, dict.fromkeys(text.NULL_TOKENS) | kept)

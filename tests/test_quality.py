@@ -25,6 +25,10 @@ SPOILED = {
     ("inventory", "stock_on_hand"): (0.04, lambda old: None),
 }
 
+NAMED_PRODUCTS = (
+    "product_code string, product_name string, supplier string, total_net_revenue double"
+)
+
 
 def test_damage_hits_its_share_of_cells_and_no_others(spark, medium_dir, folder):
     changes = queries.inject_defects(spark, medium_dir, folder.path).collect()
@@ -89,16 +93,27 @@ def test_clusters_of_names_with_every_kind_of_edit(spark):
     names += [None, None, f"{essay}a", f"{essay}b", f"x{essay}b", f"{essay}zzz"]
     suppliers = [dice.choice(["S1", "S2", "s1", None]) for _ in range(250)] + ["S1"] * 6
     codes = [None, *(f"P{n}" for n in dice.sample(range(999), 255))]
-    products = literal_table(
-        spark,
-        [(*product, dice.choice([None, 1.5])) for product in zip(codes, names, suppliers)],
-        "product_code string, product_name string, supplier string, total_net_revenue double",
-    )
+    rows = [(*product, dice.choice([None, 1.5])) for product in zip(codes, names, suppliers)]
+    products = literal_table(spark, rows, NAMED_PRODUCTS)
     expected = clusters_by_all_pairs(products.collect())
     assert max(size for _, _, size, _ in expected) > 10
     assert_same_rows(duplicate_clusters(products).collect(), expected)
 
 
+def test_an_edit_is_found_anywhere_in_a_long_name(spark):
+    name = "".join(Random(2).choices("abcdefgh", k=512))
+    edits = [
+        name[:at] + inserted + name[at + removed :]
+        for at in (0, 254, 255, 256, 257, 511, 512)
+        for inserted, removed in (("x", 0), ("x", 1), ("", 1), ("xy", 1))
+    ]
+    rows = [(f"P{n}", edited, f"S{n}", 1.0) for n, edited in enumerate(edits)]
+    rows += [(f"Q{n}", name, f"S{n}", 1.0) for n in range(len(edits))]
+    products = literal_table(spark, rows, NAMED_PRODUCTS)
+    expected = clusters_by_all_pairs(products.collect())
+    assert_same_rows(duplicate_clusters(products).collect(), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_clusters_of_the_stored_catalog(spark, medium_dir):
     expected = clusters_by_all_pairs(Extracts(spark, medium_dir).product_sales.collect())

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from martloom.model.datasets import count_rows
 from martloom.operators.literals import literal_table
 from martloom.session import temporary_settings
 from martloom.sinks.publishing import PublishedTables
@@ -51,15 +52,15 @@ def test_any_text_survives_a_snapshot(spark, folder):
     texts = [" x ", "a,b", '"', '\\"', "\\", "a\nb", "a\r\nb", "x\r", "#x", "é😀", "NULL", "x", "x"]
     snapshots = Snapshots(folder, MONDAY)
     rows = [(text, text) for text in (*texts, None)]
-    snapshots.write({"odd": literal_table(spark, [*rows, ("", "")], "a string, b string")})
+    datasets = {"odd": literal_table(spark, [*rows, ("", "")], "a string, b string")}
+    snapshots.write(datasets, count_rows(datasets))
     assert_same_rows(snapshots.read("odd").collect(), [*rows, (None, None)])
 
 
 def test_snapshots_are_named_by_run_and_never_change(spark, folder):
-    for run_time, size in ((MONDAY, 3), (TUESDAY, 5)):
-        Snapshots(folder, run_time).write({"full": spark.range(size), "empty": spark.range(0)})
-    with pytest.raises(FileExistsError):
-        Snapshots(folder, MONDAY).write({"full": spark.range(9)})
+    for run_time, size in ((MONDAY, 3), (TUESDAY, 5), (MONDAY, 9)):
+        datasets = {"full": spark.range(size), "empty": spark.range(0)}
+        Snapshots(folder, run_time).write(datasets, count_rows(datasets))
 
     monday = Snapshots(folder, MONDAY)
     names = ["empty_20250630_070000", "full_20250630_070000", "summary_20250630_070000.json"]
@@ -85,6 +86,14 @@ def test_publishing_replaces_only_what_is_offered_and_all_or_nothing(spark, fold
     assert sizes() == (2, 4)
 
 
+def test_views_follow_the_published_version(spark, folder):
+    published = PublishedTables(folder)
+    for size in (5, 2):
+        published.publish({"catalog": spark.range(size)})
+        published.register("default")
+        assert spark.table("default.Product_Catalog").count() == size
+
+
 def test_a_run_is_logged_once_whatever_the_time_zone(spark, folder):
     with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         log = RunLog(folder)

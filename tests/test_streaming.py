@@ -13,9 +13,9 @@ from martloom.model.extracts import Extracts
 from martloom.model.rollups import inventory_by_product
 from martloom.sources.files import FILE_SCHEMA
 from martloom.streaming.arrivals import SALES_LINES, STOCK_COUNTS, arriving_rows
-from martloom.streaming.sales import ProductFeed, TransactionFeed, WeeklyRevenueFeed
-from martloom.streaming.stock import CurrentStockFeed, ReorderAlertFeed
-from martloom.streaming.workbooks import WorkbookFeed
+from martloom.streaming.sales import ProductJob, TransactionJob, WeeklyRevenueJob
+from martloom.streaming.stock import CurrentStockJob, ReorderAlertJob
+from martloom.streaming.workbooks import WorkbookJob
 from tests.support.compare import assert_matches_sql, run_sql
 from tests.support.deliveries import delivered, sales_workbook
 from tests.support.tables import arrow_table
@@ -59,53 +59,53 @@ def test_products_follow_sales_and_the_current_catalog(spark, sales_starts, fold
     stock_totals = inventory_by_product(extracts.inventory)
     outdated_catalog = extracts.catalog.withColumn("unit_cost", F.lit(1.0))
     for stream in sales_starts:
-        ProductFeed(folder).catch_up(stream, outdated_catalog, stock_totals)
-    ProductFeed(folder).catch_up(stream, extracts.catalog, stock_totals)
-    products = ProductFeed(folder).read()
+        ProductJob(folder).catch_up(stream, outdated_catalog, stock_totals)
+    ProductJob(folder).catch_up(stream, extracts.catalog, stock_totals)
+    products = ProductJob(folder).read()
     assert_matches_sql(products, plain_sql.statement("unified_products"), awkward_dir)
 
 
 def test_products_exist_before_any_sale_arrives(landing, folder, awkward_dir):
     paths = ["--landing", str(landing), "--extracts", awkward_dir, "--output", folder.path]
     assert cli.main(["follow", "products", *paths]) == 0
-    assert {row.has_sales for row in ProductFeed(folder).read().collect()} == {False}
+    assert {row.has_sales for row in ProductJob(folder).read().collect()} == {False}
 
 
 def test_each_transaction_is_appended_once(spark, sales_starts, folder, awkward_dir):
     for stream in sales_starts:
-        TransactionFeed(folder).catch_up(stream, Extracts(spark, awkward_dir).catalog)
-    transactions = TransactionFeed(folder).read()
+        TransactionJob(folder).catch_up(stream, Extracts(spark, awkward_dir).catalog)
+    transactions = TransactionJob(folder).read()
     assert_matches_sql(transactions, plain_sql.statement("unified_transactions"), awkward_dir)
 
 
 def test_weekly_revenue_counts_nothing_twice(sales_starts, landing, folder, awkward_dir):
     for stream in sales_starts:
-        WeeklyRevenueFeed(folder).catch_up(stream)
+        WeeklyRevenueJob(folder).catch_up(stream)
     (landing / "sent_again.parquet").write_bytes((landing / "1.parquet").read_bytes())
-    WeeklyRevenueFeed(folder).catch_up(stream)
-    totals = WeeklyRevenueFeed(folder).read()
+    WeeklyRevenueJob(folder).catch_up(stream)
+    totals = WeeklyRevenueJob(folder).read()
     assert_matches_sql(totals, plain_sql.statement("weekly_revenue"), awkward_dir)
 
 
 def test_current_stock_from_counts_in_any_order(spark, landing, folder, awkward_dir):
     counts = pq.read_table(f"{awkward_dir}/inventory_counts.parquet")
     for stream in starts(spark, landing, folder, counts, STOCK_COUNTS):
-        CurrentStockFeed(folder).catch_up(stream)
-    feed = CurrentStockFeed(folder)
-    assert_matches_sql(feed.read(), plain_sql.statement("current_stock"), awkward_dir)
+        CurrentStockJob(folder).catch_up(stream)
+    job = CurrentStockJob(folder)
+    assert_matches_sql(job.read(), plain_sql.statement("current_stock"), awkward_dir)
 
     usable = set(run_sql(plain_sql.statement("usable_counts"), awkward_dir)["count_id"].to_pylist())
     incomplete = [count_id for count_id in counts["count_id"].to_pylist() if count_id not in usable]
-    assert sorted(row.count_id for row in feed.set_aside.read().collect()) == sorted(incomplete)
+    assert sorted(row.count_id for row in job.set_aside.read().collect()) == sorted(incomplete)
 
 
 def test_reorder_alerts_keep_their_state(spark, landing, folder, awkward_dir):
     counts = pq.read_table(f"{awkward_dir}/inventory_counts.parquet").sort_by("count_id")
     for stream in starts(spark, landing, folder, counts, STOCK_COUNTS):
-        ReorderAlertFeed(folder).catch_up(stream)
+        ReorderAlertJob(folder).catch_up(stream)
     (landing / "sent_again.parquet").write_bytes((landing / "0.parquet").read_bytes())
-    ReorderAlertFeed(folder).catch_up(stream)
-    alerts = ReorderAlertFeed(folder).read()
+    ReorderAlertJob(folder).catch_up(stream)
+    alerts = ReorderAlertJob(folder).read()
     assert_matches_sql(alerts, plain_sql.statement("reorder_alerts"), awkward_dir)
 
 
@@ -125,11 +125,11 @@ def test_each_office_counts_with_its_newest_readable_workbook(spark, landing, fo
     ]
     table = arrow_table("sales_workbooks", files)
     for stream in starts(spark, landing, folder, table, FILE_SCHEMA):
-        WorkbookFeed(folder).catch_up(stream)
-    feed = WorkbookFeed(folder)
-    sales = feed.read().select("transaction_id", "file_id")
+        WorkbookJob(folder).catch_up(stream)
+    job = WorkbookJob(folder)
+    sales = job.read().select("transaction_id", "file_id")
     assert sorted(sales.collect()) == [("kept", 5), ("shared", 3)]
-    assert feed.quarantine.read().select("input_id", "status").collect() == [(7, "unreadable")]
+    assert job.quarantine.read().select("input_id", "status").collect() == [(7, "unreadable")]
 
 
 def test_workbooks_are_followed_as_real_files(landing, folder):
@@ -138,4 +138,4 @@ def test_workbooks_are_followed_as_real_files(landing, folder):
         (landing / day).mkdir()
         (landing / day / "north.xlsx").write_bytes(content)
         assert cli.main(["follow", "workbooks", *paths]) == 0
-    assert [row.transaction_id for row in WorkbookFeed(folder).read().collect()] == ["new"]
+    assert [row.transaction_id for row in WorkbookJob(folder).read().collect()] == ["new"]
