@@ -64,7 +64,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 def _refresh_live(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     service, output = HttpTransport(args.catalog_url), Folder(spark, args.output)
-    load = partial(load_sources, spark, service, args.workbooks, args.stock_files)
+    load = partial(load_sources, spark, service, args.workbooks, args.stock_files, args.multi_line)
     run_time = args.run_time or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     run = refresh(load, run_time, output, dry_run=args.dry_run, date_formats=args.date_format)
     return asdict(run)
@@ -142,6 +142,12 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     live.add_argument("--catalog-url", required=True, help="endpoint of the JSON-RPC service")
     live.add_argument("--workbooks", required=True, help="XLSX file, or a folder of them")
     live.add_argument("--stock-files", required=True, help="CSV file, or a folder of them")
+    live.add_argument(
+        "--split-stock-files",
+        dest="multi_line",
+        action="store_false",
+        help="read each CSV file with many tasks; no field may then hold a line break",
+    )
     live.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; by default now")
 
     command("daily", _daily, "refresh from every day's drop not yet run", reads, writes, cleans)

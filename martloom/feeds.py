@@ -43,9 +43,11 @@ class Feed:
     def conform(self, raw: DataFrame) -> DataFrame:
         """Check the required columns and put the feed's own first, as text. Extra ones follow."""
         require_columns(raw, self.required, self.name)
-        present = raw.columns
+        present = dict(raw.dtypes)
         own = [
-            (F.col(name) if name in present else F.lit(None)).cast("string").alias(name)
+            name
+            if present.get(name) == "string"
+            else (F.col(name) if name in present else F.lit(None)).cast("string").alias(name)
             for name in self.columns
         ]
         return raw.select(*own, *(quoted(name) for name in present if name not in self.columns))

@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and are safe under ANSI mode."""
+"""Column expressions. All are built from Spark's own functions and are safe under ANSI mode.
+
+Every node of an expression costs a call to the JVM, which adds up to seconds for a whole refresh.
+Expressions never change and belong to no table, so large fixed ones are built once and cached.
+"""

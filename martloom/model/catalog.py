@@ -1,8 +1,9 @@
 """Cleaning the product catalog."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.feeds import CATALOG, SOURCE_ORDER, require_columns
@@ -17,14 +18,17 @@ SALE_ATTRIBUTES = ("product_name", "category", "subcategory", "supplier", "unit_
 
 def parse_catalog(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Give every catalog record a canonical code and a typed cost, launch date and active flag."""
-    return CATALOG.conform(raw).withColumns(
-        {
-            "product_code": canonical_code(F.col("product_code")),
-            "unit_cost": strict_number(F.col("unit_cost")),
-            "launch_date": parse_timestamp(F.col("launch_date"), date_formats),
-            "is_active": truthy_flag(F.col("is_active")),
-        }
-    )
+    return CATALOG.conform(raw).withColumns(_typed_columns(*date_formats))
+
+
+@cache
+def _typed_columns(*date_formats: str) -> dict[str, Column]:
+    return {
+        "product_code": canonical_code(F.col("product_code")),
+        "unit_cost": strict_number(F.col("unit_cost")),
+        "launch_date": parse_timestamp(F.col("launch_date"), date_formats),
+        "is_active": truthy_flag(F.col("is_active")),
+    }
 
 
 def clean_catalog(

@@ -1,8 +1,9 @@
 """Cleaning the warehouse stock lines. No line is dropped, and nothing is shuffled."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.feeds import INVENTORY
@@ -22,13 +23,16 @@ def clean_inventory(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFra
 
 def type_inventory(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Turn the text of each line into a canonical code, a timestamp and numbers."""
-    return INVENTORY.conform(raw).withColumns(
-        {
-            "product_code": canonical_code(F.col("product_code")),
-            "last_counted_date": parse_timestamp(F.col("last_counted_date"), date_formats),
-            **{name: lenient_number(F.col(name)) for name in INVENTORY.quantities},
-        }
-    )
+    return INVENTORY.conform(raw).withColumns(_typed_columns(*date_formats))
+
+
+@cache
+def _typed_columns(*date_formats: str) -> dict[str, Column]:
+    return {
+        "product_code": canonical_code(F.col("product_code")),
+        "last_counted_date": parse_timestamp(F.col("last_counted_date"), date_formats),
+        **{name: lenient_number(F.col(name)) for name in INVENTORY.quantities},
+    }
 
 
 def fill_missing_stock(stock: DataFrame) -> DataFrame:

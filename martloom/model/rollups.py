@@ -5,6 +5,7 @@ leading region without a second pass, and let a stream fold new sales into store
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +26,7 @@ _COMBINE = {
 
 def sales_subtotals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The counts, sums and extremes of the sales that have a code, per value of `keys`."""
-    return (
-        sales.where(F.col("product_code").isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("lines"),
-            F.count("transaction_id").alias("transactions"),
-            F.count("unit_price").alias("priced_lines"),
-            F.count("discount_pct").alias("discounted_lines"),
-            *(exact_total(name).alias(name) for name in SALES.quantities),
-            F.min(SOURCE_ORDER).alias("first_seen"),
-            F.min("sale_date").alias("first_sale_date"),
-            F.max("sale_date").alias("last_sale_date"),
-        )
-    )
+    return sales.where(F.col("product_code").isNotNull()).groupBy(*keys).agg(*_subtotals())
 
 
 def combine_subtotals(subtotals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,10 +56,31 @@ def sales_figures_by_product(sales: DataFrame) -> DataFrame:
     return sales_subtotals(sales, ["product_code"]).groupBy("product_code").agg(*_sales_figures())
 
 
-def _sales_figures() -> list[Column]:
+def inventory_by_product(inventory: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each product's stock across warehouses. A line without a warehouse still counts."""
+    coded = inventory.where(F.col("product_code").isNotNull())
+    return coded.groupBy(*within, "product_code").agg(*_stock_figures())
+
+
+@cache
+def _subtotals() -> tuple[Column, ...]:
+    return (
+        F.count("*").alias("lines"),
+        F.count("transaction_id").alias("transactions"),
+        F.count("unit_price").alias("priced_lines"),
+        F.count("discount_pct").alias("discounted_lines"),
+        *(exact_total(name).alias(name) for name in SALES.quantities),
+        F.min(SOURCE_ORDER).alias("first_seen"),
+        F.min("sale_date").alias("first_sale_date"),
+        F.max("sale_date").alias("last_sale_date"),
+    )
+
+
+@cache
+def _sales_figures() -> tuple[Column, ...]:
     mean_price = F.try_divide(exact_total("unit_price"), F.sum("priced_lines"))
     mean_discount = F.try_divide(exact_total("discount_pct"), F.sum("discounted_lines"))
-    return [
+    return (
         F.sum("transactions").alias("total_transactions"),
         exact_total("units_sold").alias("total_units_sold"),
         round_scaled(exact_total("gross_revenue")).alias("total_gross_revenue"),
@@ -80,22 +89,18 @@ def _sales_figures() -> list[Column]:
         round_scaled(mean_discount, 4).alias("avg_discount_pct"),
         F.min("first_sale_date").alias("first_sale_date"),
         F.max("last_sale_date").alias("last_sale_date"),
-    ]
+    )
 
 
-def inventory_by_product(inventory: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Each product's stock across warehouses. A line without a warehouse still counts."""
+@cache
+def _stock_figures() -> tuple[Column, ...]:
     return (
-        inventory.where(F.col("product_code").isNotNull())
-        .groupBy(*within, "product_code")
-        .agg(
-            exact_total("stock_on_hand").alias("total_stock_on_hand"),
-            exact_total("reserved_stock").alias("total_reserved_stock"),
-            exact_total("available_stock").alias("total_available_stock"),
-            round_scaled(exact_total("stock_value_usd")).alias("total_stock_value_usd"),
-            distinct_label_count("warehouse").alias("warehouse_count"),
-            distinct_list("warehouse").alias("warehouses"),
-            F.bool_or("below_reorder").alias("any_below_reorder"),
-            F.bool_or("stock_out").alias("any_stock_out"),
-        )
+        exact_total("stock_on_hand").alias("total_stock_on_hand"),
+        exact_total("reserved_stock").alias("total_reserved_stock"),
+        exact_total("available_stock").alias("total_available_stock"),
+        round_scaled(exact_total("stock_value_usd")).alias("total_stock_value_usd"),
+        distinct_label_count("warehouse").alias("warehouse_count"),
+        distinct_list("warehouse").alias("warehouses"),
+        F.bool_or("below_reorder").alias("any_below_reorder"),
+        F.bool_or("stock_out").alias("any_stock_out"),
     )

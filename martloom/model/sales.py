@@ -1,6 +1,7 @@
 """Cleaning the sales lines."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ def clean_sales(
     return parse_sales(first_per_transaction(drop_returns(raw), within), date_formats)
 
 
+@cache
 def is_return() -> Column:
     """Whether a raw line has negative units. Missing or unreadable units are not a return."""
     units = F.col("units_sold").cast("string")
@@ -56,14 +58,17 @@ def parse_sales(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
 
 def type_sales(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Turn the text of each line into a canonical code, a timestamp, a region and numbers."""
-    return SALES.conform(raw).withColumns(
-        {
-            "product_code": canonical_code(F.col("product_code")),
-            "sale_date": parse_timestamp(F.col("sale_date"), date_formats),
-            "region": label_or_default(F.col("region"), UNKNOWN_REGION),
-            **{name: lenient_number(F.col(name)) for name in SALES.quantities},
-        }
-    )
+    return SALES.conform(raw).withColumns(_typed_columns(*date_formats))
+
+
+@cache
+def _typed_columns(*date_formats: str) -> dict[str, Column]:
+    return {
+        "product_code": canonical_code(F.col("product_code")),
+        "sale_date": parse_timestamp(F.col("sale_date"), date_formats),
+        "region": label_or_default(F.col("region"), UNKNOWN_REGION),
+        **{name: lenient_number(F.col(name)) for name in SALES.quantities},
+    }
 
 
 def implied_gross() -> Column:

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
 
 from martloom.feeds import SOURCE_ORDER
 from martloom.functions.numbers import round_scaled
@@ -48,34 +47,28 @@ def compare_runs(products: DataFrame, days: Sequence[date]) -> DataFrame:
     steps = literal_table(
         products.sparkSession, pairwise(days), "previous_run_date date, run_date date"
     )
-    fields = sorted(
-        (field for field in products.schema if field.name not in _KEY), key=lambda f: f.name
-    )
+    kinds = {name: kind for name, kind in sorted(products.dtypes) if name not in _KEY}
+    compared = [
+        round_scaled(F.col(name), 6).alias(name) if kind == "double" else name
+        for name, kind in kinds.items()
+    ]
 
     def side(name: str, day_column: str) -> DataFrame:
-        row = F.struct(*(field.name for field in fields)).alias(name)
-        rows = products.select(F.col("run_date").alias(day_column), "product_code", row)
-        return rows.join(F.broadcast(steps), day_column)
+        day, row = F.col("run_date").alias(day_column), F.struct(*compared).alias(name)
+        return products.select(day, "product_code", row).join(F.broadcast(steps), day_column)
 
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    differing = F.concat_ws("|", *(F.when(_differs(field), field.name) for field in fields))
+    differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in kinds]
     return (
         side("old", "previous_run_date")
         .join(side("new", "run_date"), _KEY, "full")
+        .where(~old.eqNullSafe(new))
         .select(
             *_KEY,
             change.alias("change_type"),
-            F.when(change == "changed", differing).alias("changed_columns"),
+            F.when(change == "changed", F.concat_ws("|", *differing)).alias("changed_columns"),
             old["total_net_revenue"].alias("old_net_revenue"),
             new["total_net_revenue"].alias("new_net_revenue"),
         )
-        .where(~F.col("changed_columns").eqNullSafe(""))
     )
-
-
-def _differs(field: StructField) -> Column:
-    old, new = F.col("old")[field.name], F.col("new")[field.name]
-    if isinstance(field.dataType, DoubleType):
-        old, new = round_scaled(old, 6), round_scaled(new, 6)
-    return ~old.eqNullSafe(new)

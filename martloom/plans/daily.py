@@ -32,15 +32,16 @@ def catch_up(drops: Drops, output: Folder, date_formats: Sequence[str] = ()) ->
     journal = AppendTable(output / "daily_journal", _JOURNAL_SCHEMA)
     finished = set(journal.loads())
     for day in drops.days():
-        if day.toordinal() in finished:
+        day_number = int(f"{day:%Y%m%d}")
+        if day_number in finished:
             continue
-        if day.toordinal() < max(finished, default=0):
+        if day_number < max(finished, default=0):
             logger.warning("Passing over the drop of %s: a later day has already run", day)
             continue
         run = refresh_day(drops, day, output, date_formats=date_formats)
         counts = (run.dataset_rows.get(dataset) for dataset in COUNT_COLUMNS)
         entry = (run.run_timestamp, run.status, run.error, *counts, _published_revenue(output))
-        journal.append(literal_table(drops.spark, [entry], _JOURNAL_SCHEMA), day.toordinal())
+        journal.append(literal_table(drops.spark, [entry], _JOURNAL_SCHEMA), day_number)
     return journal.read()
 
 

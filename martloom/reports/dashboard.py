@@ -54,6 +54,7 @@ def top_products(products: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """The best-earning product names. Products that share a name are added together."""
     order = _largest_first("product_name")
     best = _revenue_by(products, "product_name").orderBy(*order).limit(count)
+    # Only the rows that are left after the limit meet in this window.
     return best.withColumn("sort_no", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 

@@ -1,5 +1,7 @@
 """Any flat table as text that a spreadsheet can take."""
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,11 +11,12 @@ from martloom.feeds import quoted
 
 def render_table(table: DataFrame) -> DataFrame:
     """The same rows and columns with every cell as text, and empty text in place of null."""
-    cells = [
-        render_cell(F.col(quoted(field.name)), field.dataType).alias(field.name)
-        for field in table.schema
-    ]
-    return table.select(cells)
+    return table.select([_rendered(field.name, field.dataType) for field in table.schema])
+
+
+@lru_cache
+def _rendered(name: str, data_type: T.DataType) -> Column:
+    return render_cell(F.col(quoted(name)), data_type).alias(name)
 
 
 def render_cell(cell: Column, data_type: T.DataType) -> Column:
@@ -29,10 +32,8 @@ def render_cell(cell: Column, data_type: T.DataType) -> Column:
             to_second = F.substring(cell.cast("string"), 1, 19)
             text = F.replace(to_second, F.lit(" 00:00:00"))
         case T.DoubleType() | T.FloatType():
-            # Only values beyond the 32 whole digits of a decimal need the slower formatter.
-            as_decimal = cell.try_cast("decimal(38,6)").cast("string")
-            fixed = F.coalesce(as_decimal, F.when(cell.isNotNull(), F.format_string("%.6f", cell)))
-            text = F.regexp_replace(fixed, r"0{1,5}\z", "")
+            unsigned_zero = F.when(F.abs(cell) <= 5e-7, 0.0).otherwise(cell)
+            text = F.call_function("format_number", unsigned_zero, F.lit("0.0#####"))
         case _:
             text = cell.cast("string")
     return F.coalesce(text, F.lit(""))

@@ -8,9 +8,9 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.feeds import INVENTORY, SOURCE_ORDER, Feed, quoted
-from martloom.functions.text import NULL_TOKENS, null_if_token
-from martloom.sources.files import Record, RejectedFile, scan_files
+from martloom.feeds import INVENTORY, SOURCE_ORDER, Feed
+from martloom.functions.text import NULL_TOKENS
+from martloom.sources.files import Record, RejectedFile, scan_files, text_cells
 from martloom.sources.scans import UNREADABLE, Scan
 
 # Read after a file's last line. UTF-8 cannot spell it, so it comes back as a record of its own
@@ -36,7 +36,7 @@ def read_csv_text(
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("sequence"),
     )
-    cells = [null_if_token(F.col(quoted(name)), null_tokens).alias(name) for name in text.columns]
+    cells = text_cells(tuple(text.columns), tuple(null_tokens))
     return text.select(*cells, place.alias(SOURCE_ORDER))
 
 

@@ -5,16 +5,16 @@ A table of files has the columns `file_id` (the order of delivery), `run_date`,
 """
 
 from collections.abc import Callable, Collection, Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martloom.feeds import SOURCE_ORDER, Feed
+from martloom.feeds import SOURCE_ORDER, Feed, quoted
 from martloom.functions.text import null_if_token
 from martloom.operators.sizing import spread_if_small
 from martloom.sources.scans import MISSING_COLUMN, OK, UNREADABLE, Scan
@@ -74,7 +74,7 @@ def scan_files(
     rows = decoded.where(F.col("status").isNull()).select(
         *_IDENTITY,
         "row_no",
-        *(null_if_token(F.col(name), null_tokens).alias(name) for name in feed.columns),
+        *text_cells(feed.columns, tuple(null_tokens)),
         F.struct("file_id", "row_no").alias(SOURCE_ORDER),
     )
     verdicts = decoded.where(F.col("status").isNotNull()).select(
@@ -88,6 +88,12 @@ def scan_files(
     return Scan(rows, verdicts)
 
 
+@lru_cache
+def text_cells(names: tuple[str, ...], null_tokens: tuple[str, ...]) -> tuple[Column, ...]:
+    """The named columns, with null in place of each token."""
+    return tuple(null_if_token(F.col(quoted(name)), null_tokens).alias(name) for name in names)
+
+
 def _decode_files(
     decoder: Decoder,
     columns: Sequence[str],

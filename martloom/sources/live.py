@@ -12,15 +12,22 @@ from martloom.storage.scratch import materialize
 
 
 def load_sources(
-    spark: SparkSession, catalog_service: Transport, workbooks: str, stock_files: str
+    spark: SparkSession,
+    catalog_service: Transport,
+    workbooks: str,
+    stock_files: str,
+    multi_line: bool = True,
 ) -> dict[str, DataFrame]:
-    """The raw tables `catalog`, `sales` and `inventory`. Each path is a file or a folder."""
+    """The raw tables `catalog`, `sales` and `inventory`.
+
+    Each path is a file or a folder. For `multi_line`, see `read_csv_text`.
+    """
     # Stored, so that the service is asked only once however often the table is read.
     catalog = materialize(fetch_catalog(spark, catalog_service))
     return {
         "catalog": catalog.withColumnRenamed("record_offset", SOURCE_ORDER),
         "sales": read_sales_workbooks(spark, workbooks),
-        "inventory": read_csv_text(spark, stock_files),
+        "inventory": read_csv_text(spark, stock_files, multi_line=multi_line),
     }
 
 

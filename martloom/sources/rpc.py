@@ -4,6 +4,8 @@ A table of responses has the columns `request_id` (higher is later), `run_date`,
 `page_offset` and `body`.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,14 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
     The outcome is `page` (an array of records), `record`, `not_found`, `error` or `malformed`.
     Record fields are text, with numbers and booleans as they were written.
     """
+    for step in _unwrapping_steps():
+        responses = responses.withColumns(step)
+    return responses.drop("body", "_text", "_page", "_record", "_other")
+
+
+@cache
+def _unwrapping_steps() -> tuple[dict[str, Column], ...]:
+    """A body is read as a page. Only if it is none is it read as a record, and then as anything."""
     body, text, page, record, other = map(F.col, ("body", "_text", "_page", "_record", "_other"))
     outcome = (
         F.when(F.coalesce(page["error"], record["error"], other["error"]).isNotNull(), "error")
@@ -54,19 +64,16 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
     # On its own, Spark would ignore whatever follows the body's first value.
     wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
     return (
-        responses.withColumn("_text", F.regexp_replace(wrapped, _UP_TO_NEXT_NUMBER, '$1"$2"'))
-        .withColumn("_page", _envelope(text, f"array<{_RECORD}>"))
-        .withColumn("_record", _envelope(F.when(page.isNull(), text), _RECORD))
-        .withColumn("_other", _envelope(F.when(page.isNull() & record.isNull(), text), "string"))
-        .withColumn("outcome", outcome)
-        .withColumns(
-            {
-                "error_code": error_member("code", "bigint"),
-                "error_message": error_member("message", "string"),
-                "records": records,
-            }
-        )
-        .drop(body, text, page, record, other)
+        {"_text": F.regexp_replace(wrapped, _UP_TO_NEXT_NUMBER, '$1"$2"')},
+        {"_page": _envelope(text, f"array<{_RECORD}>")},
+        {"_record": _envelope(F.when(page.isNull(), text), _RECORD)},
+        {"_other": _envelope(F.when(page.isNull() & record.isNull(), text), "string")},
+        {"outcome": outcome},
+        {
+            "error_code": error_member("code", "bigint"),
+            "error_message": error_member("message", "string"),
+            "records": records,
+        },
     )
 
 

@@ -10,6 +10,9 @@ from martloom.session import build_session, temporary_settings
 from martloom.storage.folders import Folder
 from tests.support.awkward import write_awkward_tables
 
+# ASCII is the JVM's default encoding in a bare container. No result may depend on it.
+JVM_OPTIONS = "-Dfile.encoding=US-ASCII -XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -17,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,10 +1,13 @@
 """Every ready-made query that plain SQL can state gives the same columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martloom import plain_sql
 from martloom.ready_made import QUERIES
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_table, run_sql
+from tests.support.tables import write_tables
 
 STATED = sorted(set(QUERIES) & set(plain_sql.names()))
 
@@ -21,14 +24,30 @@ SALTED = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_typical_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), plain_sql.statement(name), small_dir)
+@pytest.fixture(scope="module")
+def data_dirs(small_dir, awkward_dir):
+    return {"typical": small_dir, "awkward": awkward_dir}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), plain_sql.statement(name), awkward_dir)
+@pytest.fixture(scope="class")
+def results(request, spark, data_dirs):
+    """The selected cases' results, computed side by side, as a small query leaves cores idle."""
+
+    def compute(name, tables):
+        return QUERIES[name](spark, data_dirs[tables]).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestEveryStatedQuery:
+    @pytest.mark.parametrize("tables", ["typical", "awkward"])
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches(self, results, data_dirs, name, tables):
+        expected = run_sql(plain_sql.statement(name), data_dirs[tables])
+        assert_same_table(results[name, tables].result(), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -37,6 +56,14 @@ def test_with_salted_joins(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), plain_sql.statement(name), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["unified_datasets", "write_csv_snapshots", "filtered_report", "late_sales_restatement"]
+)
+def test_on_empty_tables(spark, tmp_path, name):
+    empty_dir = write_tables(tmp_path)
+    assert_matches_sql(QUERIES[name](spark, empty_dir), plain_sql.statement(name), empty_dir)
+
+
 def test_cleaning_audit_counts(spark, awkward_dir):
     audit = QUERIES["cleaning_audit"](spark, awkward_dir)
     assert_matches_sql(audit.drop("notes"), plain_sql.statement("cleaning_counts"), awkward_dir)

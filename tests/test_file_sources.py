@@ -11,11 +11,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from martloom.feeds import INVENTORY, SALES, Feed
+from martloom.feeds import INVENTORY, SALES, Feed, InputError
 from martloom.functions.text import NULL_TOKENS
 from martloom.session import temporary_settings
 from martloom.sources import queries
 from martloom.sources.csv_files import read_csv_text, scan_csv_files
+from martloom.sources.live import read_sales_workbooks
 from martloom.sources.workbooks import scan_workbooks
 from martloom.storage.tables import VersionedTable
 from tests.support.compare import assert_same_rows
@@ -165,6 +166,14 @@ def test_stored_workbooks_match_a_second_reading(spark, medium_dir):
     assert_same_rows(queries.scan_sales_workbooks(spark, medium_dir).collect(), expected)
 
 
+def test_a_folder_of_workbooks_must_be_filled_and_sound(spark, tmp_path):
+    with pytest.raises(InputError, match="no workbook"):
+        read_sales_workbooks(spark, str(tmp_path))
+    (tmp_path / "north.xlsx").write_bytes(workbook(HEADER, sheet="Export"))
+    with pytest.raises(InputError, match="north.xlsx .* missing_sheet"):
+        read_sales_workbooks(spark, str(tmp_path))
+
+
 def test_plain_csv_is_read_as_text(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfa,b.c\n007,"x ""y"",\nz"\n\nN/A, 1 \n')
     rows = read_csv_text(spark, str(tmp_path)).orderBy("src_order").drop("src_order")

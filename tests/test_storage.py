@@ -1,11 +1,13 @@
 """Stored tables stay whole through failed, repeated and reordered writes."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martloom.operators.literals import literal_table
-from martloom.storage.scratch import materialize
+from martloom.storage.scratch import materialize, scratch_folder
 from martloom.storage.tables import AppendTable, KeyedTable, VersionedTable
 from tests.support.compare import assert_same_rows
 
@@ -72,3 +74,10 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in path for path in files)
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "test")
