@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.literals import literal_table
-from martloom.operators.sizing import fits_broadcast
+from martloom.operators.sizing import fits_broadcast, shuffle_partitions
 
 # Only this many of the heaviest keys are salted. Any other key holds less than a thousandth of
 # the rows and is joined unsalted, where adaptive execution can still split its partition.
@@ -72,7 +72,7 @@ def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     Keys are counted by hash, so the answer is small however long they are.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(_key_hash(keys).alias("key_hash")).agg(F.count("*").alias("rows"))
     filled = F.col("rows") * partitions / counts.agg(F.sum("rows")).scalar()
     heaviest = counts.orderBy(F.desc("rows")).limit(_MOST_HOT_KEYS).select("key_hash", filled)

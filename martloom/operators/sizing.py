@@ -1,6 +1,6 @@
 """Decisions that depend on how large Spark expects a table to be. None of them runs a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _AMPLE_BYTES_PER_CORE = 32 * 1024 * 1024
 
@@ -16,6 +16,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_if_small(table: DataFrame, key: str) -> DataFrame:
     """Spread rows that are costly to process over all cores, if the scan is too small to do so."""
     cores = table.sparkSession.sparkContext.defaultParallelism

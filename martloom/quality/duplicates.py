@@ -11,6 +11,7 @@ from martloom.operators.components import connected_components
 from martloom.operators.joins import lookup_join
 from martloom.storage.scratch import materialize
 
+# How many characters of a name are worked on at a time.
 _STRETCH = 256
 
 

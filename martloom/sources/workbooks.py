@@ -54,7 +54,8 @@ class _CellReader:
     def text(self, cell: Element, namespace: str) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(_string(item, namespace) for item in cell.findall(f"{namespace}is"))
+            item = cell.find(f"{namespace}is")
+            return "" if item is None else _string(item, namespace)
         stored = cell.findtext(f"{namespace}v") or ""
         if kind == "e":
             return None
@@ -68,8 +69,10 @@ class _CellReader:
             return datetime.fromisoformat(stored).replace(tzinfo=None).isoformat(" ", "seconds")
         if cell.get("s", "0") in self.date_styles:
             return self._date(float(stored))
-        number = int(stored) if stored.isdecimal() else float(stored)
-        return str(int(number)) if number == int(number) else format(Decimal(repr(number)), "f")
+        if stored.isdecimal():
+            return str(int(stored))
+        number = float(stored)
+        return str(int(number)) if number.is_integer() else format(Decimal(repr(number)), "f")
 
     def _date(self, days: float) -> str | None:
         # The 1900 system counts a 29 February 1900, so the days before it are off by one.
@@ -105,16 +108,23 @@ def _filled_rows(sheet: io.IOBase, reader: _CellReader) -> Iterator[Record]:
         row_no, cells = int(row.get("r", row_no + 1)), []
         namespace = row.tag.removesuffix("row")
         for cell in row.findall(f"{namespace}c"):
-            column = 0
-            for letter in cell.get("r", "").rstrip("0123456789")[:3]:
-                column = column * 26 + ord(letter) - ord("A") + 1
-            cells += [""] * (column - 1 - len(cells))
+            skipped = _column_number(cell.get("r", "").rstrip("0123456789")) - 1 - len(cells)
+            if skipped > 0:
+                cells += [""] * skipped
             cells.append(reader.text(cell, namespace))
         row.clear()
-        if any(text != "" for text in cells):
+        if cells.count("") < len(cells):
             yield row_no, cells
 
 
+def _column_number(letters: str) -> int:
+    """1 for `A`, 27 for `AA`, and 0 for a cell that names no column."""
+    number = 0
+    for letter in letters[:3]:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
 def _linked_parts(archive: ZipFile, part: str) -> dict[str, str]:
     """The paths that a part links to, by the link's id and by its kind."""
     folder, name = posixpath.split(part)
@@ -146,6 +156,9 @@ def _cell_reader(archive: ZipFile, book: Element, parts: dict[str, str]) -> _Cel
 
 def _string(item: Element, namespace: str) -> str:
     """A plain or rich string, without its phonetic hints."""
-    runs = [item, *item.findall(f"{namespace}r")]
-    text = "".join(run.findtext(f"{namespace}t") or "" for run in runs)
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.session import is_local
 from martloom.storage.folders import Folder
 
 
@@ -15,7 +16,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="martloom-"))
         root = context.getCheckpointDir()

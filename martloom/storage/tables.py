@@ -157,10 +157,10 @@ class KeyedTable:
         self._compact_every = compact_every
 
     def exists(self) -> bool:
-        return self._changes.has(1)
+        return self._last_load() > 0
 
     def upsert(self, rows: DataFrame) -> None:
-        load = max(self._changes.loads(), default=0) + 1
+        load = self._last_load() + 1
         self._changes.append(keep_first(rows, self._keys, self._precedence), load)
         if load - (self._base.version() or 0) >= self._compact_every:
             self._base.replace(self.read(), version=load)
@@ -174,3 +174,7 @@ class KeyedTable:
         if merged_up_to:
             rows = rows.unionByName(self._base.read())
         return keep_first(rows, self._keys, self._precedence)
+
+    def _last_load(self) -> int:
+        """Changes that are already in the base may have been expired, so the base counts too."""
+        return max([self._base.version() or 0, *self._changes.loads()])
