@@ -17,19 +17,27 @@ from martloom.sources.scans import UNREADABLE, Scan
 # exactly if the file has closed all its quotes.
 _END_MARK = "\ud800"
 
+# A line of whole fields, quoted or not, and then a field whose quote is never closed.
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 
 def read_csv_text(
     spark: SparkSession,
     path: str,
     *,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     null_tokens: Collection[str] = NULL_TOKENS,
 ) -> DataFrame:
     """Read CSV files of any size that share one header, with file order as `src_order`.
 
-    A file with another header fails the read instead of being bound by position. If no field
-    holds a line break, turn `multi_line` off, and Spark splits large files over tasks.
+    A file with another header fails the read instead of being bound by position. Spark can split
+    a large file over tasks only if no field holds a line break. Unless `multi_line` says whether
+    one does, the lines are searched for an open quote first.
     """
+    if multi_line is None:
+        line = F.col("value")
+        open_lines = spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_IN_QUOTES))
+        multi_line = not open_lines.isEmpty()
     text = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
     place = F.struct(
         "_metadata.file_path",

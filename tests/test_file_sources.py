@@ -181,11 +181,18 @@ def test_plain_csv_is_read_as_text(spark, tmp_path):
     assert rows.collect() == [("007", 'x "y",\nz'), (None, " 1 ")]
 
 
-def test_file_order_survives_splitting(spark, tmp_path):
+def test_plain_csv_from_a_spreadsheet_export(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbf"a",b\r\n"x,y",\r\n\r\n1\r\na,b\r\n')
+    rows = read_csv_text(spark, str(tmp_path)).orderBy("src_order").select("a", "b")
+    assert rows.collect() == [("x,y", None), ("1", None), ("a", "b")]
+
+
+def test_files_without_open_quotes_are_split_and_keep_their_order(spark, tmp_path):
     for name, numbers in (("1.csv", range(300)), ("2.csv", range(300, 2000))):
-        (tmp_path / name).write_text("n\n" + "\n".join(map(str, numbers)))
+        lines = (f'{n},5" nail,"closed, ""twice""",' for n in numbers)
+        (tmp_path / name).write_text("\n".join(["n,stray,quoted,empty", *lines]))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_csv_text(spark, str(tmp_path), multi_line=False)
+        rows = read_csv_text(spark, str(tmp_path))
         assert rows.select(F.spark_partition_id()).distinct().count() > 4
         assert [int(row.n) for row in rows.orderBy("src_order").collect()] == list(range(2000))
 
