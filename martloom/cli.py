@@ -65,7 +65,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 def _refresh_live(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     service, output = HttpTransport(args.catalog_url), Folder(spark, args.output)
     load = partial(load_sources, spark, service, args.workbooks, args.stock_files)
-    run_time = args.run_time or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    moment = args.run_time or datetime.now(UTC)
+    run_time = (moment.astimezone(UTC) if moment.tzinfo else moment).replace(
+        tzinfo=None, microsecond=0
+    )
     run = refresh(load, run_time, output, dry_run=args.dry_run, date_formats=args.date_format)
     return asdict(run)
 

@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.functions.numbers import is_positive
+from martloom.functions.numbers import is_positive, round_scaled
+from martloom.storage.concurrency import for_each
 from martloom.storage.scratch import materialize
 
 FEATURES = ("total_net_revenue", "total_units_sold", "avg_unit_price", "total_stock_on_hand")
@@ -15,6 +16,9 @@ FEATURES = ("total_net_revenue", "total_units_sold", "avg_unit_price", "total_st
 _PRODUCTS_PER_TASK = 500_000
 _LEAST_TASKS = 8
 
+# Now and then a start settles on poor segments, so the best of several is taken.
+_STARTS = 3
+
 
 def product_segments(products: DataFrame, segments: int = 6, seed: int = 99) -> DataFrame:
     """Cluster the sold products by k-means on the standardized logarithms of `FEATURES`.
@@ -26,40 +30,43 @@ def product_segments(products: DataFrame, segments: int = 6, seed: int = 99) ->
         for name in FEATURES
     ]
     points = materialize(products.where("has_sales").select("product_code", *logs))
-    points, count = _standardized(points)
-    if count == 0:
+    # Nine digits shed the noise that the order of summation leaves.
+    count, means, deviations = points.agg(
+        F.count("*"),
+        *(F.array(*(round_scaled(of(n), 9) for n in FEATURES)) for of in (F.avg, F.stddev_pop)),
+    ).first()
+    if not any(deviations):
         return points.select(
             "product_code", F.lit(1).cast("long").alias("segment"), F.lit(0.0).alias("distance")
         )
 
-    points = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    # The starting centres are drawn by position. A layout that follows from the rows alone makes
-    # the segments independent of how the input was stored and of the size of the cluster.
-    tasks = max(_LEAST_TASKS, math.ceil(count / _PRODUCTS_PER_TASK))
-    laid_out = points.repartition(tasks, "product_code").sortWithinPartitions("product_code")
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(laid_out)
+    scores = {
+        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, mean, deviation in zip(FEATURES, means, deviations)
+    }
+    points = points.withColumns(scores).withColumn("features", array_to_vector(F.array(*FEATURES)))
+    model = _best_fit(points, count, segments, seed)
     revenues = [centre[0] for centre in model.clusterCenters()]
     richest_first = sorted(range(len(revenues)), key=revenues.__getitem__, reverse=True)
     members = model.transform(points).withColumn(
         "segment", F.array_position(F.lit(richest_first), F.col("prediction"))
     )
-    means = members.groupBy("segment").agg(*(F.avg(n).alias(f"mean_{n}") for n in FEATURES))
+    centres = members.groupBy("segment").agg(*(F.avg(n).alias(f"mean_{n}") for n in FEATURES))
     distance = F.sqrt(sum((F.col(n) - F.col(f"mean_{n}")) ** 2 for n in FEATURES))
-    return members.join(F.broadcast(means), "segment").select(
+    return members.join(F.broadcast(centres), "segment").select(
         "product_code", "segment", distance.alias("distance")
     )
 
 
-def _standardized(points: DataFrame) -> tuple[DataFrame, int]:
-    """The points with each feature at mean 0 and deviation 1, or 0 if constant; their number."""
-    count, *moments = points.agg(
-        F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
-    ).first()
-    if count == 0:
-        return points, 0
-    # Nine digits shed the noise that the order of summation leaves.
-    scores = {
-        name: F.try_divide(F.col(name) - round(mean, 9), F.lit(round(deviation, 9)))
-        for name, (mean, deviation) in zip(FEATURES, moments)
+def _best_fit(points: DataFrame, count: int, segments: int, seed: int) -> KMeansModel:
+    # The starting centres are drawn by position. A layout that follows from the rows alone makes
+    # the segments independent of how the input was stored and of the size of the cluster.
+    tasks = max(_LEAST_TASKS, math.ceil(count / _PRODUCTS_PER_TASK))
+    laid_out = points.repartition(tasks, "product_code").sortWithinPartitions("product_code")
+    # The block solver fails if there are fewer distinct points than segments.
+    starts = {
+        f"start {n}": KMeans(k=segments, seed=seed + n, maxIter=30, tol=0.01, solver="row")
+        for n in range(_STARTS)
     }
-    return points.withColumns(scores).fillna(0.0, list(FEATURES)), count
+    models = for_each(points.sparkSession, starts, lambda _, learner: learner.fit(laid_out))
+    return min(models.values(), key=lambda model: round(model.summary.trainingCost / count, 9))

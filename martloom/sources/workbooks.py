@@ -76,7 +76,8 @@ class _CellReader:
 
     def _date(self, days: float) -> str | None:
         # The 1900 system counts a 29 February 1900, so the days before it are off by one.
-        days += self.epoch.year == 1899 and 0 < days < 60
+        if self.epoch.year == 1899 and 0 < days < 60:
+            days += 1
         try:
             return (self.epoch + timedelta(seconds=round(days * 86_400))).isoformat(" ")
         except OverflowError:

@@ -130,6 +130,15 @@ def test_segments_do_not_depend_on_the_layout(spark, awkward_dir):
     assert_same_frame(*map(segments.product_segments, (products, products.repartition(5))))
 
 
+@pytest.mark.parametrize("revenues", [[], [5.0, 5.0], [9.0, 5.0, 5.0]])
+def test_fewer_kinds_of_product_than_segments(spark, revenues):
+    rows = [(f"P{n}", True, revenue, None, -1.0, 3.0) for n, revenue in enumerate(revenues)]
+    features = ", ".join(f"{name} double" for name in segments.FEATURES)
+    products = literal_table(spark, rows, f"product_code string, has_sales boolean, {features}")
+    expected = [(f"P{n}", 1 + (own < max(revenues)), 0.0) for n, own in enumerate(revenues)]
+    assert_same_rows(segments.product_segments(products).collect(), expected)
+
+
 def test_forecast_beats_repeating_the_last_week(spark, medium_dir):
     weeks = queries.demand_forecast(spark, medium_dir).toPandas()
     errors = weeks[["forecast_units", "baseline_units"]].sub(weeks.actual_units, axis=0).abs().sum()
