@@ -16,7 +16,7 @@ from martloom.model.rollups import inventory_by_product
 from martloom.plans.daily import catch_up
 from martloom.plans.dashboard import refresh_dashboard
 from martloom.plans.refresh import refresh, refresh_day
-from martloom.ready_made import QUERIES, purpose
+from martloom.ready_made import QUERIES, purpose, writes_tables
 from martloom.session import build_session
 from martloom.sinks.publishing import PublishedTables
 from martloom.sinks.run_log import ERROR, SUCCESS
@@ -110,7 +110,8 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    result = QUERIES[args.name](spark, args.input)
+    options = {"output_dir": args.tables} if args.tables else {}
+    result = QUERIES[args.name](spark, args.input, **options)
     if args.output is None:
         result.show()
     else:
@@ -161,9 +162,12 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     query = command("query", _query, "run a ready-made query", reads)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help="new Parquet folder; by default the first rows are shown")
+    query.add_argument("--tables", help="where to keep the tables that the query itself writes")
     command("list", None, "list the ready-made queries")
 
     args = parser.parse_args(argv)
     if args.command == "follow" and args.table in _NEED_EXTRACTS and not args.extracts:
         parser.error(f"following {args.table} needs --extracts")
+    if args.command == "query" and args.tables and not writes_tables(args.name):
+        parser.error(f"{args.name} writes no tables of its own")
     return args

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.literals import literal_table
-from martloom.operators.sizing import fits_broadcast, shuffle_partitions
+from martloom.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # Only this many of the heaviest keys are salted. Any other key holds less than a thousandth of
 # the rows and is joined unsalted, where adaptive execution can still split its partition.
@@ -18,6 +18,9 @@ _MOST_HOT_KEYS = 1000
 # Slices reach partitions by hash. Small ones even out where several fall together.
 _SLICES_PER_PARTITION = 4
 
+_CENSUS_BYTES = 1024**3
+_LEAST_CENSUS_SHARE = 0.001
+
 
 def lookup_join(
     facts: DataFrame,
@@ -70,8 +73,11 @@ def lookup_join(
 def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key that would overfill a shuffle partition: its hash, and its number of slices.
 
-    Keys are counted by hash, so the answer is small however long they are.
+    Keys are counted by hash, so the answer is small however long they are. Of a large table only
+    a share is counted. That is enough to spot hot keys, and the join still takes every row.
     """
+    if (size := estimated_bytes(rows)) > _CENSUS_BYTES:
+        rows = rows.sample(max(_CENSUS_BYTES / size, _LEAST_CENSUS_SHARE), seed=0)
     partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(_key_hash(keys).alias("key_hash")).agg(F.count("*").alias("rows"))
     filled = F.col("rows") * partitions / counts.agg(F.sum("rows")).scalar()

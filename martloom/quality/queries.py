@@ -1,4 +1,4 @@
-"""Ready-made audits over a folder of extracts."""
+"""Ready-made audits over a data folder. Without an `output_dir`, they write to scratch space."""
 
 from collections.abc import Sequence
 
@@ -39,15 +39,11 @@ def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_defects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 99
 ) -> DataFrame:
-    """Damage a seeded share of sales and stock cells, and list them with old and new text.
-
-    The damaged copies of both tables are stored if an `output_dir` is given.
-    """
+    """Store sales and stock with a seeded share of cells damaged, and list those cells."""
     raw = Extracts(spark, data_dir).raw_feeds(*TYPICAL_DEFECTS)
     damage = {feed: Damage(feed, defects, seed) for feed, defects in TYPICAL_DEFECTS.items()}
-    if output_dir:
-        copies = {feed: damage[feed].apply(rows) for feed, rows in raw.items()}
-        replace_all(output_folder(spark, output_dir) / "damaged", copies)
+    copies = {feed: damage[feed].apply(rows) for feed, rows in raw.items()}
+    replace_all(output_folder(spark, output_dir) / "damaged", copies)
     changes = {feed: damage[feed].changes(rows) for feed, rows in raw.items()}
     return stack_labelled("source", changes)
 

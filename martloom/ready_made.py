@@ -26,3 +26,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 def purpose(name: str) -> str:
     """What a query is for, in one line."""
     return inspect.getdoc(QUERIES[name]).splitlines()[0]
+
+
+def writes_tables(name: str) -> bool:
+    """Whether the query stores tables besides returning rows, and so takes an `output_dir`."""
+    return "output_dir" in inspect.signature(QUERIES[name]).parameters

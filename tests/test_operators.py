@@ -55,6 +55,12 @@ def test_salted_join_splits_only_the_hot_key_over_tasks(skewed):
     assert [key for key, tasks in tasks_per_key.items() if tasks > 1] == ["hot"]
 
 
+def test_a_share_of_a_large_table_shows_its_hot_key(spark):
+    rows = spark.range(300_000_000).select(F.greatest("id", F.lit(100_000_000)).alias("key"))
+    (slices,) = hot_key_slices(rows, ["key"]).values()
+    assert slices == math.ceil(8 / 3 * 4)
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 @pytest.mark.parametrize("block_size", [None, 1, 50])
 def test_ordered_operators_match_plain_windows(skewed, keys, block_size):

@@ -176,3 +176,11 @@ def test_command_runs_a_listed_query(spark, small_dir, folder, capsys):
     assert "scorecards" in capsys.readouterr().out
     assert run(capsys, "query", "scorecards", "--input", small_dir, "--output", folder.path)[0] == 0
     assert spark.read.parquet(folder.path).count() == 1
+
+
+def test_command_keeps_the_tables_of_a_query_that_writes_any(small_dir, folder):
+    paths = ["--input", small_dir, "--tables", folder.path]
+    assert cli.main(["query", "rejected_sales", *paths]) == 0
+    assert "sales_rep" in VersionedTable(folder / "rejected_sales").read().columns
+    with pytest.raises(SystemExit):
+        cli.main(["query", "scorecards", *paths])
