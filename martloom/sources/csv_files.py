@@ -8,7 +8,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.feeds import INVENTORY, SOURCE_ORDER, Feed
+from martloom.feeds import INVENTORY, SOURCE_ORDER, Feed, InputError
 from martloom.functions.text import NULL_TOKENS
 from martloom.sources.files import Record, RejectedFile, scan_files, text_cells
 from martloom.sources.scans import UNREADABLE, Scan
@@ -30,15 +30,21 @@ def read_csv_text(
 ) -> DataFrame:
     """Read CSV files of any size that share one header, with file order as `src_order`.
 
-    A file with another header fails the read instead of being bound by position. Spark can split
-    a large file over tasks only if no field holds a line break. Unless `multi_line` says whether
-    one does, the lines are searched for an open quote first.
+    A file with another header fails the read instead of being bound by position, and so does a
+    value beyond the last column. Spark can split a large file over tasks only if no field holds a
+    line break. Unless `multi_line` says whether one does, the lines are searched for an open quote.
     """
     if multi_line is None:
         line = F.col("value")
         open_lines = spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_IN_QUOTES))
         multi_line = not open_lines.isEmpty()
-    text = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    dialect = {"escape": '"', "multiLine": multi_line}
+    text = spark.read.csv(path, header=True, enforceSchema=False, **dialect)
+    width = len(text.columns)
+    wider = spark.read.csv(path, ", ".join(f"c{n} string" for n in range(width + 1)), **dialect)
+    if overlong := wider.dropna(subset=f"c{width}").select("_metadata.file_name").first():
+        raise InputError(f"{overlong.file_name} has a record that is longer than the header")
+
     place = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",

@@ -44,9 +44,7 @@ def arriving_files(
 
 
 def drain(
-    stream: DataFrame,
-    store_batch: Callable[[DataFrame, int], None],
-    job_folder: Folder,
+    stream: DataFrame, store_batch: Callable[[DataFrame, int], None], job_folder: Folder
 ) -> None:
     """Hand every batch that the job has not finished to `store_batch`, with its number."""
     writer = (

@@ -1,4 +1,8 @@
-"""Tables that follow a stream of raw sales lines. Each equals its batch twin over all arrivals."""
+"""Tables that follow a stream of raw sales lines.
+
+If lines arrive in source order, each table equals its batch twin over all of them. Otherwise the
+line of an id that arrived first is the one that counts.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -202,3 +202,10 @@ def test_plain_csv_with_another_header_is_not_bound_by_position(spark, tmp_path)
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         read_csv_text(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("first_record", ["1,2", '"two\nlines",2'])
+def test_plain_csv_with_a_stray_comma_is_rejected(spark, tmp_path, first_record):
+    (tmp_path / "stock.csv").write_text(f"a,b\n{first_record}\n1,200,3\n")
+    with pytest.raises(InputError, match="stock.csv has a record that is longer"):
+        read_csv_text(spark, str(tmp_path))
