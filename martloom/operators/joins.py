@@ -1,6 +1,5 @@
 """Joins from many fact rows to few rows per key, with hot keys split over tasks."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -11,10 +10,6 @@ from pyspark.sql import functions as F
 from martloom.operators.literals import literal_table
 from martloom.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
-# Only this many of the heaviest keys are salted. Any other key holds less than a thousandth of
-# the rows and is joined unsalted, where adaptive execution can still split its partition.
-_MOST_HOT_KEYS = 1000
-
 # Slices reach partitions by hash. Small ones even out where several fall together.
 _SLICES_PER_PARTITION = 4
 
@@ -32,6 +27,7 @@ def lookup_join(
     condition: Column | None = None,
     match_nulls: bool = False,
     census: DataFrame | None = None,
+    known_small: bool = False,
 ) -> DataFrame:
     """Append the columns of `lookup` to the `facts` with the same keys, as a left or inner join.
 
@@ -48,8 +44,11 @@ def lookup_join(
         match_nulls: Whether a null key matches a null key.
         census: A table that is cheaper to read than `facts` and has about the same mix of keys.
             It only steers the salting and never changes the result.
+        known_small: Whether the caller has measured `lookup` and found it fit to broadcast.
     """
-    small = fits_broadcast(lookup)
+    small = known_small or fits_broadcast(lookup)
+    if known_small:
+        lookup = F.broadcast(lookup)
     keys = list(keys)
     slices = {} if small else hot_key_slices(facts if census is None else census, keys)
     if slices:
@@ -73,20 +72,17 @@ def lookup_join(
 def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key that would overfill a shuffle partition: its hash, and its number of slices.
 
-    Keys are counted by hash, so the answer is small however long they are. Of a large table only
-    a share is counted. That is enough to spot hot keys, and the join still takes every row.
+    There are fewer such keys than partitions, and they are counted by hash, so the answer is small
+    however long they are. Of a large table only a share is counted. That is enough to spot hot
+    keys, and the join still takes every row.
     """
     if (size := estimated_bytes(rows)) > _CENSUS_BYTES:
         rows = rows.sample(max(_CENSUS_BYTES / size, _LEAST_CENSUS_SHARE), seed=0)
     partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(_key_hash(keys).alias("key_hash")).agg(F.count("*").alias("rows"))
     filled = F.col("rows") * partitions / counts.agg(F.sum("rows")).scalar()
-    heaviest = counts.orderBy(F.desc("rows")).limit(_MOST_HOT_KEYS).select("key_hash", filled)
-    return {
-        key_hash: math.ceil(partitions_filled * _SLICES_PER_PARTITION)
-        for key_hash, partitions_filled in heaviest.collect()
-        if partitions_filled > 1
-    }
+    slices = counts.select("key_hash", F.ceil(filled * _SLICES_PER_PARTITION).alias("slices"))
+    return dict(slices.where(F.col("slices") > _SLICES_PER_PARTITION).collect())
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -22,9 +22,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_if_small(table: DataFrame, key: str) -> DataFrame:
+def spread_if_small(
+    table: DataFrame, key: str, bytes_per_core: int = _AMPLE_BYTES_PER_CORE
+) -> DataFrame:
     """Spread rows that are costly to process over all cores, if the scan is too small to do so."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(table) >= cores * _AMPLE_BYTES_PER_CORE:
+    if estimated_bytes(table) >= cores * bytes_per_core:
         return table
     return table.repartition(cores, key)

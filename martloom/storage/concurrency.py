@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,7 +18,7 @@ def for_each(
     """Run `job(name, item)` for all items at once. A failure is raised after all have ended."""
     with ThreadPoolExecutor() as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(job), name, item)
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), name, item)
             for name, item in items.items()
         }
     return {name: future.result() for name, future in running.items()}

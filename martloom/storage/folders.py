@@ -1,5 +1,6 @@
 """The few folder operations that Spark's readers and writers lack, on Spark's own file systems."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -45,12 +46,15 @@ class Folder:
         if not file_system.rename(source, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def new_temporary(self, purpose: str) -> "Folder":
-        """Create a uniquely named subfolder that lasts until this application ends."""
+    def new_temporary(self, purpose: str, owner: ExitStack | None = None) -> "Folder":
+        """Create a uniquely named subfolder that lasts until `owner` or this application ends."""
         child = self / f"{purpose}-{uuid4().hex}"
         file_system, path = child._resolve()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
+        if owner is not None:
+            owner.callback(file_system.cancelDeleteOnExit, path)
+            owner.callback(file_system.delete, path, True)
         return child
 
     def write_text(self, name: str, text: str) -> None:

@@ -1,15 +1,28 @@
 """Intermediate results, kept on shared storage so that losing an executor does not lose them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.session import is_local
 from martloom.storage.folders import Folder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders that are made inside the block, and only those, when it ends."""
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder under `spark.checkpoint.dir` that lasts until the application ends.
+    """A new folder under `spark.checkpoint.dir` that lasts as long as its scope or application.
 
     Only a local session may go without that setting, and then gets a temporary folder.
     """
@@ -20,7 +33,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="martloom-"))
         root = context.getCheckpointDir()
-    return Folder(spark, root).new_temporary(purpose)
+    return Folder(spark, root).new_temporary(purpose, _scope.get())
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:

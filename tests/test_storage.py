@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martloom.operators.literals import literal_table
-from martloom.storage.scratch import materialize, scratch_folder
+from martloom.storage.concurrency import for_each
+from martloom.storage.scratch import materialize, scratch_folder, scratch_scope
 from martloom.storage.tables import AppendTable, KeyedTable, VersionedTable
 from tests.support.compare import assert_same_rows
 
@@ -76,6 +77,20 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_a_scope_releases_its_own_scratch_and_no_other(spark):
+    earlier = scratch_folder(spark, "test")
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        own = scratch_folder(spark, "test")
+        threaded = for_each(spark, {"job": "test"}, lambda _, name: scratch_folder(spark, name))
+        with scratch_scope():
+            inner = scratch_folder(spark, "test")
+        assert own.exists() and not inner.exists()
+        raise ZeroDivisionError
+    later = scratch_folder(spark, "test")
+    assert earlier.exists() and later.exists()
+    assert not own.exists() and not threaded["job"].exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
