@@ -35,8 +35,10 @@ from martloom.operators.sampling import lot
 
 # What fitting starts from and is pulled towards: a constant, then the weights of a block's length,
 # link share, closing punctuation, and being a paragraph, a heading and a list item.
-PRIOR_WEIGHTS = (-2.0, 0.8, -5.0, 0.8, 1.2, 1.6, 0.0)
-_PRIOR_STRENGTH = 0.1
+PRIOR_WEIGHTS = (-1.4, 0.9, -5.5, 1.2, 0.8, 1.2, 0.0)
+_PRIOR_STRENGTH = 0.7
+# With only this many marked blocks, the pages have half the say that very many would have.
+_FEW_BLOCKS = 500
 _FITTING_STEPS = 50
 
 # Log-odds that the markup adds. An unmarked block counts against only beside a marked article.
@@ -81,7 +83,7 @@ def fit_block_classifier(pages: DataFrame, sample_pages: int = 2000) -> tuple[fl
     if len({cell.is_content for cell in cells}) < 2:
         return PRIOR_WEIGHTS
     features, is_content, blocks = map(np.array, zip(*sorted(cells)))
-    shares, prior = blocks / blocks.sum(), np.array(PRIOR_WEIGHTS)
+    shares, prior = blocks / (blocks.sum() + _FEW_BLOCKS), np.array(PRIOR_WEIGHTS)
     # A bound on the curvature, with which every step is sure to lower the loss.
     curvature = (features.T * shares) @ features / 4 + _PRIOR_STRENGTH * np.eye(len(prior))
     weights = prior
