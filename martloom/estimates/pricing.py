@@ -1,7 +1,8 @@
 """Least-squares fits that compare each product only with itself, so the product mix drops out."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,13 @@ from martloom.functions.dates import month_label, month_number, month_start
 from martloom.functions.numbers import is_positive
 from martloom.model.sales import dated_product_sales
 from martloom.operators.literals import literal_table
+from martloom.storage.scratch import materialize, scratch_scope
 
 # The task function travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PRODUCTS_PER_STEP = 2000
+# The fit is finished when no month's mean log price is further than this from its fitted mean.
+_TOLERANCE = 1e-11
 
 
 def discount_response(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -50,9 +53,10 @@ def discount_response(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 def monthly_price_index(sales: DataFrame) -> DataFrame:
     """The month effects of a fit of log price on product and month, with the first month at 100.
 
-    Eliminating the product effects leaves one linear equation per month. Tasks add up the terms
-    of those equations, so what is finally solved has the size of the calendar, not of the data.
-    A month that shares no chain of products with the first has no index.
+    Eliminating the product effects leaves one linear equation per month. Conjugate gradients solve
+    them without ever writing them down: each step is one pass over the products' monthly totals,
+    and collects one value per month. A month that shares no chain of products with the first has
+    no index.
     """
     histories = (
         dated_product_sales(sales)
@@ -60,71 +64,66 @@ def monthly_price_index(sales: DataFrame) -> DataFrame:
         .groupBy("product_code", month_number(F.col("sale_day")).alias("month"))
         .agg(F.count("*").alias("sales"), F.sum(F.ln("unit_price")).alias("log_price"))
         .groupBy("product_code")
-        .agg(F.collect_list(F.struct("month", "sales", "log_price")).alias("months"))
-    )
-    terms = (
-        histories.select("months")
-        .mapInArrow(_equation_terms, "month int, other int, link double, sales long, gap double")
-        .groupBy("month", "other")
-        .agg(*(F.sum(name).alias(name) for name in ("link", "sales", "gap")))
+        .agg(
+            F.collect_list(F.struct("month", "sales", "log_price")).alias("months"),
+            (F.sum("log_price") / F.sum("sales")).alias("mean"),
+        )
     )
-    index = literal_table(
-        sales.sparkSession,
-        _solve(terms.toArrow()),
-        "month int, sales_count bigint, price_index double",
+    with scratch_scope():
+        rows = _fit_months(materialize(histories.drop("product_code")))
+    schema = "month int, sales_count bigint, price_index double"
+    label = month_label(month_start(F.col("month"))).alias("sale_year_month")
+    return literal_table(sales.sparkSession, rows, schema).select(
+        label, "sales_count", "price_index"
     )
-    label = month_label(month_start(F.col("month")))
-    return index.select(label.alias("sale_year_month"), "sales_count", "price_index")
 
 
-def _equation_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From products with one entry per month: how strongly they `link` each two months.
-
-    A month's entry with itself also has its `sales`, and the `gap` by which its log prices lie
-    above those products' means.
-    """
-    for batch in batches:
-        for start in range(0, batch.num_rows, _PRODUCTS_PER_STEP):
-            products = batch["months"].slice(start, _PRODUCTS_PER_STEP)
-            month, sales, log_price = (part.to_numpy() for part in products.flatten().flatten())
-            product = np.repeat(np.arange(len(products)), products.value_lengths().to_numpy())
-            months, column = np.unique(month, return_inverse=True)
-
-            counts = np.zeros((len(products), len(months)))
-            counts[product, column] = sales
-            shares = counts / counts.sum(axis=1, keepdims=True)
-            links = counts.T @ shares
-            gaps = np.bincount(column, log_price) - np.bincount(product, log_price) @ shares
-
-            one, other = np.nonzero(links)
-            yield pa.record_batch(
-                {
-                    "month": months[one],
-                    "other": months[other],
-                    "link": links[one, other],
-                    "sales": np.where(one == other, counts.sum(axis=0)[one], 0).astype("int64"),
-                    "gap": np.where(one == other, gaps[one], 0.0),
-                }
-            )
-
-
-def _solve(terms: pa.Table) -> list[tuple[int, int, float | None]]:
-    months, one = np.unique(terms["month"].to_numpy(), return_inverse=True)
+def _fit_months(histories: DataFrame) -> list[tuple[int, int, float | None]]:
+    gap = F.col("log_price") - F.col("sales") * F.col("mean")
+    cells = histories.select("mean", F.inline("months"))
+    totals = cells.groupBy("month").agg(F.sum("sales"), F.sum(gap)).toArrow().sort_by("month")
+    months, sales, gaps = (column.to_numpy() for column in totals.columns)
     if not len(months):
         return []
-    links = np.zeros((len(months), len(months)))
-    links[one, np.searchsorted(months, terms["other"].to_numpy())] = terms["link"].to_numpy()
-    np.fill_diagonal(links, 0.0)
-    sales, gaps = (np.bincount(one, terms[name].to_numpy()) for name in ("sales", "gap"))
 
-    connected = np.arange(len(months)) == 0
-    while (reached := connected | links[connected].any(axis=0)).sum() > connected.sum():
+    def through_products(values: np.ndarray) -> np.ndarray:
+        parts = histories.mapInArrow(partial(_product_means, months, values), "month int, x double")
+        summed = parts.groupBy("month").agg(F.sum("x").alias("x")).toArrow()
+        return summed.sort_by("month")["x"].to_numpy()
+
+    connected = months == months[0]
+    while not connected.all() and ((reached := through_products(connected) > 0) != connected).any():
         connected = reached
-    free = np.flatnonzero(connected)[1:]
-    equations = np.diag(links.sum(axis=1)) - links
-    effects = np.zeros(len(months))
-    effects[free] = np.linalg.solve(equations[np.ix_(free, free)], gaps[free])
+    effects = _conjugate_gradients(
+        lambda values: sales * values - through_products(values), gaps * connected, sales
+    )
     return [
         (int(month), int(count), 100 * float(np.exp(effect)) if has_index else None)
-        for month, count, effect, has_index in zip(months, sales, effects, connected)
+        for month, count, effect, has_index in zip(months, sales, effects - effects[0], connected)
     ]
+
+
+def _product_means(
+    months: np.ndarray, values: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per month, the sum over its sales of the mean that their product has of the months' values."""
+    for batch in batches:
+        month, sales, _ = (part.to_numpy() for part in batch["months"].flatten().flatten())
+        product = np.repeat(np.arange(len(batch)), batch["months"].value_lengths().to_numpy())
+        place = np.searchsorted(months, month)
+        means = np.bincount(product, sales * values[place]) / np.bincount(product, sales)
+        present, sums = np.unique(place), np.bincount(place, sales * means[product])
+        yield pa.record_batch({"month": months[present], "x": sums[present]})
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """A solution of `multiply(x) = target`, with each equation scaled down by its weight."""
+    solution, residual, direction = np.zeros(len(target)), target, target / weights
+    while np.abs(residual / weights).max() > _TOLERANCE:
+        image, size = multiply(direction), residual @ (residual / weights)
+        step = size / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual / weights + direction * (residual @ (residual / weights)) / size
+    return solution

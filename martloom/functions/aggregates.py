@@ -1,6 +1,6 @@
 """Aggregates with the null rules of the product model: sums skip nulls and are 0 over nothing."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MILLIONTHS = 1e6
@@ -16,19 +16,29 @@ def total_count(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
-def exact_total(value: Column | str, over: WindowSpec | None = None) -> Column:
+def exact_total(value: Column | str) -> Column:
     """The sum of the values taken to six decimals, the same in whatever order rows are added.
 
-    Use it for sums that are then rounded, ranked or subtracted, where the last bit decides. Whole
-    units and millionths are summed apart. Both are integers, which doubles add without error up
-    to 2**53, at about a quarter of the cost of a decimal sum and with no overflow.
+    Use it for sums that are then rounded or ranked, where the last bit decides. Whole units and
+    millionths are summed apart. Both are integers, which doubles add without error up to 2**53, at
+    about a quarter of the cost of a decimal sum and with no overflow.
     """
+    return from_parts(*map(F.sum, exact_parts(value)))
+
+
+def exact_parts(value: Column | str) -> tuple[Column, Column]:
+    """A value's whole units and millionths. Subtotals stay exact as long as these stay apart."""
     value = F.col(value) if isinstance(value, str) else value
     whole = F.rint(value)
-    wholes, millionths = F.sum(whole), F.sum(F.rint((value - whole) * MILLIONTHS))
-    if over is not None:
-        wholes, millionths = wholes.over(over), millionths.over(over)
-    return F.coalesce((wholes * MILLIONTHS + millionths) / MILLIONTHS, F.lit(0.0))
+    return whole, F.rint((value - whole) * MILLIONTHS)
+
+
+def from_parts(wholes: Column, millionths: Column) -> Column:
+    """The double nearest to the sums of `exact_parts`, or 0 for nulls."""
+    scaled, carry = wholes * MILLIONTHS + millionths, F.rint(millionths / MILLIONTHS)
+    large = wholes + carry + (millionths - carry * MILLIONTHS) / MILLIONTHS
+    nearest = F.when(F.abs(scaled) < 2.0**52, scaled / MILLIONTHS).otherwise(large)
+    return F.coalesce(nearest, F.lit(0.0))
 
 
 def distinct_list(label: Column | str) -> Column:

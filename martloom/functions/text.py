@@ -91,6 +91,11 @@ def label_or_default(label: Column, default: str) -> Column:
     return F.coalesce(strip_space(label), F.lit(default))
 
 
+def currency_code(currency: Column) -> Column:
+    """The stripped and upper-cased currency, or null for a blank one."""
+    return F.nullif(F.upper(strip_space(currency)), F.lit(""))
+
+
 def truthy_flag(flag: Column) -> Column:
     """Whether the untrimmed text is one of `TRUE_WORDS` in any case. Null is false."""
     return F.coalesce(F.lower(flag).isin(*TRUE_WORDS), F.lit(False))

@@ -8,7 +8,13 @@ from martloom.functions.numbers import round_scaled
 from martloom.model.catalog import parse_catalog
 from martloom.operators.as_of import as_of_join
 from martloom.operators.first_rows import keep_first
-from martloom.operators.ordered import with_neighbour, with_position, with_range_blocks
+from martloom.operators.ordered import (
+    max_before,
+    next_rising,
+    sum_before,
+    with_range_blocks,
+    with_running,
+)
 from martloom.storage.folders import Folder
 from martloom.storage.scratch import materialize
 from martloom.storage.tables import KeyedTable
@@ -76,13 +82,14 @@ def catalog_versions(catalog: DataFrame, raw_revisions: DataFrame) -> DataFrame:
     start, state = F.col("valid_from"), F.col("state")
     states, block = with_range_blocks(states, _CODE, [start], "block"), F.col("block")
     changes = (
-        with_neighbour(states, _CODE, [start], "previous", state, F.lag, block)
-        .where(~state.eqNullSafe(F.col("previous")))
-        .drop("previous")
+        with_running(states, _CODE, [start], {"last": max_before(F.struct(start, state))}, block)
+        .where(~state.eqNullSafe(F.col("last.state")))
+        .drop("last")
+    )
+    folds = {"earlier": sum_before(F.lit(1)), "valid_to": next_rising(start)}
+    return with_running(changes, _CODE, [start], folds, block).select(
+        *_CODE, (F.col("earlier") + 1).alias("version_no"), "valid_from", "valid_to", "state.*"
     )
-    numbered = with_position(changes, _CODE, [start], "version_no", block)
-    versions = with_neighbour(numbered, _CODE, [start], "valid_to", start, F.lead, block)
-    return versions.select(*_CODE, "version_no", "valid_from", "valid_to", "state.*")
 
 
 def margin_at_historic_cost(

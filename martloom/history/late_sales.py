@@ -7,23 +7,24 @@ from martloom.functions.aggregates import total
 from martloom.functions.dates import microsecond_number, month_label
 from martloom.operators.loads import split_into_loads
 from martloom.storage.folders import Folder
-from martloom.storage.scratch import materialize
+from martloom.storage.scratch import materialize, scratch_scope
 from martloom.storage.tables import AppendTable
 
 
 def load_by_sale_month(sales: DataFrame, folder: Folder, loads: int = 1) -> DataFrame:
-    """Store the clean sales received after the last stored one, and return the whole table.
+    """Store the clean sales whose transaction id is not stored yet, and return the whole table.
 
     They are added in order of arrival, cut into `loads`. A load writes files only for the sale
-    months it has sales for, however old, and is numbered by the end of its period of arrival. So
-    calling again with the same sales adds nothing, and a stopped call goes on where it was.
+    months it has sales for, however old. When a sale was received never decides whether it is new,
+    so none is too late, calling again adds nothing, and a stopped call goes on where it was.
     """
     table = AppendTable(folder, sales.schema, partition_by=["sale_year_month"])
-    arrival = microsecond_number(F.col("received_at"))
-    if stored := table.loads():
-        sales = sales.where(arrival >= stored[-1])
-    for period_end, load in split_into_loads(materialize(sales), arrival, loads).items():
-        table.append(load, period_end)
+    stored_ids = table.read().select(F.col("transaction_id").alias("_stored_id"))
+    new = sales.join(stored_ids, F.col("transaction_id").eqNullSafe(F.col("_stored_id")), "anti")
+    with scratch_scope():
+        cut = split_into_loads(materialize(new), microsecond_number(F.col("received_at")), loads)
+        for number, load in enumerate(cut.values(), start=max(table.loads(), default=0) + 1):
+            table.append(load, number)
     return table.read()
 
 

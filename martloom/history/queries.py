@@ -1,15 +1,16 @@
-"""Ready-made queries over catalog revisions, late sales and stock counts in a data folder."""
+"""Ready-made queries over a folder's catalog revisions, late sales, rates and stock counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.dates import microsecond_number
-from martloom.history import catalog, late_sales, stock
+from martloom.history import catalog, currency, late_sales, stock
 from martloom.model.extracts import Extracts
 from martloom.model.sales import clean_sales
 from martloom.operators.loads import split_into_loads
 from martloom.sources.tables import read_table
 from martloom.storage.scratch import output_folder
+from martloom.storage.tables import VersionedTable
 
 
 def catalog_upsert(
@@ -46,6 +47,14 @@ def late_sales_restatement(
     return late_sales.restatements(late_sales.load_by_sale_month(sales, folder, loads))
 
 
+def sales_in_usd(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each sale's revenue in dollars at its day's rate, or why it cannot be converted."""
+    table = VersionedTable(output_folder(spark, output_dir) / "sales_in_usd")
+    quotes = read_table(spark, data_dir, "exchange_rates")
+    table.replace(currency.sales_in_usd(Extracts(spark, data_dir).sales, quotes))
+    return table.read()
+
+
 def stock_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily series of stock per product and warehouse, with the movement between counts."""
     return stock.stock_readings(read_table(spark, data_dir, "inventory_counts"))

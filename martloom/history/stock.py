@@ -4,33 +4,35 @@ Counts are first reduced to one per location and day, so no window below holds m
 calendar's worth of rows for a location.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martloom.functions.aggregates import exact_total
+from martloom.functions.aggregates import total, total_count
 from martloom.functions.dates import month_label, month_number, month_start, parse_timestamp
 from martloom.model.inventory import LOCATION, clean_inventory
 from martloom.model.sales import dated_product_sales
 from martloom.operators.first_rows import keep_first
-from martloom.operators.series import fill_gaps
-from martloom.operators.stacking import stack
+from martloom.operators.joins import lookup_join
+from martloom.operators.series import each_period
 from martloom.storage.scratch import materialize
 
 _SPELL = (*LOCATION, "start_day", "end_day")
 
 
-def is_usable_count() -> Column:
+def is_usable_count(date_formats: Sequence[str] = ()) -> Column:
     """Whether a raw count says what was counted, where and when."""
     return (
         F.col("product_code").isNotNull()
         & F.col("warehouse").isNotNull()
-        & parse_timestamp(F.col("last_counted_date")).isNotNull()
+        & parse_timestamp(F.col("last_counted_date"), date_formats).isNotNull()
     )
 
 
-def usable_counts(raw_counts: DataFrame) -> DataFrame:
+def usable_counts(raw_counts: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The cleaned counts that have a location and a date, with that date as `count_day`."""
-    counts = clean_inventory(raw_counts.where(is_usable_count()))
+    counts = clean_inventory(raw_counts.where(is_usable_count(date_formats)), date_formats)
     return counts.withColumn("count_day", F.col("last_counted_date").cast("date"))
 
 
@@ -88,75 +90,50 @@ def stock_out_spells(readings: DataFrame) -> DataFrame:
 def sales_during_spells(spells: DataFrame, sales: DataFrame) -> DataFrame:
     """The product's sales in all regions from each spell's start up to, not on, its end.
 
-    They are the difference of the product's running totals at the two ends. No sale is ever
-    paired with a spell, so the work is that of one sort however many spells overlap.
+    Sales are first reduced to one row per product and day, so a spell meets at most a calendar's
+    worth of rows however much was sold. It adds up only its own days.
     """
     spells = materialize(spells.select(*_SPELL))
-    amounts = ("units_sold", "net_revenue")
+    amounts = [total(name).alias(name) for name in ("units_sold", "net_revenue")]
+    day, start, end = F.col("sale_day"), F.col("start_day"), F.col("end_day")
     sale_days = (
         dated_product_sales(sales)
-        .where(F.col("sale_day") >= spells.agg(F.min("start_day")).scalar())
-        .groupBy("product_code", F.col("sale_day").alias("day"))
-        .agg(F.count("*").alias("sales_count"), *(exact_total(n).alias(n) for n in amounts))
-    )
-    both_ends = F.create_map(F.lit(-1), "start_day", F.lit(1), "end_day")
-    ends = spells.select(*_SPELL, F.explode(both_ends).alias("sign", "day"))
-
-    sign = F.col("sign")
-    # An open end comes after all days, and on its day an end comes before the sales.
-    so_far = (
-        Window.partitionBy("product_code")
-        .orderBy(F.asc_nulls_last("day"), sign.asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .where(day >= spells.agg(F.min(start)).scalar())
+        .groupBy("product_code", day)
+        .agg(F.count("*").alias("sales_count"), *amounts)
     )
-    running = {name: exact_total(name, over=so_far) for name in amounts}
-    running["sales_count"] = F.coalesce(F.sum("sales_count").over(so_far), F.lit(0))
+    covers = (start <= day) & (end.isNull() | (day < end))
     return (
-        stack([sale_days, ends])
-        .withColumns(running)
-        .where(sign.isNotNull())
+        lookup_join(spells, sale_days, ["product_code"], spread_by=_SPELL, condition=covers)
         .groupBy(*_SPELL)
-        .agg(
-            F.sum(sign * F.col("sales_count")).alias("sales_count"),
-            *(exact_total(sign * F.col(name)).alias(name) for name in amounts),
-        )
+        .agg(total_count("sales_count").alias("sales_count"), *amounts)
     )
 
 
 def month_end_stock(readings: DataFrame) -> DataFrame:
     """Each warehouse's stock at every month end, with each product at its latest reading.
 
-    A reading enters as its change over the location's previous one, and a warehouse's position
-    is the running sum of these changes. Nothing is copied into the months without a count.
+    Readings that hold for the same months are added up first, so only those subtotals are copied
+    into the months. A figure is the sum of its own readings alone: a wild count spoils no month
+    after the one that corrects it.
     """
-
-    def change(level: Column) -> Column:
-        return level - F.lag(level, default=0).over(by_location())
-
     month = month_number(F.col("count_day"))
-    steps = readings.select(
-        "warehouse",
-        month.alias("month"),
-        (~month.eqNullSafe(F.lag(month).over(by_location()))).alias("is_first_of_month"),
-        change(F.lit(1)).alias("products"),
-        change(F.col("stock_out").cast("int")).alias("stock_outs"),
-        change(F.col("stock_on_hand")).alias("stock_on_hand"),
-        change(F.coalesce("stock_value_usd", F.lit(0.0))).alias("stock_value_usd"),
-    )
-    amounts = ("stock_on_hand", "stock_value_usd")
-    months = steps.groupBy("warehouse", "month").agg(
-        F.count_if("is_first_of_month").alias("counted"),
-        F.sum("products").alias("products"),
-        F.sum("stock_outs").alias("stock_outs"),
-        *(exact_total(name).alias(name) for name in amounts),
+    amounts = [total(name).alias(name) for name in ("stock_on_hand", "stock_value_usd")]
+    periods = materialize(
+        readings.withColumns({"first": month, "last": F.lead(month).over(by_location()) - 1})
+        .where(F.col("last").isNull() | (F.col("last") >= F.col("first")))
+        .groupBy("warehouse", "first", "last")
+        .agg(F.count("*").alias("products"), F.count_if("stock_out").alias("stock_outs"), *amounts)
     )
-    so_far = Window.partitionBy("warehouse").orderBy("month")
-    products = F.sum("products").over(so_far)
-    return fill_gaps(months, ["warehouse"], "month").select(
-        "warehouse",
-        month_label(month_start(F.col("month"))).alias("year_month"),
-        products.alias("products"),
-        (products - F.col("counted")).alias("carried_forward"),
-        F.sum("stock_outs").over(so_far).alias("stock_outs"),
-        *(exact_total(name, over=so_far).alias(name) for name in amounts),
+    closed = periods.withColumn("last", F.coalesce("last", periods.agg(F.max("first")).scalar()))
+    is_carried = F.col("month") > F.col("first")
+    return (
+        each_period(closed, "first", "last", "month")
+        .groupBy("warehouse", month_label(month_start(F.col("month"))).alias("year_month"))
+        .agg(
+            F.sum("products").alias("products"),
+            total_count(F.when(is_carried, F.col("products"))).alias("carried_forward"),
+            F.sum("stock_outs").alias("stock_outs"),
+            *amounts,
+        )
     )

@@ -2,16 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martloom.feeds import SOURCE_ORDER
+from martloom.feeds import FEEDS, SOURCE_ORDER
 from martloom.functions.aggregates import total
 from martloom.model.catalog import clean_catalog
 from martloom.model.inventory import clean_inventory
 from martloom.model.merge import enrich_sales, unify_products
 from martloom.model.rollups import inventory_by_product, sales_by_product
 from martloom.model.sales import clean_sales
+from martloom.operators.literals import literal_table
 from martloom.operators.stacking import stack_labelled
 from martloom.storage.concurrency import for_each
 from martloom.storage.scratch import materialize
@@ -27,6 +29,15 @@ CONTROL_COLUMNS = {
     "unified_transactions": "gross_revenue",
 }
 
+# The feed whose clean rows each dataset has, one for one. Merging never changes a count.
+FEED_OF = {
+    "catalog": "catalog",
+    "sales_clean": "sales",
+    "inventory_clean": "inventory",
+    "unified_products": "catalog",
+    "unified_transactions": "sales",
+}
+
 
 def clean_feeds(raw: Tables, date_formats: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Clean the raw tables `catalog`, `sales` and `inventory`, keeping those names."""
@@ -54,6 +65,21 @@ def build_datasets(raw: Tables, date_formats: Sequence[str] = ()) -> dict[str, D
     return merge_feeds(materialize_all(clean_feeds(raw, date_formats)))
 
 
+def dataset_schemas(spark: SparkSession) -> dict[str, StructType]:
+    """The standard columns of the five datasets, with their types."""
+    nothing = {
+        name: literal_table(spark, [], f"{feed.text_schema}, {SOURCE_ORDER} bigint")
+        for name, feed in FEEDS.items()
+    }
+    return {name: rows.schema for name, rows in merge_feeds(clean_feeds(nothing)).items()}
+
+
+def count_datasets(raw: Tables) -> dict[str, int]:
+    """The row count that each dataset would have, from cleaning each feed once."""
+    counts = count_rows(clean_feeds(raw))
+    return {dataset: counts[feed] for dataset, feed in FEED_OF.items()}
+
+
 def materialize_all(tables: Tables) -> dict[str, DataFrame]:
     """Compute the tables side by side, and keep them in scratch space."""
     spark = next(iter(tables.values())).sparkSession

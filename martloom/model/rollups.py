@@ -11,13 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.feeds import SALES, SOURCE_ORDER
-from martloom.functions.aggregates import distinct_label_count, distinct_list, exact_total, leader
+from martloom.functions.aggregates import (
+    distinct_label_count,
+    distinct_list,
+    exact_parts,
+    exact_total,
+    from_parts,
+    leader,
+)
 from martloom.functions.numbers import round_scaled
 
+# The two subtotal columns that hold the `exact_parts` of each quantity.
+_PARTS = {name: (f"{name}_wholes", f"{name}_millionths") for name in SALES.quantities}
+
 # How each subtotal column combines with others of its kind.
 _COMBINE = {
     **dict.fromkeys(("lines", "transactions", "priced_lines", "discounted_lines"), F.sum),
-    **dict.fromkeys(SALES.quantities, exact_total),
+    **{part: F.sum for parts in _PARTS.values() for part in parts},
     "first_seen": F.min,
     "first_sale_date": F.min,
     "last_sale_date": F.max,
@@ -69,7 +79,11 @@ def _subtotals() -> tuple[Column, ...]:
         F.count("transaction_id").alias("transactions"),
         F.count("unit_price").alias("priced_lines"),
         F.count("discount_pct").alias("discounted_lines"),
-        *(exact_total(name).alias(name) for name in SALES.quantities),
+        *(
+            F.sum(value).alias(part)
+            for name, parts in _PARTS.items()
+            for value, part in zip(exact_parts(name), parts)
+        ),
         F.min(SOURCE_ORDER).alias("first_seen"),
         F.min("sale_date").alias("first_sale_date"),
         F.max("sale_date").alias("last_sale_date"),
@@ -78,13 +92,14 @@ def _subtotals() -> tuple[Column, ...]:
 
 @cache
 def _sales_figures() -> tuple[Column, ...]:
-    mean_price = F.try_divide(exact_total("unit_price"), F.sum("priced_lines"))
-    mean_discount = F.try_divide(exact_total("discount_pct"), F.sum("discounted_lines"))
+    sums = {name: from_parts(*map(F.sum, parts)) for name, parts in _PARTS.items()}
+    mean_price = F.try_divide(sums["unit_price"], F.sum("priced_lines"))
+    mean_discount = F.try_divide(sums["discount_pct"], F.sum("discounted_lines"))
     return (
         F.sum("transactions").alias("total_transactions"),
-        exact_total("units_sold").alias("total_units_sold"),
-        round_scaled(exact_total("gross_revenue")).alias("total_gross_revenue"),
-        round_scaled(exact_total("net_revenue")).alias("total_net_revenue"),
+        sums["units_sold"].alias("total_units_sold"),
+        round_scaled(sums["gross_revenue"]).alias("total_gross_revenue"),
+        round_scaled(sums["net_revenue"]).alias("total_net_revenue"),
         round_scaled(mean_price).alias("avg_unit_price"),
         round_scaled(mean_discount, 4).alias("avg_discount_pct"),
         F.min("first_sale_date").alias("first_sale_date"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.joins import lookup_join
-from martloom.operators.ordered import max_before, with_running
+from martloom.storage.scratch import materialize
 
 SHORT_HISTORY = 128
 
@@ -27,38 +27,30 @@ def as_of_join(
     `valid_to`. The first may have an open start and the last has an open end, written as null.
     `versions` is read more than once.
 
-    While no key has more than `short_history` versions, each fact is tested against those of its
-    key in one join. Beyond that the tests would grow with facts times versions, so both are
-    merged into one timeline and each version is carried forward. Both ways give the same rows.
-    For `spread_by` and `census`, see `lookup_join`.
+    Facts and versions are joined on the key and a chapter of its history. A history of up to
+    `short_history` versions is one chapter. A longer one, of n versions, is cut into about √n, so a
+    fact is never tested against all of them. For `spread_by` and `census`, see `lookup_join`.
     """
-    if versions.groupBy(key).count().where(F.col("count") > short_history).isEmpty():
-        at, start, end = F.col(moment), F.col("valid_from"), F.col("valid_to")
-        holds = at.isNotNull() & (start.isNull() | (start <= at)) & (end.isNull() | (at < end))
-        joined = lookup_join(
-            facts, versions, [key], spread_by=spread_by, condition=holds, census=census
-        )
-        return joined.drop("valid_from", "valid_to")
-    return _carry_forward(facts, versions, key, moment, spread_by)
+    at, start, end = F.col(moment), F.col("valid_from"), F.col("valid_to")
+    lengths = versions.groupBy(key).count().where(F.col("count") > short_history)
+    borders = materialize(
+        lookup_join(versions.select(key, start), lengths, [key], spread_by=["valid_from"])
+        .where(F.pmod(F.xxhash64(start), F.ceil(F.sqrt("count"))) == 0)
+        .groupBy(key)
+        .agg(F.collect_list(start).alias("_borders"))
+    )
 
+    def with_chapter(rows: DataFrame, time: str, name: str, **spreading) -> DataFrame:
+        passed = F.array_size(F.filter("_borders", lambda border: border <= F.col(time)))
+        bordered = lookup_join(rows, borders, [key], **spreading)
+        return bordered.withColumn(name, F.coalesce(passed, F.lit(0))).drop("_borders")
 
-def _carry_forward(
-    facts: DataFrame, versions: DataFrame, key: str, moment: str, spread_by: Sequence[str]
-) -> DataFrame:
-    payload = versions.drop(key, "valid_from", "valid_to").columns
-    changes = versions.dropna(subset=key).select(
-        key, F.col("valid_from").alias(moment), F.struct("valid_from", *payload).alias("_version")
-    )
-    is_fact = F.col("_version").isNull()
-    timeline = with_running(
-        facts.unionByName(changes, allowMissingColumns=True),
+    holds = at.isNotNull() & (start.isNull() | (start <= at)) & (end.isNull() | (at < end))
+    return lookup_join(
+        with_chapter(facts, moment, "_chapter", spread_by=spread_by, census=census),
+        with_chapter(versions, "valid_from", "_own_chapter", spread_by=["valid_from"]),
         [key],
-        [moment, is_fact, *spread_by],
-        {"_held": max_before(F.col("_version"))},
-    )
-    held = F.when(F.col(moment).isNotNull(), F.col("_held"))
-    return (
-        timeline.where(is_fact)
-        .withColumns({name: held[name] for name in payload})
-        .drop("_version", "_held")
-    )
+        spread_by=spread_by,
+        condition=(F.col("_chapter") == F.col("_own_chapter")) & holds,
+        census=census,
+    ).drop("valid_from", "valid_to", "_chapter", "_own_chapter")

@@ -1,8 +1,9 @@
-"""Running totals, positions and neighbours along an order, without a key's rows in one task.
+"""Running totals and positions along an order, without a key's rows in one task.
 
 A plain window sorts all rows of a key in one task, and all rows of the table if there is no key.
-Here the order is cut into blocks. Each block is worked out alone, and then only one or two rows
-per block meet to pass on what lies across its borders.
+Here the order is cut into blocks, and each block is worked out alone. What lies across its borders
+comes from the subtotals of the key's other blocks. Few keys have several blocks, so that is a small
+table, and the rows themselves are shuffled only into their blocks.
 
 By default the blocks are Spark's range partitions, which are even whatever the data. A caller
 can pass its own as `block`: a non-null expression that never falls along a key's order.
@@ -14,20 +15,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from martloom.operators.sizing import fits_broadcast
+from martloom.storage.scratch import materialize
+
 Order = Sequence[Column | str]
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_LATER_ROWS = (1, Window.unboundedFollowing)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate whose results over two stretches of rows can be combined into one."""
+    """An aggregate over a `frame` of rows. `combine` takes it across blocks and within one."""
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
-    whole_key: bool = False
+    frame: tuple[int, int] = _EARLIER_ROWS
+
+    def result(self, carried: Column, in_block: WindowSpec) -> Column:
+        return self.combine(carried, self.over(self.value, in_block))
+
+    def over(self, value: Column, window: WindowSpec) -> Column:
+        if self.frame == _LATER_ROWS:
+            # Spark would go through all later rows again for every row.
+            return F.lead(value).over(window)
+        return self.aggregate(value).over(window.rowsBetween(*self.frame))
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -41,7 +55,7 @@ def sum_before(value: Column) -> Fold:
 
 def sum_overall(value: Column) -> Fold:
     """The sum over all of the key's rows."""
-    return Fold(value, F.sum, _add, whole_key=True)
+    return Fold(value, F.sum, F.coalesce, _ALL_ROWS)
 
 
 def max_before(value: Column) -> Fold:
@@ -49,6 +63,11 @@ def max_before(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
+def next_rising(value: Column) -> Fold:
+    """The value in the key's next row, or null. It must rise along the order."""
+    return Fold(value, F.min, F.least, _LATER_ROWS)
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -56,28 +75,31 @@ def with_running(
     folds: Mapping[str, Fold],
     block: Column | None = None,
 ) -> DataFrame:
-    """Add one column per fold, worked out along `order` within each key."""
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    among_heads = _meeting_of(F.col("_is_head"), keys).orderBy("_block")
-
-    local, carried, results = {}, {}, {}
-    for name, fold in folds.items():
-        own, subtotal, carry = (f"_{part}_{name}" for part in ("own", "subtotal", "carry"))
-        folded = fold.aggregate(fold.value)
-        local[own] = folded.over(in_block.rowsBetween(*_EARLIER_ROWS))
-        local[subtotal] = F.when(F.col("_is_head"), folded.over(in_block.rowsBetween(*_ALL_ROWS)))
-        frame = _ALL_ROWS if fold.whole_key else _EARLIER_ROWS
-        carried[carry] = fold.aggregate(F.col(subtotal)).over(among_heads.rowsBetween(*frame))
-        received = F.max(carry).over(Window.partitionBy(*keys, "_block"))
-        results[name] = received if fold.whole_key else fold.combine(received, F.col(own))
+    """Add one column per fold, worked out along `order` within each key.
+
+    A table that is small enough to broadcast needs no blocks, and gets a plain window.
+    """
+    whole_key = Window.partitionBy(*keys)
+    if block is None and fits_broadcast(rows):
+        plain = whole_key.orderBy(*order)
+        return rows.withColumns({name: f.result(F.lit(None), plain) for name, f in folds.items()})
 
+    if block is None:
+        rows, block = with_range_blocks(rows, keys, order, "_block"), F.col("_block")
+    across = [f.over(F.col(n), whole_key.orderBy("_block")).alias(n) for n, f in folds.items()]
+    carries = (
+        rows.groupBy(*keys, block.alias("_block"))
+        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        .withColumns({"_carried": F.struct(*across), "_blocks": F.count("*").over(whole_key)})
+        .where(F.col("_blocks") > 1)
+        .select(F.struct(*keys, "_block").alias("_part"), "_carried")
+    )
+    in_block = Window.partitionBy(*keys, block).orderBy(*order)
+    results = {name: fold.result(F.col("_carried")[name], in_block) for name, fold in folds.items()}
     return (
-        _in_blocks(rows, keys, order, block)
-        .withColumn("_is_head", F.row_number().over(in_block) == 1)
-        .withColumns(local)
-        .withColumns(carried)
+        rows.join(materialize(carries), F.struct(*keys, block) == F.col("_part"), "left")
         .withColumns(results)
-        .drop("_block", "_is_head", *local, *carried)
+        .drop("_block", "_part", "_carried")
     )
 
 
@@ -89,49 +111,10 @@ def with_position(
     return earlier.withColumn(name, F.col(name) + 1)
 
 
-def with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    name: str,
-    value: Column,
-    side: Callable[[Column], Column],
-    block: Column | None = None,
-) -> DataFrame:
-    """Add the `value` of the key's previous row (`side` is `F.lag`) or next row (`F.lead`)."""
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    among_edges = _meeting_of(F.col("_is_edge"), keys).orderBy(*order)
-
-    def ends_block(towards: Callable[[Column], Column]) -> Column:
-        return towards(F.col("_block")).over(in_block).isNull()
-
-    local = {
-        "_is_edge": ends_block(F.lag) | ends_block(F.lead),
-        "_looks_out": ends_block(side),
-        name: side(value).over(in_block),
-    }
-    across = F.when(F.col("_looks_out"), side(value).over(among_edges)).otherwise(F.col(name))
-    return (
-        _in_blocks(rows, keys, order, block)
-        .withColumns(local)
-        .withColumn(name, across)
-        .drop("_block", "_is_edge", "_looks_out")
-    )
-
-
 def with_range_blocks(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add the default block as a column, for several steps along one order to share."""
-    return rows.repartitionByRange(*keys, *order).withColumn(name, F.spark_partition_id())
-
-
-def _in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Order, block: Column | None
-) -> DataFrame:
-    if block is None:
-        return with_range_blocks(rows, keys, order, "_block")
-    return rows.withColumn("_block", block)
-
+    """Add the default block as a column, for several steps along one order to share.
 
-def _meeting_of(is_delegate: Column, keys: Sequence[str]) -> WindowSpec:
-    """A window in which each key's delegates come together, while other rows stay by block."""
-    return Window.partitionBy(*keys, F.when(~is_delegate, F.col("_block")))
+    The rows are stored, since Spark may cut the ranges differently each time it computes them.
+    """
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn(name, F.spark_partition_id()))

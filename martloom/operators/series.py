@@ -5,8 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martloom.operators.sizing import shuffle_partitions
 from martloom.storage.scratch import materialize
 
+_PERIODS_PER_STRETCH = 1000
+
+
+def each_period(rows: DataFrame, first: str, last: str, period: str) -> DataFrame:
+    """Repeat each row for every `period` from `first` to `last`, which are dates or integers.
+
+    A range is cut into stretches that are filled in by different tasks, since a single mistyped
+    year can make it millions of days long.
+    """
+    is_date = dict(rows.dtypes)[first] == "date"
+    low, high = (F.unix_date(end) if is_date else F.col(end) for end in (first, last))
+    stretch = F.col("_stretch")
+    stretches = rows.withColumn(
+        "_stretch", F.explode(F.sequence(low, high, F.lit(_PERIODS_PER_STRETCH)))
+    ).repartition(shuffle_partitions(rows.sparkSession))
+    numbers = F.sequence(stretch, F.least(stretch + _PERIODS_PER_STRETCH - 1, high))
+    filled = stretches.withColumn(period, F.explode(numbers)).drop(stretch)
+    return filled.withColumn(period, F.date_from_unix_date(period)) if is_date else filled
+
 
 def fill_gaps(
     series: DataFrame, keys: Sequence[str], period: str, *, common_start: bool = False
@@ -21,9 +41,8 @@ def fill_gaps(
     spans = series.groupBy(*keys).agg(F.min(period).alias("_first"))
     if common_start:
         spans = spans.withColumn("_first", series.agg(F.min(period)).scalar())
-    every_period = spans.withColumn("_last", series.agg(F.max(period)).scalar()).select(
-        *keys, F.explode(F.sequence("_first", "_last")).alias(period)
-    )
+    spans = spans.withColumn("_last", series.agg(F.max(period)).scalar())
+    every_period = each_period(spans, "_first", "_last", period).select(*keys, period)
     return (
         every_period.unionByName(series, allowMissingColumns=True)
         .groupBy(*keys, period)

@@ -84,3 +84,14 @@ def join_coverage(catalog: DataFrame, sales: DataFrame, inventory: DataFrame) ->
         total_count("sales_rows").alias("transactions"),
         total_count(F.when(~can_match, F.col("sales_rows"))).alias("unmatched_transactions"),
     )
+
+
+def run_figures(raw_sales: DataFrame, products: DataFrame) -> dict[str, int]:
+    """How many returns cleaning dropped, and how many products met sales and stock."""
+    returns = raw_sales.agg(F.count_if(is_return())).scalar()
+    coverage = products.agg(
+        F.count_if("has_sales").alias("with_sales"),
+        F.count_if(~F.col("has_sales")).alias("catalog_only"),
+        F.count_if("has_inventory").alias("with_inventory"),
+    )
+    return coverage.select(returns.alias("returns_dropped"), "*").first().asDict()

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.feeds import SOURCE_ORDER
-from martloom.model.datasets import clean_feeds, measure, merge_feeds
+from martloom.model.datasets import count_datasets, count_rows
 from martloom.model.extracts import Extracts
+from martloom.operators.literals import literal_table
 from martloom.operators.stacking import stack_labelled
-from martloom.quality import cells, codes, counts, deliveries, sales_lines
+from martloom.quality import cells, codes, counts, deliveries, runs, sales_lines
 from martloom.quality.defects import TYPICAL_DEFECTS, Damage
 from martloom.quality.duplicates import duplicate_clusters
 from martloom.quality.stock_lines import stock_line_issues
 from martloom.sources.drops import Drops
+from martloom.sources.tables import read_table
 from martloom.storage.scratch import output_folder
 from martloom.storage.tables import VersionedTable, replace_all
 
@@ -31,9 +33,9 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the three raw feeds and the five datasets, without writing any."""
     raw = Extracts(spark, data_dir).raw_feeds()
-    stages = {"raw": raw, "clean": merge_feeds(clean_feeds(raw))}
-    measured = {stage: measure(tables, {}, "dataset") for stage, tables in stages.items()}
-    return stack_labelled("stage", measured).select("stage", "dataset", "row_count")
+    stages = {"raw": count_rows(raw), "clean": count_datasets(raw)}
+    rows = [(stage, *entry) for stage, sizes in stages.items() for entry in sizes.items()]
+    return literal_table(spark, rows, "stage string, dataset string, row_count bigint")
 
 
 def inject_defects(
@@ -81,6 +83,11 @@ def missed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.missed_deliveries(Drops.from_tables(spark, data_dir))
 
 
+def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which nothing was published, or a run's row counts collapsed or jumped."""
+    return runs.run_log_audit(read_table(spark, data_dir, "run_history"))
+
+
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that sell or hold stock but are not listed, with the money at stake and a fix."""
     extracts = Extracts(spark, data_dir)

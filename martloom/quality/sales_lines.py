@@ -4,17 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.feeds import SALES, SOURCE_ORDER
-from martloom.functions.aggregates import exact_total, total
-from martloom.functions.text import strip_space
+from martloom.functions.aggregates import total
+from martloom.functions.text import currency_code
 from martloom.model.merge import flag_listed
-from martloom.model.sales import (
-    clean_sales,
-    drop_returns,
-    implied_gross,
-    implied_net,
-    is_return,
-    parse_sales,
-)
+from martloom.model.sales import drop_returns, implied_gross, implied_net, is_return, parse_sales
 from martloom.operators.joins import lookup_join
 from martloom.operators.order_statistics import exact_medians
 from martloom.operators.stacking import stack
@@ -27,23 +20,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     A line that lost to an equal one is a harmless `repeat`, and to a different one a `conflict`.
     The ids that occur more than once are found first, so only their lines are compared.
     """
-    sales = drop_returns(raw)
-    repeated_ids = (
-        sales.groupBy("transaction_id")
-        .agg(F.min(SOURCE_ORDER).alias("kept_src_order"), F.count("*").alias("lines"))
-        .where(F.col("lines") > 1)
-        .drop("lines")
-    )
-    rivals = materialize(
-        lookup_join(
-            sales,
-            repeated_ids,
-            ["transaction_id"],
-            spread_by=[SOURCE_ORDER],
-            how="inner",
-            match_nulls=True,
-        )
-    )
+    rivals = materialize(_with_kept_line(drop_returns(raw), raw, "inner"))
     is_kept, text = F.col(SOURCE_ORDER) == F.col("kept_src_order"), F.struct(*SALES.columns)
     kept = rivals.where(is_kept).select("kept_src_order", text.alias("kept_text"))
     losers = lookup_join(rivals.where(~is_kept), kept, ["kept_src_order"], spread_by=[SOURCE_ORDER])
@@ -59,34 +36,45 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 def revenue_reconciliation(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Where each month's delivered revenue goes: returns, duplicates, unmatched codes, products.
 
-    Duplicates are worked out as what was delivered less what was kept. No line has to meet the
-    others with its id, however many there are.
+    Every line is put in its bucket and added only there, so a wild value spoils no other figure.
     """
-
-    def subtotals(lines: DataFrame, *keys: str) -> DataFrame:
-        return lines.groupBy("sale_year_month", *keys).agg(
-            F.count("*").alias("row_count"), exact_total("net_revenue").alias("net_revenue")
-        )
-
-    unless_kept = F.when(is_return(), "return").otherwise("duplicate")
-    delivered = subtotals(parse_sales(raw.withColumn("bucket", unless_kept)), "bucket")
-    if_kept = (
+    lines = parse_sales(raw.withColumn("is_return", is_return()))
+    is_duplicate = F.col(SOURCE_ORDER) != F.col("kept_src_order")
+    dropped_as = F.when(F.col("is_return"), "return").when(is_duplicate, "duplicate")
+    subtotals = (
+        _with_kept_line(lines, raw, "left")
+        .groupBy("sale_year_month", "product_code", dropped_as.alias("dropped_as"))
+        .agg(F.count("*").alias("row_count"), total("net_revenue").alias("net_revenue"))
+    )
+    kept_as = (
         F.when(F.col("product_code").isNull(), "no_code")
         .when(F.col("is_listed"), "product")
         .otherwise("unlisted")
     )
-    transfer = F.explode(F.create_map(if_kept, F.lit(1), F.lit("duplicate"), F.lit(-1)))
-    kept = flag_listed(subtotals(clean_sales(raw), "product_code"), catalog).select(
-        "sale_year_month", "row_count", "net_revenue", transfer.alias("bucket", "sign")
-    )
     return (
-        stack([delivered.withColumn("sign", F.lit(1)), kept])
-        .groupBy("sale_year_month", "bucket")
-        .agg(
-            F.sum(F.col("sign") * F.col("row_count")).alias("row_count"),
-            exact_total(F.col("sign") * F.col("net_revenue")).alias("net_revenue"),
-        )
-        .where(F.col("row_count") > 0)
+        flag_listed(subtotals, catalog)
+        .groupBy("sale_year_month", F.coalesce("dropped_as", kept_as).alias("bucket"))
+        .agg(F.sum("row_count").alias("row_count"), total("net_revenue").alias("net_revenue"))
+    )
+
+
+def _with_kept_line(lines: DataFrame, raw: DataFrame, how: str) -> DataFrame:
+    """Join `kept_src_order` to the lines of each id that several of the raw sales share."""
+    repeated_ids = (
+        drop_returns(raw)
+        .groupBy("transaction_id")
+        .agg(F.min(SOURCE_ORDER).alias("kept_src_order"), F.count("*").alias("lines"))
+        .where(F.col("lines") > 1)
+        .drop("lines")
+    )
+    return lookup_join(
+        lines,
+        materialize(repeated_ids),
+        ["transaction_id"],
+        spread_by=[SOURCE_ORDER],
+        how=how,
+        match_nulls=True,
+        census=raw.select("transaction_id"),
     )
 
 
@@ -134,7 +122,7 @@ def price_outliers(sales: DataFrame, factor: float = 3.0, least_sales: int = 5)
 
 def currency_exposure(sales: DataFrame, reporting_currency: str = "USD") -> DataFrame:
     """Each month's revenue by stated currency. The model adds all of it up as if it were one."""
-    currency = F.nullif(F.upper(strip_space(F.col("currency"))), F.lit(""))
+    currency = currency_code(F.col("currency"))
     return (
         sales.groupBy("sale_year_month", currency.alias("currency"))
         .agg(F.count("*").alias("sales_count"), total("net_revenue").alias("net_revenue"))

@@ -1,6 +1,7 @@
 """Small tables full of nulls, ties, hot keys and corrupted text, all made up for the tests."""
 
 from datetime import date, datetime, timedelta
+from math import inf, nan
 from pathlib import Path
 from random import Random
 
@@ -58,7 +59,7 @@ class _Dice(Random):
             "discount_pct": self.number(0, 0.1, 0.2, 0.3, 0.35, 1),
             "gross_revenue": self.mostly(self.number(10, 21, 50), [None]),
             "net_revenue": self.mostly(self.number(9, 10, 40.25), [None]),
-            "currency": self.label("USD"),
+            "currency": self.label("USD", "USD", "EUR", " eur", "GBP"),
         }
 
     def stock_line(self):
@@ -76,6 +77,21 @@ class _Dice(Random):
             "stock_value_usd": self.number(0, 12.34, 500),
         }
 
+    def quote(self):
+        return {
+            "rate_date": date(2025, 7, 10) - timedelta(self.randrange(400)),
+            "currency": self.label("EUR", "eur ", "USD"),
+            "usd_per_unit": self.mostly(self.uniform(1, 2), [None, 0.0, -1.0, inf, nan]),
+        }
+
+    def run(self):
+        counts = ("catalog", "sales", "inventory", "unified_product", "transaction")
+        return {
+            "run_timestamp": datetime(2025, 1, 1) + timedelta(hours=12 * self.randrange(300)),
+            "status": self.mostly("success", ["error", "Success"]),
+            **{f"{name}_rows": self.mostly(100, [0, 80, 120, 121]) for name in counts},
+        }
+
     def empty_file(self):
         day = date(2025, 7, self.choice([1, 2, 4, 5, 9]))
         return {"run_date": day, "file_name": self.choice("abcdefg"), "content": b""}
@@ -89,8 +105,6 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         rows = [{key: row_id, "received_at": dice.moment(), **make()} for row_id in ids]
         return rows + dice.choices(rows, k=copies)
 
-    counts = ("catalog", "sales", "inventory", "unified_product", "transaction")
-    run = {"run_timestamp": datetime(2025, 6, 1, 7), "status": "success"}
     return write_tables(
         folder,
         catalog_extract=table("src_order", 90, dice.product),
@@ -101,5 +115,6 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         product_lookups=table("lookup_id", 80, lambda: {"asked_code": dice.code()}, copies=20),
         sales_workbooks=table("file_id", 25, dice.empty_file),
         inventory_files=table("file_id", 12, dice.empty_file),
-        run_history=[run | {f"{name}_rows": 1 for name in counts}] * 2,
+        exchange_rates=table("rate_id", 600, dice.quote),
+        run_history=table("run_id", 60, dice.run, copies=5),
     )

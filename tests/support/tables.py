@@ -33,6 +33,12 @@ SCHEMAS = {
     },
     "sales_workbooks": _FILES,
     "inventory_files": _FILES,
+    "exchange_rates": {
+        "rate_id": _ID,
+        "rate_date": pa.date32(),
+        "currency": pa.string(),
+        "usd_per_unit": pa.float64(),
+    },
     "run_history": {
         "run_timestamp": _MOMENT,
         "catalog_rows": _ID,

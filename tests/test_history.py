@@ -1,6 +1,6 @@
-"""Loading revisions and late sales more than once, and cut in other places."""
+"""Revisions, late sales and exchange rates, also loaded again and cut in other places."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -54,10 +54,71 @@ def test_a_late_load_writes_only_its_own_months(spark, folder):
         (3, None, datetime(2025, 2, 9)),
         (4, "2025-01", datetime(2025, 6, 1)),
     ]
-    sales = literal_table(spark, rows, "id int, sale_year_month string, received_at timestamp_ntz")
-    load_by_sale_month(sales.where(F.col("id") != 4), folder)
+    schema = "transaction_id int, sale_year_month string, received_at timestamp_ntz"
+    sales = literal_table(spark, rows, schema)
+    load_by_sale_month(sales.where(F.col("transaction_id") != 4), folder)
     load_by_sale_month(sales, folder)
     assert_same_rows(load_by_sale_month(sales, folder, loads=3).collect(), rows)
 
     _, _, late_load = folder.names()
     assert (folder / late_load).names() == ["_SUCCESS", "sale_year_month=2025-01"]
+
+
+def test_no_sale_is_too_late(spark, tmp_path, folder):
+    sale = {"sale_date": "2025-01-05", "net_revenue": "10"}
+    lines = [
+        sale | {"src_order": n, "transaction_id": name, "received_at": datetime(2025, 2, day)}
+        for n, (name, day) in enumerate([(None, 3), ("last", 9), ("same day", 9), ("earlier", 1)])
+    ]
+    for run, sent in enumerate([lines[:2], lines, lines]):
+        data_dir = write_tables(tmp_path / str(run), sales_extract=sent)
+        (row,) = queries.late_sales_restatement(spark, data_dir, folder.path).collect()
+        assert row.restated_revenue == 10 * len(sent)
+
+
+def test_historic_costs_of_a_product_with_thousands_of_versions(spark, tmp_path):
+    start = datetime(2024, 1, 1)
+    revisions = [
+        {"revision_id": n, "received_at": start + timedelta(hours=n), "unit_cost": str(n)}
+        for n in range(5000)
+    ]
+    sales = [
+        {"src_order": n, "transaction_id": str(n), "sale_date": str(start + timedelta(minutes=n))}
+        for n in range(-90, 310_000, 90)
+    ]
+    product = {"product_code": "A"}
+    data_dir = write_tables(
+        tmp_path,
+        catalog_revisions=[row | product for row in revisions],
+        sales_extract=[row | product for row in sales],
+    )
+    costed = queries.margin_at_historic_cost(spark, data_dir).select("transaction_id", "unit_cost")
+    minutes = [row["src_order"] for row in sales]
+    expected = {str(n): min(n // 60, 4999) if n >= 0 else None for n in minutes}
+    assert dict(costed.collect()) == expected and costed.count() == len(sales)
+
+
+def test_a_sale_takes_the_last_usable_rate_of_its_day_or_before(spark, tmp_path):
+    quotes = [(3, "EUR", 1.5), (3, " eur", 2.0), (3, "EUR", 0.0), (6, "EUR", 4.0), (3, "USD", 9.0)]
+    sold = [("EUR", "05 23:59:59"), ("eur", "06"), ("EUR", "02"), ("EUR", "x"), ("usd", "04")]
+    data_dir = write_tables(
+        tmp_path,
+        exchange_rates=[
+            {"rate_id": n, "rate_date": date(2025, 1, day), "currency": name, "usd_per_unit": rate}
+            for n, (day, name, rate) in enumerate(quotes)
+        ],
+        sales_extract=[
+            {"src_order": n, "transaction_id": str(n), "net_revenue": "10"}
+            | {"currency": name, "sale_date": f"2025-01-{day}"}
+            for n, (name, day) in enumerate([*sold, (" ", "04")])
+        ],
+    )
+    converted = sorted(queries.sales_in_usd(spark, data_dir).collect())
+    assert [(row.conversion, row.rate_date, row.net_revenue_usd) for row in converted] == [
+        ("converted", date(2025, 1, 3), 20),
+        ("converted", date(2025, 1, 6), 40),
+        ("no_rate", None, None),
+        ("no_date", None, None),
+        ("usd", None, 10),
+        ("no_currency", None, None),
+    ]

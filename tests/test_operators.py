@@ -3,6 +3,7 @@
 import math
 import statistics
 from collections import Counter, defaultdict
+from datetime import date
 from random import Random
 
 import pytest
@@ -18,7 +19,8 @@ from martloom.operators.literals import literal_table
 from martloom.operators.loads import split_into_loads
 from martloom.operators.order_statistics import exact_medians, with_rank
 from martloom.operators.sampling import stratified_sample
-from martloom.operators.series import fill_gaps
+from martloom.operators.series import each_period, fill_gaps
+from martloom.session import temporary_settings
 from tests.support.compare import assert_same_frame, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -61,20 +63,31 @@ def test_a_share_of_a_large_table_shows_its_hot_key(spark):
     assert slices == math.ceil(8 / 3 * 4)
 
 
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    rows = spark.range(3000, numPartitions=1).select((F.col("id") % 1500).alias("key"))
+    many = {
+        "spark.sql.shuffle.partitions": "2000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    with temporary_settings(spark, many):
+        assert len(hot_key_slices(rows, ["key"])) == 1500
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
-@pytest.mark.parametrize("block_size", [None, 1, 50])
-def test_ordered_operators_match_plain_windows(skewed, keys, block_size):
+@pytest.mark.parametrize(("block_size", "small"), [(None, "1g"), (None, -1), (1, -1), (50, -1)])
+def test_ordered_operators_match_plain_windows(spark, skewed, keys, block_size, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
     value, order = F.col("value"), ["id"]
     block = block_size and F.floor(F.col("id") / block_size)
     folds = {
         "before": ordered.sum_before(value),
         "overall": ordered.sum_overall(value),
         "highest": ordered.max_before(value),
+        "previous": ordered.max_before(F.struct("id", value)),
+        "next": ordered.next_rising(F.struct("id", value)),
     }
     result = ordered.with_running(skewed, keys, order, folds, block)
     result = ordered.with_position(result, keys, order, "position", block)
-    result = ordered.with_neighbour(result, keys, order, "previous", value, F.lag, block)
-    result = ordered.with_neighbour(result, keys, order, "next", value, F.lead, block)
 
     window = Window.partitionBy(*keys).orderBy(*order)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -83,9 +96,9 @@ def test_ordered_operators_match_plain_windows(skewed, keys, block_size):
         F.coalesce(F.sum(value).over(earlier), F.lit(0)),
         F.sum(value).over(Window.partitionBy(*keys)),
         F.max(value).over(earlier),
+        F.lag(F.struct("id", value)).over(window),
+        F.lead(F.struct("id", value)).over(window),
         F.row_number().over(window),
-        F.lag(value).over(window),
-        F.lead(value).over(window),
     )
     assert_same_rows(result.collect(), expected.collect())
 
@@ -106,7 +119,7 @@ def test_exact_medians(skewed):
 
 
 @pytest.mark.parametrize("short_history", [0, 100])
-def test_as_of_join_both_ways(spark, skewed, short_history):
+def test_as_of_join_in_one_chapter_or_many(spark, skewed, short_history):
     periods = [("hot", None, 3, "a"), ("hot", 3, 8, None), ("hot", 8, None, "c")]
     periods += [("k1", 5, None, "d"), (None, None, None, "e")]
     versions = literal_table(spark, periods, "key string, valid_from long, valid_to long, v string")
@@ -151,6 +164,15 @@ def test_fill_gaps(spark):
     assert_same_rows(filled.collect(), [*own_start, (None, 1, 0), (None, 2, 0)])
 
 
+def test_a_range_up_to_a_mistyped_year_is_filled_by_many_tasks(spark):
+    first, last = date(2025, 1, 1), date(9999, 12, 31)
+    span = literal_table(spark, [(first, last)], "first date, last date")
+    by_task = each_period(span, "first", "last", "day").groupBy(F.spark_partition_id())
+    _, sizes, latest = zip(*by_task.agg(F.count("*"), F.max("day")).collect())
+    assert (sum(sizes), max(latest)) == ((last - first).days + 1, last)
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_loads_cover_every_row_once_and_in_order(skewed):
     loads = split_into_loads(skewed, F.col("id"), 7)
     assert len(loads) == 7

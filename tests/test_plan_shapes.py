@@ -5,6 +5,7 @@ import re
 import pytest
 
 from martloom.ready_made import QUERIES
+from martloom.session import temporary_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -37,6 +38,12 @@ def test_no_needless_shuffle_and_no_python(plan_of, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["catalog_versions", "revenue_by_category"])
+def test_stored_rows_are_numbered_in_one_shuffle_where_subtotals_are_small(spark, plan_of, name):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert len(re.findall(r"\(\d+\) Exchange", plan_of(name))) == 1
+
+
 def test_repeated_ids_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of("sales_clean"))
 
