@@ -3,27 +3,38 @@
 import argparse
 import json
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from martloom.feeds import InputError
 from martloom.model.extracts import Extracts
 from martloom.model.rollups import inventory_by_product
+from martloom.plans.changes import archived_changes
 from martloom.plans.daily import catch_up
-from martloom.plans.dashboard import refresh_dashboard
-from martloom.plans.refresh import refresh, refresh_day
-from martloom.ready_made import QUERIES, purpose, writes_tables
+from martloom.plans.dashboard import answer_request, refresh_dashboard
+from martloom.plans.live import refresh_live
+from martloom.plans.refresh import RunOptions, refresh_day
+from martloom.plans.restore import restore
+from martloom.ready_made import QUERIES, accepts, purpose
+from martloom.reports.dashboard import Selection
 from martloom.session import build_session
 from martloom.sinks.publishing import PublishedTables
 from martloom.sinks.run_log import ERROR, SUCCESS
+from martloom.sinks.snapshots import Snapshots
 from martloom.sources.drops import Drops
-from martloom.sources.live import load_sources
+from martloom.sources.files import passed_over_files
+from martloom.sources.live import LiveSources
+from martloom.sources.scans import report_rejected
 from martloom.sources.service import HttpTransport
+from martloom.sources.workbooks import scan_workbooks
 from martloom.storage.folders import Folder
+from martloom.storage.tables import VersionedTable
 from martloom.streaming.arrivals import SALES_LINES, STOCK_COUNTS, arriving_files, arriving_rows
 from martloom.streaming.sales import ProductJob, TransactionJob, WeeklyRevenueJob
 from martloom.streaming.stock import CurrentStockJob, ReorderAlertJob
@@ -53,33 +64,48 @@ def main(argv: Sequence[str] | None = None) -> int:
     return int(outcome["status"] != SUCCESS)
 
 
+def run_command(spark: SparkSession, argv: Sequence[str]) -> Outcome:
+    """Run a command on a session that is already there, as from a notebook. Errors are raised."""
+    args = _parse(argv)
+    return args.run(spark, args)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     drops, output = Drops.from_tables(spark, args.input), Folder(spark, args.output)
     day = args.day or max(drops.days(), default=None)
     if day is None:
         raise InputError(f"no drop in {args.input}")
-    run = refresh_day(drops, day, output, dry_run=args.dry_run, date_formats=args.date_format)
-    return asdict(run)
+    return asdict(refresh_day(drops, day, output, _run_options(args)))
 
 
 def _refresh_live(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     service, output = HttpTransport(args.catalog_url), Folder(spark, args.output)
-    load = partial(load_sources, spark, service, args.workbooks, args.stock_files)
-    moment = args.run_time or datetime.now(UTC)
-    run_time = (moment.astimezone(UTC) if moment.tzinfo else moment).replace(
-        tzinfo=None, microsecond=0
-    )
-    run = refresh(load, run_time, output, dry_run=args.dry_run, date_formats=args.date_format)
-    return asdict(run)
+    sources = LiveSources(spark, service, args.workbooks, args.stock_files, args.split_csv)
+    run_time = args.run_time or _run_time(datetime.now(UTC).isoformat())
+    return asdict(refresh_live(sources, run_time, output, _run_options(args)))
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     drops, output = Drops.from_tables(spark, args.input), Folder(spark, args.output)
-    journal = catch_up(drops, output, args.date_format)
-    latest = journal.orderBy(journal.run_timestamp.desc()).first()
+    journal = catch_up(drops, output, args.date_format, args.database)
+    latest = journal.orderBy(F.desc("run_timestamp")).first()
     return latest.asDict() if latest else {}
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    snapshots = Snapshots(Folder(spark, args.archive or args.output), args.run_time)
+    published = PublishedTables(Folder(spark, args.output), args.database)
+    return {"dataset_rows": restore(snapshots, published)}
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    output = Folder(spark, args.output)
+    table = VersionedTable(output / "product_changes")
+    table.replace(archived_changes(output, args.since))
+    counts = table.read().groupBy("change_type").count()
+    return {"changes": dict(counts.collect()), "output": table.location()}
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     output = Folder(spark, args.output)
     reports = refresh_dashboard(output)
@@ -88,30 +114,39 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return {"reports": list(reports)}
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    as_of = args.as_of or datetime.now(UTC).date()
+    reports = answer_request(Folder(spark, args.output), args.name, _selection(args), as_of)
+    return {"reports": list(reports), "as_of": as_of}
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     folder, extracts = Folder(spark, args.output), Extracts(spark, args.extracts)
+    job = folder, args.date_format
     rows = partial(arriving_rows, spark, args.landing, files_per_batch=args.files_per_batch)
     match args.table:
         case "products":
             stock_totals = inventory_by_product(extracts.inventory)
-            ProductJob(folder).catch_up(rows(SALES_LINES), extracts.catalog, stock_totals)
+            ProductJob(*job).catch_up(rows(SALES_LINES), extracts.catalog, stock_totals)
         case "transactions":
-            TransactionJob(folder).catch_up(rows(SALES_LINES), extracts.catalog)
+            TransactionJob(*job).catch_up(rows(SALES_LINES), extracts.catalog)
         case "weekly-revenue":
-            WeeklyRevenueJob(folder).catch_up(rows(SALES_LINES))
+            WeeklyRevenueJob(*job).catch_up(rows(SALES_LINES))
         case "workbooks":
-            files = arriving_files(spark, args.landing, "*.xlsx", args.files_per_batch)
-            WorkbookJob(folder).catch_up(files)
+            files = arriving_files(spark, args.landing, ".xlsx", args.files_per_batch)
+            WorkbookJob(*job).catch_up(files)
+            unseen = scan_workbooks(passed_over_files(spark, args.landing, ".xlsx")).rejected
+            account = report_rejected(unseen, folder / "passed_over")
+            return {"output": args.output, "passed_over": account}
         case "current-stock":
-            CurrentStockJob(folder).catch_up(rows(STOCK_COUNTS))
+            CurrentStockJob(*job).catch_up(rows(STOCK_COUNTS))
         case "reorder-alerts":
-            ReorderAlertJob(folder).catch_up(rows(STOCK_COUNTS))
+            ReorderAlertJob(*job).catch_up(rows(STOCK_COUNTS))
     return {"output": args.output}
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    options = {"output_dir": args.tables} if args.tables else {}
-    result = QUERIES[args.name](spark, args.input, **options)
+    result = QUERIES[args.name](spark, args.input, **_query_parameters(args))
     if args.output is None:
         result.show()
     else:
@@ -119,55 +154,108 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return {"output": args.output}
 
 
+def _query_parameters(args: argparse.Namespace) -> dict[str, object]:
+    selection = None if _selection(args) == Selection() else _selection(args)
+    given = {
+        "output_dir": args.tables,
+        "selection": selection,
+        "as_of": args.as_of,
+        "date_formats": args.date_format,
+        "database": args.database,
+    }
+    return {parameter: value for parameter, value in given.items() if value}
+
+
+def _selection(args: argparse.Namespace) -> Selection:
+    return Selection(args.category, args.supplier, args.active and args.active == "true")
+
+
+def _run_options(args: argparse.Namespace) -> RunOptions:
+    return RunOptions(args.dry_run, args.date_format, args.database)
+
+
+def _run_time(text: str) -> datetime:
+    """A time to the second, in UTC but without a zone."""
+    moment = datetime.fromisoformat(text)
+    return (moment.astimezone(UTC) if moment.tzinfo else moment).replace(tzinfo=None, microsecond=0)
+
+
+def _request_name(text: str) -> str:
+    if not re.fullmatch(r"[^\W_][\w-]*", text):
+        raise argparse.ArgumentTypeError("use letters and digits, and after the first also - and _")
+    return text
+
+
 def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "follow" and args.table in _NEED_EXTRACTS and not args.extracts:
+        parser.error(f"following {args.table} needs --extracts")
+    if args.command == "query":
+        if unused := [name for name in _query_parameters(args) if not accepts(args.name, name)]:
+            parser.error(f"{args.name} takes no {' and no '.join(unused)}")
+    return args
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martloom", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
     parser.add_argument("--log-level", default="INFO", choices=("DEBUG", "INFO", "WARNING"))
     commands = parser.add_subparsers(dest="command", required=True)
 
-    reads, writes, cleans, rehearses = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    reads, writes, serves, cleans, rehearses, selects = groups
     reads.add_argument("--input", required=True, help="folder of input tables")
     writes.add_argument("--output", required=True, help="folder that holds the job's tables")
+    serves.add_argument("--database", help="keep a view of each published table there")
     rehearses.add_argument("--dry-run", action="store_true", help="archive, but do not publish")
     cleans.add_argument(
         "--date-format", action="append", default=[], help="a further format, such as dd/MM/yyyy"
     )
+    selects.add_argument("--category", action="append", help="only this one; may be repeated")
+    selects.add_argument("--supplier", action="append", help="only this one; may be repeated")
+    selects.add_argument("--active", choices=("true", "false"), help="only such products")
+    selects.add_argument("--as-of", type=date.fromisoformat, help="the day of the stock reports")
 
     def command(name: str, run, summary: str, *options) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary, parents=options)
         added.set_defaults(run=run)
         return added
 
-    one_run = (writes, cleans, rehearses)
-    once = command("refresh", _refresh, "refresh from one day's drop", reads, *one_run)
+    runs = (writes, serves, cleans)
+    once = command("refresh", _refresh, "refresh from one day's drop", reads, *runs, rehearses)
     once.add_argument("--day", type=date.fromisoformat, help="by default the latest")
 
-    live = command("refresh-live", _refresh_live, "refresh from the sources", *one_run)
+    live = command("refresh-live", _refresh_live, "refresh from the sources", *runs, rehearses)
     live.add_argument("--catalog-url", required=True, help="endpoint of the JSON-RPC service")
     live.add_argument("--workbooks", required=True, help="XLSX file, or a folder of them")
     live.add_argument("--stock-files", required=True, help="CSV file, or a folder of them")
-    live.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; by default now")
+    live.add_argument("--split-csv", action="store_true", help="split huge files at line ends")
+    live.add_argument("--run-time", type=_run_time, help="in UTC; by default now")
 
-    command("daily", _daily, "refresh from every day's drop not yet run", reads, writes, cleans)
+    command("daily", _daily, "refresh from every day's drop not yet run", reads, *runs)
 
-    dashboard = command("dashboard", _dashboard, "rebuild the reports from the tables", writes)
-    dashboard.add_argument("--database", help="also keep a view of each published table there")
+    undo = command("restore", _restore, "publish an archived run again", writes, serves)
+    undo.add_argument("--run-time", type=_run_time, required=True, help="of that run, in UTC")
+    undo.add_argument("--archive", help="folder that holds the snapshots; by default the output")
 
-    follow = command("follow", _follow, "take newly arrived files into a table", writes)
+    changes = command("changes", _changes, "compare the products of archived days", writes)
+    changes.add_argument("--since", type=date.fromisoformat, default=date.min, help="first day")
+
+    command("dashboard", _dashboard, "rebuild the reports from the tables", writes, serves)
+
+    report = command("report", _report, "store the reports of a selection", writes, selects)
+    report.add_argument("name", type=_request_name, help="what to store this request under")
+
+    follow = command("follow", _follow, "take newly arrived files into a table", writes, cleans)
     follow.add_argument("table", choices=_FOLLOWED)
     follow.add_argument("--landing", required=True, help="folder in which the files arrive")
     follow.add_argument("--extracts", help="folder with the current catalog and stock extracts")
     follow.add_argument("--files-per-batch", type=int)
 
-    query = command("query", _query, "run a ready-made query", reads)
+    query = command("query", _query, "run a ready-made query", reads, selects, cleans, serves)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help="new Parquet folder; by default the first rows are shown")
     query.add_argument("--tables", help="where to keep the tables that the query itself writes")
     command("list", None, "list the ready-made queries")
-
-    args = parser.parse_args(argv)
-    if args.command == "follow" and args.table in _NEED_EXTRACTS and not args.extracts:
-        parser.error(f"following {args.table} needs --extracts")
-    if args.command == "query" and args.tables and not writes_tables(args.name):
-        parser.error(f"{args.name} writes no tables of its own")
-    return args
+    return parser

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # column. Any sortable type will do, as long as no two rows of a table share a value.
 SOURCE_ORDER = "src_order"
 
+# A map from name to text, of the cells that a sender added to the feed's own.
+EXTRAS = "sender_extras"
+
 
 class InputError(ValueError):
     """What was delivered cannot be used. Unlike a fault of the cluster, a retry will not help."""

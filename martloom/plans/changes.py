@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from martloom.feeds import SOURCE_ORDER
 from martloom.functions.numbers import round_scaled
 from martloom.model.catalog import clean_catalog
+from martloom.model.datasets import dataset_schemas
 from martloom.model.inventory import clean_inventory
 from martloom.model.merge import unify_products
 from martloom.model.rollups import inventory_by_product, sales_by_product
 from martloom.model.sales import clean_sales
 from martloom.operators.literals import literal_table
+from martloom.operators.stacking import stack
+from martloom.sinks.rendering import parse_table
+from martloom.sinks.snapshots import Snapshots, archived_runs
 from martloom.sources.drops import Drops, raw_tables, readiness
+from martloom.storage.folders import Folder
 from martloom.storage.scratch import materialize
 
 _DAY = ("run_date",)
@@ -42,6 +47,24 @@ def product_changes(drops: Drops) -> DataFrame:
     return compare_runs(materialize(products.where(F.col("product_code").isNotNull())), days)
 
 
+def archived_changes(output: Folder, since: date = date.min) -> DataFrame:
+    """As `product_changes`, from the product tables that earlier runs archived under `output`.
+
+    Nothing is decoded or merged again. Each day from `since` on counts with its last run.
+    """
+    runs = {run_time.date(): run_time for run_time in archived_runs(output)}
+    days = [day for day in runs if day < since][-1:] + [day for day in runs if day >= since]
+    schema = dataset_schemas(output.spark)["unified_products"]
+
+    def products_of(day: date) -> DataFrame:
+        text = Snapshots(output, runs[day]).read("unified_products").select(*schema.names)
+        return parse_table(text, schema).withColumn("run_date", F.lit(day))
+
+    nothing = literal_table(output.spark, [], schema).withColumn("run_date", F.current_date())
+    products = stack([nothing, *map(products_of, days)])
+    return compare_runs(products.where(F.col("product_code").isNotNull()), days)
+
+
 def compare_runs(products: DataFrame, days: Sequence[date]) -> DataFrame:
     """Compare product tables, told apart by `run_date`: each of `days` with the one before it."""
     steps = literal_table(

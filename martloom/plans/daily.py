@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from martloom.functions.aggregates import total
 from martloom.operators.literals import literal_table
-from martloom.plans.refresh import refresh_day
+from martloom.plans.refresh import RunOptions, refresh_day
 from martloom.sinks.publishing import PublishedTables
 from martloom.sinks.run_log import COUNT_COLUMNS, COUNTS_SCHEMA
 from martloom.sources.drops import Drops
@@ -22,23 +22,27 @@ _JOURNAL_SCHEMA = (
 )
 
 
-def catch_up(drops: Drops, output: Folder, date_formats: Sequence[str] = ()) -> DataFrame:
+def catch_up(
+    drops: Drops, output: Folder, date_formats: Sequence[str] = (), database: str | None = None
+) -> DataFrame:
     """Refresh from every day not yet run, and return the journal of all days run so far.
 
-    A failed day is entered in the journal and does not stop the next. The entry is a day's last
-    step, so a job that was stopped resumes with the first day that has none. A drop that turns up
-    after a later day has run is passed over, since it would put older figures on the dashboard.
+    A day with unusable input is entered in the journal and does not stop the next. The entry is a
+    day's last step, so a job that was stopped, or that the cluster failed, resumes with the first
+    day that has none. A drop that turns up after a later day was published is checked, archived and
+    journalled like any other, but not published, which would put older figures on the dashboard.
     """
     journal = AppendTable(output / "daily_journal", _JOURNAL_SCHEMA)
-    finished = set(journal.loads())
     for day in drops.days():
         day_number = int(f"{day:%Y%m%d}")
-        if day_number in finished:
+        if journal.has(day_number):
             continue
-        if day_number < max(finished, default=0):
-            logger.warning("Passing over the drop of %s: a later day has already run", day)
-            continue
-        run = refresh_day(drops, day, output, date_formats=date_formats)
+        shown = PublishedTables(output).run_time()
+        if is_overtaken := shown is not None and shown.date() > day:
+            logger.warning("Only archiving the drop of %s: the run of %s is published", day, shown)
+        run = refresh_day(drops, day, output, RunOptions(is_overtaken, date_formats, database))
+        if run.retryable:
+            raise RuntimeError(f"the run of {day} broke off: {run.error}")
         counts = (run.dataset_rows.get(dataset) for dataset in COUNT_COLUMNS)
         entry = (run.run_timestamp, run.status, run.error, *counts, _published_revenue(output))
         journal.append(literal_table(drops.spark, [entry], _JOURNAL_SCHEMA), day_number)
@@ -46,7 +50,7 @@ def catch_up(drops: Drops, output: Folder, date_formats: Sequence[str] = ()) ->
 
 
 def _published_revenue(output: Folder) -> float | None:
-    transactions = PublishedTables(output).table("unified_transactions")
-    if not transactions.exists():
+    published = PublishedTables(output)
+    if not published.has("unified_transactions"):
         return None
-    return transactions.read().agg(total("net_revenue")).first()[0]
+    return published.read("unified_transactions").agg(total("net_revenue")).first()[0]

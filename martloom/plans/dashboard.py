@@ -1,8 +1,12 @@
 """Storing the data behind the dashboard's charts, so that viewing them costs no query."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martloom.reports.dashboard import all_reports
+from martloom.reports.dashboard import Selection, product_reports, sales_reports
+from martloom.reports.stock import days_of_cover, dead_stock
 from martloom.sinks.publishing import PublishedTables
 from martloom.storage.folders import Folder
 from martloom.storage.tables import replace_all
@@ -11,7 +15,25 @@ from martloom.storage.tables import replace_all
 def refresh_dashboard(output: Folder) -> dict[str, DataFrame]:
     """Replace each report in `reports` from the two published tables, and return it as stored."""
     published = PublishedTables(output)
-    reports = all_reports(
-        published.read("unified_products"), published.read("unified_transactions")
-    )
+    reports = product_reports(published.read("unified_products"))
+    reports |= sales_reports(published.read("unified_transactions"))
     return replace_all(output / "reports", reports)
+
+
+def answer_request(
+    output: Folder, name: str, selection: Selection, as_of: date
+) -> dict[str, DataFrame]:
+    """Store the product and stock reports of a selection in `requests/<name>`, and return them.
+
+    They come from the published tables alone. `as_of` is the day on which the stock reports end
+    their view of the sales, and affects nothing else.
+    """
+    published = PublishedTables(output)
+    products = selection.apply(published.read("unified_products"))
+    so_far = F.col("sale_year_month") <= as_of.isoformat()[:7]
+    sales = published.read("unified_transactions").where(so_far)
+    reports = product_reports(products) | {
+        "days_of_cover": days_of_cover(products, sales, as_of),
+        "dead_stock": dead_stock(products, sales, as_of),
+    }
+    return replace_all(output / "requests" / name, reports)

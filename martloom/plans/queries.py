@@ -1,5 +1,7 @@
 """Ready-made end-to-end jobs. Without an `output_dir`, a job is a trial run in scratch space."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.feeds import FEEDS
@@ -16,8 +18,9 @@ from martloom.operators.stacking import stack_labelled
 from martloom.plans.changes import product_changes
 from martloom.plans.daily import catch_up
 from martloom.plans.dashboard import refresh_dashboard
-from martloom.plans.refresh import refresh_day
-from martloom.sinks.publishing import PublishedTables
+from martloom.plans.refresh import RunOptions, refresh_day
+from martloom.reports.dashboard import REPORT_CONTROLS
+from martloom.sinks.publishing import RUN_VIEW, TABLE_CONTROLS, PublishedTables
 from martloom.sinks.run_log import COUNT_COLUMNS, COUNTS_SCHEMA, SUCCESS
 from martloom.sources.drops import Drops, raw_tables
 from martloom.storage.scratch import output_folder
@@ -27,6 +30,9 @@ _SUMMARY_SCHEMA = (
     "run_timestamp timestamp_ntz, status string, error string, "
     f"raw_catalog_rows bigint, raw_sales_rows bigint, raw_inventory_rows bigint, {COUNTS_SCHEMA}"
 )
+_SIGHTING_SCHEMA = (
+    "run_date date, table_name string, served_run_date date, row_count bigint, control_total double"
+)
 
 
 def batch_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,7 +52,7 @@ def batch_refresh_dry_run(
     drops, output = Drops.from_tables(spark, data_dir), output_folder(spark, output_dir)
     summaries = []
     if days := drops.days():
-        run = refresh_day(drops, days[-1], output, dry_run=True)
+        run = refresh_day(drops, days[-1], output, RunOptions(dry_run=True))
         counts = [*map(run.raw_rows.get, FEEDS), *map(run.dataset_rows.get, COUNT_COLUMNS)]
         summaries.append((run.run_timestamp, run.status, run.error, *counts))
     return literal_table(spark, summaries, _SUMMARY_SCHEMA)
@@ -57,6 +63,25 @@ def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return catch_up(Drops.from_tables(spark, data_dir), output_folder(spark, output_dir))
 
 
+def serve_published_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Run each day in turn, and show what a dashboard then finds under the tables' fixed names."""
+    drops, output = Drops.from_tables(spark, data_dir), output_folder(spark, output_dir)
+    database = database or f"trial_{uuid4().hex}"
+    sightings = []
+    for day in drops.days():
+        catch_up(drops.on(day), output, database=database)
+        if not spark.catalog.tableExists(f"{database}.{RUN_VIEW}"):
+            sightings += [(day, name, None, None, None) for name in TABLE_CONTROLS]
+            continue
+        served = spark.table(f"{database}.{RUN_VIEW}").first().run_timestamp.date()
+        views = {name: spark.table(f"{database}.{name}") for name in TABLE_CONTROLS}
+        for seen in measure(views, TABLE_CONTROLS, "name").collect():
+            sightings.append((day, seen.name, served, seen.row_count, seen.control_total))
+    return literal_table(spark, sightings, _SIGHTING_SCHEMA)
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which products appeared, vanished or changed from one successful day to the next."""
     return product_changes(Drops.from_tables(spark, data_dir))
@@ -84,10 +109,4 @@ def dashboard_refresh(
     PublishedTables(output).publish(
         {name: datasets[name] for name in ("unified_products", "unified_transactions")}
     )
-    reports = refresh_dashboard(output)
-    controls = dict.fromkeys(reports, "net_revenue") | {
-        "margin_by_subcategory": "avg_gross_margin_pct",
-        "inventory_health": "total_available_stock",
-        "scorecards": "total_revenue",
-    }
-    return measure(reports, controls, "report").drop("column_count")
+    return measure(refresh_dashboard(output), REPORT_CONTROLS, "report").drop("column_count")

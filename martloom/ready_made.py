@@ -28,6 +28,6 @@ def purpose(name: str) -> str:
     return inspect.getdoc(QUERIES[name]).splitlines()[0]
 
 
-def writes_tables(name: str) -> bool:
-    """Whether the query stores tables besides returning rows, and so takes an `output_dir`."""
-    return "output_dir" in inspect.signature(QUERIES[name]).parameters
+def accepts(name: str, parameter: str) -> bool:
+    """Whether the query has this parameter. One that stores tables has `output_dir`."""
+    return parameter in inspect.signature(QUERIES[name]).parameters

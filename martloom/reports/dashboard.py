@@ -13,6 +13,19 @@ from martloom.storage.scratch import materialize
 
 TOP_PRODUCTS = 10
 
+# For each stored report, the column whose sum shows that it is whole.
+REPORT_CONTROLS = {
+    "revenue_by_category": "net_revenue",
+    "top_products": "net_revenue",
+    "margin_by_subcategory": "avg_gross_margin_pct",
+    "inventory_health": "total_available_stock",
+    "scorecards": "total_revenue",
+    "monthly_revenue": "net_revenue",
+    "revenue_by_region": "net_revenue",
+    "days_of_cover": "daily_units",
+    "dead_stock": "total_stock_value_usd",
+}
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -31,22 +44,28 @@ class Selection:
         return products
 
 
-def all_reports(products: DataFrame, transactions: DataFrame) -> dict[str, DataFrame]:
-    """Everything that the dashboard shows, by name."""
+def product_reports(products: DataFrame) -> dict[str, DataFrame]:
+    """What the dashboard shows of the product table, by name."""
     return {
         "revenue_by_category": revenue_by_category(products),
         "top_products": top_products(products),
         "margin_by_subcategory": margin_by_subcategory(products),
-        "monthly_revenue": monthly_revenue(transactions),
-        "revenue_by_region": revenue_by_region(transactions),
         "inventory_health": inventory_health(products),
         "scorecards": scorecards(products),
     }
 
 
+def sales_reports(transactions: DataFrame) -> dict[str, DataFrame]:
+    """What the dashboard shows of the transaction table, by name."""
+    return {
+        "monthly_revenue": monthly_revenue(transactions),
+        "revenue_by_region": revenue_by_region(transactions),
+    }
+
+
 def revenue_by_category(products: DataFrame) -> DataFrame:
     """Net revenue per category, with `sort_no` counting from the largest."""
-    revenue = _revenue_by(products, "category")
+    revenue = materialize(_revenue_by(products, "category"))
     return with_position(revenue, [], _largest_first("category"), "sort_no").orderBy("sort_no")
 
 

@@ -1,14 +1,25 @@
-"""The tables that the dashboard reads."""
+"""The tables that the dashboard reads.
 
+They are published together, as a numbered release that one rename commits. A release holds the
+tables that were offered, and a manifest that says in which release each table now lies.
+
+For tools that speak SQL, each table also has a view of its own name in a database. Those views never
+change. They all select from one more, `Published`, and a single statement switches that to a new
+release, so they always show one complete run.
+"""
+
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from martloom.feeds import quoted
 from martloom.storage.concurrency import for_each
 from martloom.storage.folders import Folder
-from martloom.storage.tables import Draft, VersionedTable
+from martloom.storage.tables import VersionedTable
 
 # The published datasets, and the names under which the dashboard knows them.
 TABLE_NAMES = {
@@ -18,39 +29,140 @@ TABLE_NAMES = {
     "inventory_clean": "Inventory_Summary",
 }
 
+# For each table, the column whose sum shows that it is whole.
+TABLE_CONTROLS = {
+    "Unified_Products": "total_net_revenue",
+    "Sales_Transactions": "net_revenue",
+    "Product_Catalog": "unit_cost",
+    "Inventory_Summary": "available_stock",
+}
+
+# The view with one row that tells which run the others show.
+RUN_VIEW = "Published_Run"
+
+_MANIFEST = "release.json"
+_MONTH = "sale_year_month"
+
+
+@dataclass(frozen=True)
+class Release:
+    """Tables that are fully written, but that no reader sees until they are committed."""
+
+    tables: Mapping[str, DataFrame]
+    folder: Folder
+    target: Folder
+
 
 @dataclass(frozen=True)
 class PublishedTables:
-    """The typed Parquet tables in `tables` under `output`."""
+    """The typed Parquet tables in `tables` under `output`. Transactions are divided by month.
+
+    Once a release has been published with a `database`, every later one keeps its views current.
+    """
 
     output: Folder
+    database: str | None = None
 
-    def table(self, dataset: str) -> VersionedTable:
-        return VersionedTable(self.output / "tables" / TABLE_NAMES[dataset])
+    def version(self) -> int | None:
+        """The number of the current release, or None before the first."""
+        return self._releases.version()
 
-    def read(self, dataset: str) -> DataFrame:
-        return self.table(dataset).read()
+    def run_time(self) -> datetime | None:
+        """The time of the run that the tables show, if one was given."""
+        stated = self._manifest().get("run_time")
+        return datetime.fromisoformat(stated) if stated else None
 
-    def publish(self, datasets: Mapping[str, DataFrame]) -> None:
-        """Create or fully replace the table of each dataset that is offered.
+    def has(self, dataset: str) -> bool:
+        return TABLE_NAMES[dataset] in self._manifest()["tables"]
 
-        No table changes until the rows of all of them are written, so a failure keeps the old.
-        """
-        self.commit(self.draft(datasets))
+    def read(self, dataset: str) -> DataFrame:
+        name = TABLE_NAMES[dataset]
+        if (entry := self._manifest()["tables"].get(name)) is None:
+            raise FileNotFoundError(f"{name} has not been published in {self.output.path}")
+        folder = self._releases.folder_of(entry["release"]) / name
+        return _read(folder, StructType.fromJson(entry["schema"]))
+
+    def publish(self, datasets: Mapping[str, DataFrame], run_time: datetime | None = None) -> None:
+        """Create or fully replace the table of each dataset that is offered, all or none."""
+        self.commit(self.draft(datasets, run_time))
 
-    def draft(self, datasets: Mapping[str, DataFrame]) -> dict[str, Draft]:
+    def draft(self, datasets: Mapping[str, DataFrame], run_time: datetime | None = None) -> Release:
         """The first half of `publish`: write the new rows where no reader looks."""
+        number, current = (self.version() or 0) + 1, self._manifest()
+        folder = self._releases.folder.new_draft()
         offered = {name: rows for name, rows in datasets.items() if name in TABLE_NAMES}
-        return for_each(self.output.spark, offered, lambda name, rows: self.table(name).draft(rows))
+        tables = for_each(
+            self.output.spark, offered, lambda name, rows: _write(rows, folder / TABLE_NAMES[name])
+        )
+        entries = {
+            TABLE_NAMES[name]: {"release": number, "schema": rows.schema.jsonValue()}
+            for name, rows in tables.items()
+        }
+        manifest = {
+            "run_time": run_time and run_time.isoformat(),
+            "database": self.database or current.get("database"),
+            "tables": current["tables"] | entries,
+        }
+        folder.write_text(_MANIFEST, json.dumps(manifest, indent=2))
+        return Release(tables, folder, self._releases.folder_of(number))
 
-    def commit(self, drafts: Mapping[str, Draft]) -> None:
-        """The second half of `publish`: one rename per table."""
-        for draft in drafts.values():
-            draft.commit()
+    def commit(self, release: Release) -> None:
+        """The second half of `publish`: one rename, and then one switch of the views."""
+        release.folder.commit_as(release.target)
+        if database := self._manifest()["database"]:
+            self.register(database)
 
     def register(self, database: str) -> None:
-        """Point a view of each table's name at its current version, for tools that speak SQL."""
-        for dataset, name in TABLE_NAMES.items():
-            if (table := self.table(dataset)).exists():
-                view, files = f"{quoted(database)}.{name}", f"parquet.{quoted(table.location())}"
-                self.output.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {files}")
+        """Make the views in `database` show the current release, creating whatever is missing."""
+        manifest, sql, prefix = self._manifest(), self.output.spark.sql, quoted(database)
+        names = list(manifest["tables"])
+
+        def branch(label: str, source: str = "", row: str = "NULL") -> str:
+            slots = [f"{row if name == label else 'NULL'} AS {name}" for name in [RUN_VIEW, *names]]
+            return f"SELECT '{label}' AS view_name, {', '.join(slots)} {source}"
+
+        run_time = f"try_cast('{manifest.get('run_time')}' AS TIMESTAMP_NTZ) AS run_timestamp"
+        branches = [branch(RUN_VIEW, row=f"struct({run_time})")]
+        for name, entry in manifest["tables"].items():
+            location = (self._releases.folder_of(entry["release"]) / name).uri()
+            cells = [
+                f"string({_MONTH}) AS {_MONTH}" if column == _MONTH else quoted(column)
+                for column in StructType.fromJson(entry["schema"]).names
+            ]
+            row = f"struct({', '.join(cells)})"
+            branches.append(branch(name, f"FROM parquet.{quoted(location)}", row))
+
+        everything = " UNION ALL ".join(branches)
+        sql(f"CREATE DATABASE IF NOT EXISTS {prefix}")
+        sql(f"CREATE VIEW IF NOT EXISTS {prefix}.Published AS {branches[0]}")
+        sql(f"ALTER VIEW {prefix}.Published AS {everything}")
+        for name in [*names, RUN_VIEW]:
+            if not self.output.spark.catalog.tableExists(f"{prefix}.{name}"):
+                own_rows = f"SELECT {name}.* FROM {prefix}.Published WHERE view_name = '{name}'"
+                sql(f"CREATE VIEW {prefix}.{name} WITH SCHEMA EVOLUTION AS {own_rows}")
+
+    @property
+    def _releases(self) -> VersionedTable:
+        return VersionedTable(self.output / "tables")
+
+    def _manifest(self) -> dict:
+        if (version := self.version()) is None:
+            return {"tables": {}}
+        return json.loads(self._releases.folder_of(version).read_text(_MANIFEST))
+
+
+def _write(rows: DataFrame, folder: Folder) -> DataFrame:
+    if _MONTH not in rows.columns:
+        rows.write.parquet(folder.path)
+        return _read(folder, rows.schema)
+    # Rebalancing gives a small month one file, and spreads a large one over many tasks.
+    rows.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(folder.path)
+    stored = _read(folder, rows.schema)
+    if not any(name.startswith(_MONTH) for name in folder.names()):
+        # Without any month there is no file from which SQL could learn the columns.
+        stored.write.mode("append").parquet(folder.path)
+    return stored
+
+
+def _read(folder: Folder, schema: StructType) -> DataFrame:
+    return folder.spark.read.schema(schema).parquet(folder.path).select(*map(quoted, schema.names))

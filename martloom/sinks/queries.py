@@ -13,15 +13,14 @@ from martloom.functions.aggregates import total
 from martloom.model.datasets import (
     CONTROL_COLUMNS,
     build_datasets,
-    clean_feeds,
+    count_datasets,
     count_rows,
     measure,
-    merge_feeds,
 )
 from martloom.model.extracts import Extracts
 from martloom.model.merge import TRANSACTION_COLUMNS
 from martloom.operators.stacking import stack_labelled
-from martloom.sinks.publishing import TABLE_NAMES, PublishedTables
+from martloom.sinks.publishing import TABLE_CONTROLS, TABLE_NAMES, PublishedTables
 from martloom.sinks.rendering import render_table
 from martloom.sinks.run_log import RunLog
 from martloom.sinks.snapshots import Snapshots
@@ -73,9 +72,7 @@ def publish_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     datasets = {table_name: dataset for dataset, table_name in TABLE_NAMES.items()}
     tables = for_each(spark, datasets, lambda _, dataset: published.read(dataset))
-    controls = {name: CONTROL_COLUMNS[dataset] for name, dataset in datasets.items()}
-    controls[TABLE_NAMES["unified_transactions"]] = "net_revenue"
-    return measure(tables, controls, "table_name")
+    return measure(tables, TABLE_CONTROLS, "table_name")
 
 
 def append_run_log(
@@ -87,7 +84,7 @@ def append_run_log(
     """Continue `run_history` with this run's row counts, and show that a retry adds nothing."""
     log = RunLog(output_folder(spark, output_dir))
     log.adopt(read_table(spark, data_dir, "run_history"))
-    row_counts = count_rows(merge_feeds(clean_feeds(Extracts(spark, data_dir).raw_feeds())))
+    row_counts = count_datasets(Extracts(spark, data_dir).raw_feeds())
     log.append(run_time, row_counts)
     log.append(run_time, row_counts)
     return log.read()

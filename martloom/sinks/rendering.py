@@ -1,4 +1,4 @@
-"""Any flat table as text that a spreadsheet can take."""
+"""Any flat table as text that a spreadsheet can take, and back."""
 
 from functools import lru_cache
 
@@ -37,3 +37,16 @@ def render_cell(cell: Column, data_type: T.DataType) -> Column:
         case _:
             text = cell.cast("string")
     return F.coalesce(text, F.lit(""))
+
+
+def parse_table(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give rendered columns their types in `schema` again. Any other column stays text."""
+    types = {field.name: field.dataType for field in schema}
+
+    def parsed(name: str) -> Column:
+        cell, data_type = F.col(quoted(name)), types.get(name, T.StringType())
+        if isinstance(data_type, T.DoubleType | T.FloatType):
+            cell = F.replace(cell, F.lit("\N{INFINITY}"), F.lit("Infinity"))
+        return cell.cast(data_type).alias(name)
+
+    return text.select(*map(parsed, text.columns))

@@ -41,12 +41,21 @@ class RunLog:
         """Take over, once, the rows of a log that was kept elsewhere."""
         self._table.append(history.to(self.read().schema), _HISTORY_LOAD)
 
-    def append(self, run_time: datetime, row_counts: Mapping[str, int]) -> None:
-        """Log a run, unless the log already holds its time. An absent dataset counts as 0."""
-        moment = F.lit(run_time.isoformat()).cast("timestamp_ntz")
-        loads = self._table.loads()
-        if loads and not self.read().where(F.col("run_timestamp") == moment).isEmpty():
-            return
+    def append(
+        self, run_time: datetime, row_counts: Mapping[str, int], *, correcting: bool = False
+    ) -> None:
+        """Log a run, unless the log already holds its time. An absent dataset counts as 0.
+
+        With `correcting`, a run is logged again if its latest entry has other counts.
+        """
         entry = (run_time, *(row_counts.get(dataset, 0) for dataset in COUNT_COLUMNS), SUCCESS)
-        next_load = max(loads, default=_HISTORY_LOAD) + 1
-        self._table.append(literal_table(self._spark, [entry], _SCHEMA), next_load)
+        loads = self._table.loads()
+        latest = self._latest_entry(run_time) if loads else None
+        if latest is None or (correcting and latest != entry):
+            next_load = max(loads, default=_HISTORY_LOAD) + 1
+            self._table.append(literal_table(self._spark, [entry], _SCHEMA), next_load)
+
+    def _latest_entry(self, run_time: datetime) -> tuple | None:
+        moment = F.lit(run_time.isoformat()).cast("timestamp_ntz")
+        entries = self._table.read_with_loads().where(F.col("run_timestamp") == moment)
+        return entries.orderBy(F.desc("load")).drop("load").first()

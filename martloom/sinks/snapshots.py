@@ -1,6 +1,7 @@
 """The archive: one time-stamped CSV snapshot per dataset and run, with a manifest of row counts."""
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -8,6 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martloom.feeds import quoted
+from martloom.operators.literals import literal_table
 from martloom.sinks.rendering import render_table
 from martloom.storage.concurrency import for_each
 from martloom.storage.folders import Folder
@@ -23,17 +26,28 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_TAG_FORMAT = "%Y%m%d_%H%M%S"
+_FOLDER_NAME = re.compile(r"(\d{8}_\d{6})(?:_r(\d+))?")
+
 
 def run_tag(run_time: datetime) -> str:
     """The part of a snapshot's name that tells its run, such as `20250701_070000`."""
-    return f"{run_time:%Y%m%d_%H%M%S}"
+    return run_time.strftime(_TAG_FORMAT).zfill(len("20250701_070000"))
+
+
+def archived_runs(output: Folder) -> dict[datetime, int]:
+    """The time of each archived run, oldest first, with the number of its latest revision."""
+    found = filter(None, map(_FOLDER_NAME.fullmatch, (output / "snapshots").names()))
+    return dict(sorted((datetime.strptime(m[1], _TAG_FORMAT), int(m[2] or 1)) for m in found))
 
 
 @dataclass(frozen=True)
 class Snapshots:
     """The snapshots of the run at `run_time` (UTC), in `snapshots/<tag>` under `output`.
 
-    That folder holds a CSV folder `<dataset>_<tag>` per dataset and `summary_<tag>.json`.
+    That folder holds a CSV folder `<dataset>_<tag>` per dataset and `summary_<tag>.json`. When a
+    run is repeated with other rows, they go into a revision beside it, `<tag>_r2` and so on. The
+    latest revision is the one that is read.
     """
 
     output: Folder
@@ -41,14 +55,18 @@ class Snapshots:
 
     @property
     def folder(self) -> Folder:
-        return self.output / "snapshots" / run_tag(self.run_time)
+        return self._revision(self._revisions())
 
     def name_of(self, dataset: str) -> str:
         return f"{dataset}_{run_tag(self.run_time)}"
 
+    def has(self, dataset: str) -> bool:
+        return (self.folder / self.name_of(dataset)).exists()
+
     def write(self, datasets: Mapping[str, DataFrame], row_counts: Mapping[str, int]) -> None:
-        """Archive the datasets, all or none. A run that is already archived is left as it is."""
-        if self.folder.exists():
+        """Archive the datasets, all or none, unless the run's archive already has these rows."""
+        revisions = self._revisions()
+        if revisions and self.row_counts() == row_counts and self._holds(datasets):
             return
         draft = (self.output / "snapshots").new_draft()
 
@@ -56,17 +74,43 @@ class Snapshots:
             render_table(rows).write.options(**_DIALECT).csv((draft / self.name_of(name)).path)
 
         for_each(self.output.spark, datasets, write_csv)
-        draft.write_text(f"{self.name_of('summary')}.json", json.dumps(row_counts, indent=2))
-        draft.commit_as(self.folder)
+        draft.write_text(self._manifest_name, json.dumps(row_counts, indent=2))
+        draft.commit_as(self._revision(revisions + 1))
 
     def read(self, dataset: str) -> DataFrame:
         """A dataset's snapshot as text, with null for an empty cell."""
         reader = self.output.spark.read.options(**_DIALECT, multiLine=True)
         return reader.csv((self.folder / self.name_of(dataset)).path)
 
+    def row_counts(self) -> dict[str, int]:
+        """What the manifest states, or nothing if it is missing."""
+        folder, name = self.folder, self._manifest_name
+        return json.loads(folder.read_text(name)) if (folder / name).exists() else {}
+
     def read_manifest(self) -> DataFrame:
         """The manifest as rows of `dataset` and `row_count`."""
-        path = (self.folder / f"{self.name_of('summary')}.json").path
-        counts = F.explode(F.from_json("value", "map<string, bigint>"))
-        manifest = self.output.spark.read.text(path, wholetext=True)
-        return manifest.select(counts.alias("dataset", "row_count"))
+        schema = "dataset string, row_count bigint"
+        return literal_table(self.output.spark, self.row_counts().items(), schema)
+
+    @property
+    def _manifest_name(self) -> str:
+        return f"{self.name_of('summary')}.json"
+
+    def _revisions(self) -> int:
+        return archived_runs(self.output).get(self.run_time.replace(microsecond=0, tzinfo=None), 0)
+
+    def _revision(self, number: int) -> Folder:
+        suffix = f"_r{number}" if number > 1 else ""
+        return self.output / "snapshots" / (run_tag(self.run_time) + suffix)
+
+    def _holds(self, datasets: Mapping[str, DataFrame]) -> bool:
+        def is_archived(name: str, rows: DataFrame) -> bool:
+            return self.has(name) and _digest(self.read(name)) == _digest(render_table(rows))
+
+        return all(for_each(self.output.spark, datasets, is_archived).values())
+
+
+def _digest(text: DataFrame) -> tuple:
+    """The column names and a hash of all cells, whatever the order of the rows."""
+    cells = (F.coalesce(quoted(name), F.lit("")) for name in text.columns)
+    return text.columns, text.agg(F.sum(F.xxhash64(*cells).cast("decimal(20,0)"))).first()[0]

@@ -5,53 +5,80 @@ import io
 from collections.abc import Collection, Iterator
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.feeds import INVENTORY, SOURCE_ORDER, Feed, InputError
-from martloom.functions.text import NULL_TOKENS
-from martloom.sources.files import Record, RejectedFile, scan_files, text_cells
-from martloom.sources.scans import UNREADABLE, Scan
+from martloom.feeds import EXTRAS, INVENTORY, SOURCE_ORDER, Feed
+from martloom.functions.text import NULL_TOKENS, null_if_token
+from martloom.operators.joins import lookup_join
+from martloom.sources.files import (
+    PASSED_OVER,
+    Record,
+    RejectedFile,
+    list_files,
+    scan_files,
+    suffix_pattern,
+)
+from martloom.sources.scans import MISSING_COLUMN, OK, UNREADABLE, Scan
+from martloom.storage.scratch import materialize
+
+_SUFFIX = ".csv"
 
 # Read after a file's last line. UTF-8 cannot spell it, so it comes back as a record of its own
 # exactly if the file has closed all its quotes.
 _END_MARK = "\ud800"
 
-# A line of whole fields, quoted or not, and then a field whose quote is never closed.
-_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+# A field and the comma after it. It has a quoted part, or does not start with a quote.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_FIELD = rf'((?:{_QUOTED}|(?!"))[^,]*+),'
 
 
-def read_csv_text(
+def scan_csv_folder(
     spark: SparkSession,
     path: str,
+    feed: Feed = INVENTORY,
     *,
-    multi_line: bool | None = None,
+    splittable: bool = False,
     null_tokens: Collection[str] = NULL_TOKENS,
-) -> DataFrame:
-    """Read CSV files of any size that share one header, with file order as `src_order`.
+) -> Scan:
+    """Read and check every CSV file at or under `path`, now and once, each by its own header.
 
-    A file with another header fails the read instead of being bound by position, and so does a
-    value beyond the last column. Spark can split a large file over tasks only if no field holds a
-    line break. Unless `multi_line` says whether one does, the lines are searched for an open quote.
+    Normally one task reads a whole file. With `splittable`, files of any size are split over tasks
+    at line ends. The rules are the same, except that a file is rejected if one of its fields holds
+    a line break, and that rows have their order but no `row_no`.
     """
-    if multi_line is None:
-        line = F.col("value")
-        open_lines = spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_IN_QUOTES))
-        multi_line = not open_lines.isEmpty()
-    dialect = {"escape": '"', "multiLine": multi_line}
-    text = spark.read.csv(path, header=True, enforceSchema=False, **dialect)
-    width = len(text.columns)
-    wider = spark.read.csv(path, ", ".join(f"c{n} string" for n in range(width + 1)), **dialect)
-    if overlong := wider.dropna(subset=f"c{width}").select("_metadata.file_name").first():
-        raise InputError(f"{overlong.file_name} has a record that is longer than the header")
-
-    place = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("sequence"),
+    files = list_files(spark, path, _SUFFIX)
+    if not splittable:
+        return scan_csv_files(files, feed, null_tokens=null_tokens, keep=True)
+
+    records = materialize(_split_lines(spark, path))
+    layouts = records.groupBy("file_id").agg(
+        F.min_by("cells", "place").alias("header"),
+        F.min("place").alias("header_place"),
+        F.max(F.size("cells")).alias("widest"),
+        F.min("fault").alias("fault"),
     )
-    cells = text_cells(tuple(text.columns), tuple(null_tokens))
-    return text.select(*cells, place.alias(SOURCE_ORDER))
+    judged = materialize(_judge(files.drop("content").join(layouts, "file_id", "left"), feed))
+
+    def cell(name: Column) -> Column:
+        return null_if_token(F.get("cells", F.array_position("header", name) - 1), null_tokens)
+
+    others = F.array_except("header", F.lit(list(feed.columns)))
+    sound = judged.where(F.col("status") == OK)
+    rows = (
+        lookup_join(records, sound, ["file_id"], spread_by=["place"], how="inner")
+        .where(F.col("place") != F.col("header_place"))
+        .select(
+            "file_id",
+            "run_date",
+            "file_name",
+            *(cell(F.lit(name)).alias(name) for name in feed.columns),
+            F.struct("file_id", "place").alias(SOURCE_ORDER),
+            F.map_from_arrays(others, F.transform(others, cell)).alias(EXTRAS),
+        )
+    )
+    named = judged.withColumnsRenamed({"file_id": "input_id", "file_name": "input_name"})
+    return Scan(rows, named.drop("header", "header_place"))
 
 
 def scan_csv_files(
@@ -82,3 +109,47 @@ def _csv_records(content: bytes) -> Iterator[Record]:
         yield row_no, last
     if last != [_END_MARK]:
         raise RejectedFile(UNREADABLE, "file ends inside quotes")
+
+
+def _split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line that is not empty: its `file_id`, `place`, `cells`, and `fault` if it has one."""
+
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, rf"(?s)\A{_QUOTED}(.*)", n) for n in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), plain).otherwise(field)
+
+    lines = spark.read.text(path, pathGlobFilter=suffix_pattern(_SUFFIX), recursiveFileLookup=True)
+    line = F.concat("value", F.lit(","))
+    is_open = line.contains('"') & ~line.rlike(rf"\A(?:{_FIELD})*+\z")
+    fault = F.when(~F.is_valid_utf8("value"), "file is not UTF-8").when(
+        is_open, "a line ends inside quotes, which a split read cannot follow"
+    )
+    return lines.where(F.col("value") != "").select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_id"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.transform(F.regexp_extract_all(line, F.lit(rf"\G{_FIELD}")), unquoted).alias("cells"),
+        fault.alias("fault"),
+    )
+
+
+def _judge(layouts: DataFrame, feed: Feed) -> DataFrame:
+    damage = F.coalesce(
+        F.when(F.col("header").isNull(), PASSED_OVER),
+        "fault",
+        F.when(F.col("widest") > F.size("header"), "a record is longer than the header"),
+    )
+    lacking = F.array_join(F.array_except(F.lit(sorted(feed.required)), "header"), "|")
+    missing = F.when(damage.isNull() & (lacking != ""), lacking)
+    status = F.when(damage.isNotNull(), UNREADABLE).when(missing.isNotNull(), MISSING_COLUMN)
+    lack = F.concat(F.lit("header lacks "), F.replace(missing, F.lit("|"), F.lit(", ")))
+    return layouts.select(
+        "file_id",
+        "file_name",
+        "run_date",
+        status.otherwise(OK).alias("status"),
+        missing.alias("missing_columns"),
+        F.coalesce(damage, lack).alias("reason"),
+        "header",
+        "header_place",
+    )

@@ -1,22 +1,21 @@
 """Daily drops: all three feeds in the formats in which they are delivered."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.feeds import FEEDS, SOURCE_ORDER, InputError
 from martloom.operators.stacking import stack, stack_labelled
 from martloom.sources.csv_files import scan_csv_files
 from martloom.sources.rpc import scan_pages
-from martloom.sources.scans import OK, Scan, describe_rejected
+from martloom.sources.scans import OK, Scan, report_rejected
 from martloom.sources.tables import read_table
 from martloom.sources.workbooks import scan_workbooks
 from martloom.storage.concurrency import for_each
 from martloom.storage.folders import Folder
-from martloom.storage.tables import VersionedTable
 
 _TABLES = {
     "catalog": "catalog_responses",
@@ -26,6 +25,14 @@ _TABLES = {
 _SCANNERS = {"catalog": scan_pages, "sales": scan_workbooks, "inventory": scan_csv_files}
 
 
+class UnsoundDelivery(InputError):
+    """Some feeds are `absent`, or have `rejected` inputs, which are counted by feed."""
+
+    def __init__(self, message: str, absent: Sequence[str], rejected: Mapping[str, int]):
+        super().__init__(message)
+        self.absent, self.rejected = absent, rejected
+
+
 @dataclass(frozen=True)
 class Drops:
     """Catalog responses, sales workbooks and stock files. Each `run_date` is a complete input."""
@@ -55,24 +62,30 @@ class Drops:
         )
 
     def load(self, day: date, report_folder: Folder) -> dict[str, DataFrame]:
-        """The three raw tables of one day, or an `InputError` if the day is not ready.
-
-        The error names the first rejected inputs. A table in `report_folder` lists them all.
-        """
+        """The three raw tables of one day. See `require_sound` for a day that is not ready."""
         scans = self.on(day).scan(keep=True)
-        state = readiness(scans).first()
-        if state is not None and state.is_ready:
-            return raw_tables(scans)
-        faults = [f"no {feed} input" for feed in FEEDS if not state or feed not in state.sources]
-        if state and state.rejected:
-            verdicts = verdicts_of(scans, "input_name", "run_date", "status", "reason")
-            report = VersionedTable(report_folder)
-            report.replace(verdicts.where(F.col("status") != OK))
-            faults += [f"rejected inputs: {state.rejected}", *describe_rejected(report.read())]
-        raise InputError("; ".join(faults))
-
-
-def verdicts_of(scans: Mapping[str, Scan], *columns: str) -> DataFrame:
+        require_sound(scans, report_folder)
+        return raw_tables(scans)
+
+
+def require_sound(scans: Mapping[str, Scan], report_folder: Folder) -> None:
+    """Raise `UnsoundDelivery` unless all feeds delivered and nothing was rejected.
+
+    A table in `report_folder` then lists every rejected input with its reason.
+    """
+    tally = verdicts_of(scans, "status").groupBy("source").agg(F.count_if(F.col("status") != OK))
+    rejected = dict(tally.collect())
+    absent = [feed for feed in FEEDS if feed not in rejected]
+    faults = [f"no {feed} input" for feed in absent]
+    if any(rejected.values()):
+        named = F.col("input_id").cast("string"), "input_name", "run_date", "status", "reason"
+        verdicts = verdicts_of(scans, *named)
+        faults += report_rejected(verdicts.where(F.col("status") != OK), report_folder)
+    if faults:
+        raise UnsoundDelivery("; ".join(faults), absent, rejected)
+
+
+def verdicts_of(scans: Mapping[str, Scan], *columns: Column | str) -> DataFrame:
     """The given columns of all feeds' verdicts, with the feed's name as `source`."""
     return stack_labelled(
         "source", {feed: scan.verdicts.select(*columns) for feed, scan in scans.items()}

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martloom.feeds import SOURCE_ORDER, Feed, quoted
+from martloom.feeds import EXTRAS, SOURCE_ORDER, Feed, InputError, quoted
 from martloom.functions.text import null_if_token
+from martloom.operators.literals import literal_table
 from martloom.operators.sizing import spread_if_small
 from martloom.sources.scans import MISSING_COLUMN, OK, UNREADABLE, Scan
+from martloom.storage.folders import Folder
 from martloom.storage.scratch import materialize
 
 # A decoder yields a file's records with their row numbers, the header first.
@@ -26,6 +28,8 @@ Decoder = Callable[[bytes], Iterator[Record]]
 
 FILE_SCHEMA = "file_id bigint, run_date date, file_name string, content binary"
 
+PASSED_OVER = "file is empty, or its name or folder starts with _ or . so that Spark cannot open it"
+
 _IDENTITY = ("file_id", "run_date", "file_name")
 _OUTCOME = "status string, missing_columns string, reason string, row_no bigint"
 _ROWS_PER_BATCH = 10_000
@@ -39,10 +43,29 @@ class RejectedFile(Exception):
         self.verdict = {"status": status, "reason": reason, "missing_columns": missing_columns}
 
 
-def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """The files at or under `path` whose names match `pattern`, as a table of files."""
-    found = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return as_file_table(found)
+def list_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """Every file at or under `path` whose name ends in `suffix` in any case, as a table of files.
+
+    Those that Spark passes over are listed too, so that they get a verdict like any other.
+    """
+    unseen = passed_over_files(spark, path, suffix)
+    return as_file_table(_binary_files(spark, path, suffix)).unionByName(unseen)
+
+
+def passed_over_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """The empty and hidden files that Spark's readers skip without a word, with null content."""
+    everything = Folder(spark, path).leaves()
+    if not everything:
+        raise InputError(f"{path} does not exist")
+    wanted = [(name,) for name in everything if name.lower().endswith(suffix)]
+    seen = _binary_files(spark, path, suffix)
+    unseen = literal_table(spark, wanted, "path string").join(seen.select("path"), "path", "anti")
+    return as_file_table(seen.limit(0).unionByName(unseen, allowMissingColumns=True))
+
+
+def suffix_pattern(suffix: str) -> str:
+    """A glob for the names that end in `suffix` in any case."""
+    return "*" + "".join(f"[{char.lower()}{char.upper()}]" for char in suffix)
 
 
 def as_file_table(binary_files: DataFrame) -> DataFrame:
@@ -60,9 +83,11 @@ def scan_files(
 ) -> Scan:
     """Decode the files and bind their columns to the feed's by exact name, first match.
 
-    With `keep`, they are decoded now and once, for a caller that needs rows and verdicts both.
+    Cells under other names are kept in the map `EXTRAS`.
+
+    With `keep`, the files are decoded now and once, for a caller that needs rows and verdicts both.
     """
-    own = StructType.fromDDL(f"{_OUTCOME}, {feed.text_schema}")
+    own = StructType.fromDDL(f"{_OUTCOME}, {feed.text_schema}, {EXTRAS} map<string, string>")
     schema = StructType(files.select(*_IDENTITY).schema.toNullable().fields + own.fields)
     decode = partial(_decode_files, decoder, feed.columns, feed.required, to_arrow_schema(schema))
     decoded = spread_if_small(files.select(*_IDENTITY, "content"), "file_id").mapInArrow(
@@ -74,8 +99,9 @@ def scan_files(
     rows = decoded.where(F.col("status").isNull()).select(
         *_IDENTITY,
         "row_no",
-        *text_cells(feed.columns, tuple(null_tokens)),
+        *_text_cells(feed.columns, tuple(null_tokens)),
         F.struct("file_id", "row_no").alias(SOURCE_ORDER),
+        F.transform_values(EXTRAS, lambda _, cell: null_if_token(cell, null_tokens)).alias(EXTRAS),
     )
     verdicts = decoded.where(F.col("status").isNotNull()).select(
         F.col("file_id").alias("input_id"),
@@ -88,8 +114,13 @@ def scan_files(
     return Scan(rows, verdicts)
 
 
+def _binary_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    pattern = suffix_pattern(suffix)
+    return spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
 @lru_cache
-def text_cells(names: tuple[str, ...], null_tokens: tuple[str, ...]) -> tuple[Column, ...]:
+def _text_cells(names: tuple[str, ...], null_tokens: tuple[str, ...]) -> tuple[Column, ...]:
     """The named columns, with null in place of each token."""
     return tuple(null_if_token(F.col(quoted(name)), null_tokens).alias(name) for name in names)
 
@@ -114,8 +145,10 @@ def _decode_files(
 
 
 def _decode(
-    decoder: Decoder, content: bytes, columns: Sequence[str], required: Sequence[str]
+    decoder: Decoder, content: bytes | None, columns: Sequence[str], required: Sequence[str]
 ) -> tuple[list[dict[str, pa.Array]], dict[str, str | None]]:
+    if content is None:
+        return [], {"status": UNREADABLE, "reason": PASSED_OVER}
     try:
         return list(_bind(decoder(content), columns, required)), {"status": OK}
     except RejectedFile as rejection:
@@ -132,11 +165,17 @@ def _bind(
 ) -> Iterator[dict[str, pa.Array]]:
     _, header = next(records)
     places = {name: header.index(name) for name in columns if name in header}
+    others = {name or "": header.index(name) for name in header if name not in places}
     while chunk := list(islice(records, _ROWS_PER_BATCH)):
-        yield {"row_no": pa.array([row_no for row_no, _ in chunk], pa.int64())} | {
-            name: pa.array([row[at] if at < len(row) else None for _, row in chunk], pa.string())
+        row_numbers, rows = zip(*chunk)
+        arrays = {"row_no": pa.array(row_numbers, pa.int64())} | {
+            name: pa.array([row[at] if at < len(row) else None for row in rows], pa.string())
             for name, at in places.items()
         }
+        if others:
+            extras = [[(n, row[at]) for n, at in others.items() if at < len(row)] for row in rows]
+            arrays[EXTRAS] = pa.array(extras, pa.map_(pa.string(), pa.string()))
+        yield arrays
     # Checked last, so that a file that is also damaged is reported as damaged.
     if missing := sorted(set(required) - places.keys()):
         raise RejectedFile(MISSING_COLUMN, f"header lacks {', '.join(missing)}", "|".join(missing))

@@ -1,34 +1,45 @@
 """The three feeds straight from where they live: the catalog service, workbooks and CSV files."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.feeds import SALES, SOURCE_ORDER, InputError
-from martloom.sources.csv_files import read_csv_text
+from martloom.feeds import EXTRAS
+from martloom.sources.csv_files import scan_csv_folder
+from martloom.sources.drops import raw_tables, require_sound
 from martloom.sources.files import list_files
-from martloom.sources.scans import describe_rejected
-from martloom.sources.service import Transport, fetch_catalog
+from martloom.sources.scans import Scan
+from martloom.sources.service import Transport, scan_service
 from martloom.sources.workbooks import scan_workbooks
-from martloom.storage.scratch import materialize
-
-
-def load_sources(
-    spark: SparkSession, catalog_service: Transport, workbooks: str, stock_files: str
-) -> dict[str, DataFrame]:
-    """The raw tables `catalog`, `sales` and `inventory`. Each path is a file or a folder."""
-    # Stored, so that the service is asked only once however often the table is read.
-    catalog = materialize(fetch_catalog(spark, catalog_service))
-    return {
-        "catalog": catalog.withColumnRenamed("record_offset", SOURCE_ORDER),
-        "sales": read_sales_workbooks(spark, workbooks),
-        "inventory": read_csv_text(spark, stock_files),
-    }
-
-
-def read_sales_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The sales lines of all workbooks at or under `path`, or an `InputError` if any is unfit."""
-    scan = scan_workbooks(list_files(spark, path, "*.xlsx"), keep=True)
-    if faults := describe_rejected(scan.rejected):
-        raise InputError("; ".join(faults))
-    if scan.verdicts.isEmpty():
-        raise InputError(f"no workbook in {path}")
-    return scan.rows.select(*SALES.columns, SOURCE_ORDER)
+from martloom.storage.concurrency import for_each
+from martloom.storage.folders import Folder
+
+
+@dataclass(frozen=True)
+class LiveSources:
+    """A way to reach the service, and a file or folder each of workbooks and of stock files.
+
+    For `split_csv`, see `scan_csv_folder`.
+    """
+
+    spark: SparkSession
+    catalog_service: Transport
+    workbooks: str
+    stock_files: str
+    split_csv: bool = False
+
+    def scan(self) -> dict[str, Scan]:
+        """Read every page and file now and once, also when another has already been rejected."""
+        spark, split = self.spark, self.split_csv
+        readers = {
+            "catalog": lambda: scan_service(spark, self.catalog_service),
+            "sales": lambda: scan_workbooks(list_files(spark, self.workbooks, ".xlsx"), keep=True),
+            "inventory": lambda: scan_csv_folder(spark, self.stock_files, splittable=split),
+        }
+        return for_each(spark, readers, lambda _, read: read())
+
+    def load(self, report_folder: Folder) -> dict[str, DataFrame]:
+        """The three raw tables with the senders' extra columns. See `require_sound` for faults."""
+        scans = self.scan()
+        require_sound(scans, report_folder)
+        return raw_tables(scans, EXTRAS)

@@ -1,7 +1,5 @@
 """Ready-made queries that read and check the delivered inputs in a data folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.feeds import CATALOG, INVENTORY, SALES
@@ -9,13 +7,10 @@ from martloom.sources.csv_files import scan_csv_files
 from martloom.sources.drops import Drops, verdicts_of
 from martloom.sources.lookups import answer_lookups
 from martloom.sources.rpc import response_records, scan_pages
-from martloom.sources.scans import Scan, describe_rejected
+from martloom.sources.scans import report_rejected
 from martloom.sources.tables import read_table
 from martloom.sources.workbooks import scan_workbooks
 from martloom.storage.scratch import output_folder
-from martloom.storage.tables import VersionedTable
-
-logger = logging.getLogger(__name__)
 
 
 def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +29,7 @@ def scan_catalog_pages(
 ) -> DataFrame:
     """Assemble each day's raw catalog from its pages, and report the pages that failed."""
     scan = scan_pages(read_table(spark, data_dir, "catalog_responses"), keep=True)
-    _report_rejected(spark, scan, output_dir, "failed_pages")
+    report_rejected(scan.rejected, output_folder(spark, output_dir) / "failed_pages")
     return scan.rows.select("run_date", "page_offset", "record_no", *CATALOG.columns)
 
 
@@ -43,7 +38,7 @@ def scan_sales_workbooks(
 ) -> DataFrame:
     """Read the sales sheet of every workbook as text, and report the rejected workbooks."""
     scan = scan_workbooks(read_table(spark, data_dir, "sales_workbooks"), keep=True)
-    _report_rejected(spark, scan, output_dir, "rejected_workbooks")
+    report_rejected(scan.rejected, output_folder(spark, output_dir) / "rejected_workbooks")
     return scan.rows.select("file_id", "row_no", "run_date", *SALES.columns)
 
 
@@ -52,7 +47,7 @@ def scan_inventory_files(
 ) -> DataFrame:
     """Read every warehouse CSV file as text, by its own header, and report the rejected files."""
     scan = scan_csv_files(read_table(spark, data_dir, "inventory_files"), keep=True)
-    _report_rejected(spark, scan, output_dir, "rejected_stock_files")
+    report_rejected(scan.rejected, output_folder(spark, output_dir) / "rejected_stock_files")
     return scan.rows.select("file_id", "row_no", "run_date", *INVENTORY.columns)
 
 
@@ -60,11 +55,3 @@ def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a table of single-product requests from the raw catalog."""
     lookups = read_table(spark, data_dir, "product_lookups")
     return answer_lookups(lookups, read_table(spark, data_dir, "catalog_extract"))
-
-
-def _report_rejected(spark: SparkSession, scan: Scan, output_dir: str | None, name: str) -> None:
-    report = VersionedTable(output_folder(spark, output_dir) / name).draft(scan.rejected)
-    has_rejects = bool(describe_rejected(report.rows))
-    report.commit()
-    if has_rejects:
-        logger.warning("All rejected inputs are listed in %s", report.target.path)

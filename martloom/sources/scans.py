@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martloom.storage.folders import Folder
+from martloom.storage.tables import VersionedTable
+
 logger = logging.getLogger(__name__)
 
 OK = "ok"
@@ -35,10 +38,17 @@ class Scan:
         return self.verdicts.where(F.col("status") != OK)
 
 
-def describe_rejected(rejected: DataFrame) -> list[str]:
-    """Log and return a line for each of the first few rejected inputs."""
-    examples = rejected.orderBy("run_date", "input_name").limit(_MOST_EXAMPLES).collect()
-    lines = [f"{row.input_name} of {row.run_date}: {row.status} ({row.reason})" for row in examples]
-    for line in lines:
-        logger.warning("Rejected %s", line)
+def report_rejected(rejected: DataFrame, folder: Folder) -> list[str]:
+    """Store every rejected input with its reason as a table, and log and return a short account.
+
+    The account names the first few, and says how many there are and where they are all listed.
+    """
+    report = VersionedTable(folder)
+    report.replace(rejected)
+    stored = report.read()
+    examples = stored.orderBy("run_date", "input_name").limit(_MOST_EXAMPLES).collect()
+    lines = [f"{row.input_name}: {row.status} ({row.reason})" for row in examples]
+    if lines:
+        lines.append(f"{stored.count()} in all, listed in {report.location()}")
+        logger.warning("Rejected %s", "; ".join(lines))
     return lines

@@ -14,13 +14,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.feeds import InputError
+from martloom.feeds import CATALOG, EXTRAS, SOURCE_ORDER, InputError
+from martloom.operators.literals import literal_table
 from martloom.sources.rpc import PAGE_METHOD, page_fault, unwrap_responses
+from martloom.sources.scans import API_ERROR, OK, UNREADABLE, Scan
+from martloom.sources.verbatim_json import as_text, parse_verbatim
+from martloom.storage.scratch import materialize
 
-Transport = Callable[[str], str]
+Transport = Callable[[str], str | None]
 
 PAGE_SIZE = 100
 
+_OWN_MEMBERS = frozenset(CATALOG.columns)
+_RESPONSES = f"page_offset long, body string, {EXTRAS} array<map<string, string>>"
+_FAULTS = "page_offset long, status string, reason string"
+
+
+class _BadPage(Exception):
+    """The search for the end met a page that is none. The arguments are a row of `_FAULTS`."""
+
 
 @dataclass(frozen=True)
 class HttpTransport:
@@ -45,31 +57,62 @@ def fetch_catalog(
 ) -> DataFrame:
     """Every record of the service as text, with its place in the listing as `record_offset`.
 
+    A bad page at any offset raises an `InputError` with the service's message. See `scan_service`.
+    """
+    scan = scan_service(spark, transport, page_size, readers)
+    if fault := scan.rejected.orderBy("input_id").first():
+        raise InputError(f"catalog page at {fault.input_id} failed: {fault.reason}")
+    return scan.rows.select(F.col(SOURCE_ORDER).alias("record_offset"), *CATALOG.columns)
+
+
+def scan_service(
+    spark: SparkSession,
+    transport: Transport,
+    page_size: int = PAGE_SIZE,
+    readers: int | None = None,
+) -> Scan:
+    """Ask for every page now and once, and give the records and a verdict on each page.
+
     The service tells no total, so a search of about 2 log2(pages) requests finds the end first.
     The pages are then shared evenly among `readers` tasks, by default one per core, which bounds
     the load on the service. The catalog must hold still while it is read.
 
-    An error response fails the read with the service's message. So does a page that is short of
-    records before the end, which would otherwise leave a silent hole in the catalog.
+    A page that is short of records before the end is rejected, since it would leave a silent hole
+    in the catalog. If the search itself meets a bad page, the end is unknown and nothing is read.
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    pages = _count_pages(transport, page_size)
-    tasks = max(1, min(pages, readers or spark.sparkContext.defaultParallelism))
-    responses = spark.range(0, pages * page_size, page_size, tasks).mapInArrow(
-        partial(_request_pages, transport, page_size), "page_offset long, body string"
-    )
+    try:
+        count, search_faults = max(_count_pages(transport, page_size), 1), []
+    except _BadPage as fault:
+        count, search_faults = 0, [fault.args]
+    tasks = max(1, min(count, readers or spark.sparkContext.defaultParallelism))
+    offsets = spark.range(0, count * page_size, page_size, tasks)
+    responses = offsets.mapInArrow(partial(_request_pages, transport, page_size), _RESPONSES)
 
     offset = F.col("page_offset")
-    has_hole = (offset < (pages - 1) * page_size) & (F.size("records") != page_size)
-    fault = F.coalesce(page_fault(), F.when(has_hole, f"it does not hold {page_size} records"))
-    failure = F.raise_error(F.format_string("catalog page at %d failed: %s", offset, fault))
-    records = F.when(fault.isNull(), F.col("records")).otherwise(failure)
-    return (
-        unwrap_responses(responses)
-        .select(offset, F.posexplode(records).alias("place", "record"))
-        .select((offset + F.col("place")).alias("record_offset"), "record.*")
+    has_hole = (offset < (count - 1) * page_size) & (F.size("records") != page_size)
+    reason = F.coalesce(page_fault(), F.when(has_hole, f"it does not hold {page_size} records"))
+    status = F.when(reason.isNull(), OK).when(F.col("outcome") == "error", API_ERROR)
+    judged = {"status": status.otherwise(UNREADABLE), "reason": reason}
+    pages = materialize(unwrap_responses(responses).withColumns(judged))
+
+    listed = F.posexplode(F.arrays_zip("records", EXTRAS)).alias("place", "entry")
+    rows = (
+        pages.where(F.col("status") == OK)
+        .select(offset, listed)
+        .select("entry.records.*", (offset + F.col("place")).alias(SOURCE_ORDER), f"entry.{EXTRAS}")
+    )
+    outcomes = pages.select(offset, *judged).union(literal_table(spark, search_faults, _FAULTS))
+    verdicts = outcomes.select(
+        offset.alias("input_id"),
+        F.format_string("page at offset %d", offset).alias("input_name"),
+        F.lit(None).cast("date").alias("run_date"),
+        "status",
+        F.lit(None).cast("string").alias("missing_columns"),
+        "reason",
     )
+    return Scan(rows, verdicts)
 
 
 def _page_request(offset: int, limit: int) -> str:
@@ -80,12 +123,16 @@ def _page_request(offset: int, limit: int) -> str:
 def _count_pages(transport: Transport, page_size: int) -> int:
     def is_past_end(page: int) -> bool:
         offset = page * page_size
-        match json.loads(transport(_page_request(offset, page_size))):
-            case {"error": {"message": message}}:
-                raise InputError(f"catalog page at {offset} failed: {message}")
+        try:
+            response = json.loads(transport(_page_request(offset, page_size)) or "")
+        except (OSError, ValueError) as fault:
+            raise _BadPage(offset, UNREADABLE, f"{type(fault).__name__}: {fault}") from fault
+        match response:
+            case {"error": {"message": message}} | {"error": message} if message is not None:
+                raise _BadPage(offset, API_ERROR, str(message))
             case {"result": list(records)}:
                 return not records
-        raise InputError(f"catalog page at {offset} failed: the response holds no page")
+        raise _BadPage(offset, UNREADABLE, "the response holds no page")
 
     filled, probe = 0, 0
     while not is_past_end(probe):
@@ -98,5 +145,19 @@ def _request_pages(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for offset in batch["id"].to_pylist():
-            body = pa.array([transport(_page_request(offset, page_size))], pa.string())
-            yield pa.record_batch({"page_offset": [offset], "body": body})
+            body = transport(_page_request(offset, page_size))
+            extras = pa.array([_extra_members(body)], pa.list_(pa.map_(pa.string(), pa.string())))
+            yield pa.record_batch(
+                {"page_offset": [offset], "body": pa.array([body], pa.string()), EXTRAS: extras}
+            )
+
+
+def _extra_members(body: str | None) -> list[list[tuple[str, str | None]]]:
+    """For each record of a page, its members beyond the standard ones. Other bodies have none."""
+    try:
+        return [
+            [(name, as_text(cell)) for name, cell in record.items() if name not in _OWN_MEMBERS]
+            for record in parse_verbatim(body)["result"]
+        ]
+    except (ValueError, TypeError, KeyError, AttributeError):
+        return []

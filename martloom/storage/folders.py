@@ -33,6 +33,19 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def leaves(self) -> list[str]:
+        """The full path of every file and empty folder at or under this path, hidden ones too."""
+        file_system, pattern = self._resolve()
+        hadoop, scala = self.spark._jvm.org.apache.hadoop.fs, self.spark._jvm.scala
+        found: set[str] = set()
+        # A whole level comes over as one text, since asking for each entry would be slow.
+        while entries := file_system.globStatus(pattern):
+            paths = scala.Predef.genericWrapArray(hadoop.FileUtil.stat2Paths(entries))
+            level = paths.mkString("\0").split("\0")
+            found = found - {path.rpartition("/")[0] for path in level} | set(level)
+            pattern = hadoop.Path(pattern, "*")
+        return sorted(found)
+
     def new_draft(self) -> "Folder":
         """An unused path in this folder that Spark's readers pass over until it is committed."""
         return self / "_drafts" / uuid4().hex
@@ -66,6 +79,15 @@ class Folder:
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of one small UTF-8 file."""
+        file_system, path = (self / name)._resolve()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

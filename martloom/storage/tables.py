@@ -51,7 +51,7 @@ class VersionedTable:
         version = self.version()
         if version is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        return self._folder_of(version).uri()
+        return self.folder_of(version).uri()
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.parquet(self.location())
@@ -61,12 +61,12 @@ class VersionedTable:
         if version is None:
             version = (self.version() or 0) + 1
         folder = self.folder.new_draft()
-        return Draft(write_and_read(rows, folder), folder, self._folder_of(version))
+        return Draft(write_and_read(rows, folder), folder, self.folder_of(version))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         self.draft(rows, version).commit()
 
-    def _folder_of(self, version: int) -> Folder:
+    def folder_of(self, version: int) -> Folder:
         return self.folder / f"v{version:08d}"
 
 
@@ -120,16 +120,21 @@ class AppendTable:
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all."""
+        return self.read_with_loads(loads).drop("load")
+
+    def read_with_loads(self, loads: Sequence[int] | None = None) -> DataFrame:
+        """As `read`, with the number of each row's `load`."""
         spark = self.folder.spark
         paths = [self._folder_of(load).path for load in (self.loads() if loads is None else loads)]
         reader = spark.read.option("basePath", self.folder.path)
         if self.schema is None:
             if not paths:
                 raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-            return reader.parquet(*paths).drop("load")
+            return reader.parquet(*paths)
+        schema = StructType(list(self.schema)).add("load", "long")
         if not paths:
-            return literal_table(spark, [], self.schema)
-        return reader.schema(self.schema).parquet(*paths).select(*map(quoted, self.schema.names))
+            return literal_table(spark, [], schema)
+        return reader.schema(schema).parquet(*paths).select(*map(quoted, schema.names))
 
     def _folder_of(self, load: int) -> Folder:
         return self.folder / f"load={load}"

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from martloom.feeds import INVENTORY, SALES, SOURCE_ORDER
 from martloom.session import temporary_settings
-from martloom.sources.files import as_file_table
+from martloom.sources.files import as_file_table, suffix_pattern
 from martloom.storage.folders import Folder
+from martloom.storage.scratch import scratch_scope
 
 SALES_LINES = f"{SOURCE_ORDER} bigint, {SALES.text_schema}"
 STOCK_COUNTS = f"count_id bigint, {INVENTORY.text_schema}"
@@ -33,23 +34,29 @@ def arriving_rows(
 
 
 def arriving_files(
-    spark: SparkSession, path: str, pattern: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, suffix: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that land under `path`, as a stream in the shape of a table of files.
+    """The files with `suffix` that land under `path`, as a stream shaped like a table of files.
 
-    Spark reads a path only once, so a file that is sent again must land in a new subfolder.
+    Spark reads a path only once, so a file that is sent again must land in a new subfolder. It
+    passes over empty and hidden files, which only `list_files` shows.
     """
     reader = _reader(spark, _BINARY_FILES, files_per_batch)
-    return as_file_table(reader.load(path, "binaryFile", pathGlobFilter=pattern))
+    return as_file_table(reader.load(path, "binaryFile", pathGlobFilter=suffix_pattern(suffix)))
 
 
 def drain(
     stream: DataFrame, store_batch: Callable[[DataFrame, int], None], job_folder: Folder
 ) -> None:
     """Hand every batch that the job has not finished to `store_batch`, with its number."""
+
+    def store_and_release(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            store_batch(batch, number)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(store_batch)
+        .foreachBatch(store_and_release)
         .option("checkpointLocation", (job_folder / "progress").path)
         .trigger(availableNow=True)
     )

@@ -6,7 +6,7 @@ it can add up before the shuffle, and an id is new if all its sightings are in t
 A batch costs the same however many sales are already stored.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,10 @@ from martloom.streaming.arrivals import drain
 
 
 def drain_new_sales(
-    raw_stream: DataFrame, store: Callable[[DataFrame, int], bool], job_folder: Folder
+    raw_stream: DataFrame,
+    store: Callable[[DataFrame, int], bool],
+    job_folder: Folder,
+    date_formats: Sequence[str] = (),
 ) -> None:
     """Hand the clean sales of each batch that no earlier batch had to `store`, with its number.
 
@@ -32,7 +35,7 @@ def drain_new_sales(
     )
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        if not store(parse_sales(_first_sightings(batch)), number):
+        if not store(parse_sales(_first_sightings(batch), date_formats), number):
             # The state moves on only when the batch is computed.
             batch.write.format("noop").mode("append").save()
 

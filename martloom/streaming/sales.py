@@ -4,6 +4,8 @@ If lines arrive in source order, each table equals its batch twin over all of th
 line of an id that arrived first is the one that counts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +27,16 @@ _SUBTOTAL_KEYS = ("product_code", "region")
 class ProductJob:
     """The product table, refreshed from new sales without reading the old ones again."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, date_formats: Sequence[str] = ()):
         self._folder = folder
+        self._date_formats = date_formats
         self._subtotals = VersionedTable(folder / "subtotals")
         self._products = VersionedTable(folder / "products")
 
     def catch_up(self, raw_stream: DataFrame, catalog: DataFrame, stock_totals: DataFrame) -> None:
         """Store the new sales, and rebuild the table on this catalog and stock even without any."""
         sales = AppendTable(self._folder / "sales", parse_sales(raw_stream).schema)
-        drain_new_sales(raw_stream, sales.append, self._folder)
+        drain_new_sales(raw_stream, sales.append, self._folder, self._date_formats)
         sales_totals = summarize_subtotals(self._folded_subtotals(sales))
         self._products.replace(
             unify_products(catalog, sales_totals, stock_totals).drop(SOURCE_ORDER)
@@ -59,8 +62,9 @@ class ProductJob:
 class TransactionJob:
     """The transaction table, to which each sale is appended once with its product's attributes."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, date_formats: Sequence[str] = ()):
         self._folder = folder
+        self._date_formats = date_formats
         self._transactions = AppendTable(folder / "transactions")
 
     def catch_up(self, raw_stream: DataFrame, catalog: DataFrame) -> None:
@@ -72,7 +76,7 @@ class TransactionJob:
                 sales = materialize(sales)
             return self._transactions.append(enrich_sales(sales, catalog).drop(SOURCE_ORDER), batch)
 
-        drain_new_sales(raw_stream, store, self._folder)
+        drain_new_sales(raw_stream, store, self._folder, self._date_formats)
 
     def read(self) -> DataFrame:
         return self._transactions.read()
@@ -81,12 +85,13 @@ class TransactionJob:
 class WeeklyRevenueJob:
     """Sales, units and revenue per region and week. A late sale updates its own week."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, date_formats: Sequence[str] = ()):
         self._folder = folder
+        self._date_formats = date_formats
         self._totals = VersionedTable(folder / "totals")
 
     def catch_up(self, raw_stream: DataFrame) -> None:
-        drain_new_sales(raw_stream, self._add, self._folder)
+        drain_new_sales(raw_stream, self._add, self._folder, self._date_formats)
 
     def read(self) -> DataFrame:
         return self._totals.read()

@@ -1,5 +1,7 @@
 """Tables that follow a stream of raw stock counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ def _latest_count_table(folder: Folder) -> KeyedTable:
 class CurrentStockJob:
     """The latest count of each location. A late count of an earlier day never overwrites it."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, date_formats: Sequence[str] = ()):
         self._folder = folder
+        self._date_formats = date_formats
         self._stock = _latest_count_table(folder / "stock")
         self.set_aside = AppendTable(folder / "incomplete_counts")
 
@@ -30,8 +33,8 @@ class CurrentStockJob:
         return self._stock.read().select(*CLEAN_INVENTORY_COLUMNS, "count_id")
 
     def _store(self, raw_counts: DataFrame, batch: int) -> None:
-        self._stock.upsert(usable_counts(raw_counts))
-        self.set_aside.append(raw_counts.where(~is_usable_count()), batch)
+        self._stock.upsert(usable_counts(raw_counts, self._date_formats))
+        self.set_aside.append(raw_counts.where(~is_usable_count(self._date_formats)), batch)
 
 
 class ReorderAlertJob:
@@ -41,8 +44,9 @@ class ReorderAlertJob:
     than the location's latest, is ignored.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, date_formats: Sequence[str] = ()):
         self._folder = folder
+        self._date_formats = date_formats
         self._latest = _latest_count_table(folder / "latest_counts")
         self._alerts = AppendTable(folder / "alerts")
 
@@ -55,7 +59,7 @@ class ReorderAlertJob:
     def _store(self, raw_counts: DataFrame, batch: int) -> None:
         levels = ("stock_on_hand", "reorder_point", "below_reorder")
         counts = (
-            usable_counts(raw_counts)
+            usable_counts(raw_counts, self._date_formats)
             .where(F.col("reorder_point").isNotNull())
             .select(*LOCATION, "count_id", "count_day", *levels)
         )

@@ -1,5 +1,7 @@
 """Clean sales from workbooks that field offices send again every day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from martloom.model.sales import CLEAN_SALES_COLUMNS, clean_sales
 from martloom.sources.scans import OK
 from martloom.sources.workbooks import scan_workbooks
 from martloom.storage.folders import Folder
-from martloom.storage.tables import AppendTable, KeyedTable
+from martloom.storage.tables import AppendTable, KeyedTable, VersionedTable
 from martloom.streaming.arrivals import drain
 
 
@@ -16,24 +18,34 @@ class WorkbookJob:
 
     Each batch's rows are stored as they are, and a register says which version of a name is the
     current one. Replacing a file thus changes one row of the register and rewrites no sales.
+    The clean table is built from them once per catch-up, however many batches that had.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, date_formats: Sequence[str] = ()):
         newest = [F.desc("run_date"), F.desc("file_id"), F.desc("batch")]
         self._folder = folder
+        self._date_formats = date_formats
         self._rows = AppendTable(folder / "rows")
+        self._sales = VersionedTable(folder / "sales")
         self._register = KeyedTable(folder / "current_files", ["file_name"], newest)
         self.quarantine = AppendTable(folder / "quarantine")
 
     def catch_up(self, file_stream: DataFrame) -> None:
+        """Take in the new files, and store the clean table as of the last batch."""
         drain(file_stream, self._store, self._folder)
+        if (last_batch := max(self._rows.loads(), default=None)) != self._sales.version():
+            self._sales.replace(self._current_sales(), version=last_batch)
 
     def read(self) -> DataFrame:
         """The clean sales of all current versions, each with the `file_id` it came from."""
+        return self._sales.read()
+
+    def _current_sales(self) -> DataFrame:
         current = self._register.read().select("file_id", "batch")
         batches = [row.batch for row in current.select("batch").distinct().collect()]
         rows = self._rows.read(batches or None).join(current, ["file_id", "batch"], "left_semi")
-        return clean_sales(rows).select(*CLEAN_SALES_COLUMNS, "file_id")
+        sales = clean_sales(rows, date_formats=self._date_formats)
+        return sales.select(*CLEAN_SALES_COLUMNS, "file_id")
 
     def _store(self, files: DataFrame, batch: int) -> None:
         scan = scan_workbooks(files, keep=True)

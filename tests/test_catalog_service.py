@@ -4,7 +4,6 @@ import io
 import json
 
 import pytest
-from pyspark.errors import PySparkException
 
 from martloom.feeds import CATALOG, InputError
 from martloom.sources import queries, service
@@ -116,19 +115,27 @@ def test_the_whole_catalog_is_fetched(spark, count, page_size):
 
 
 @pytest.mark.parametrize(
-    ("offset", "body", "error", "message"),
+    ("offset", "body", "message"),
     [
-        (0, failure("store is busy"), InputError, "store is busy"),
-        (20, failure("store is busy"), PySparkException, "page at 20 failed: store is busy"),
-        (20, page(products(3)), PySparkException, "does not hold 10 records"),
+        (0, failure("store is busy"), "store is busy"),
+        (20, failure("store is busy"), "page at 20 failed: store is busy"),
+        (20, page(products(3)), "does not hold 10 records"),
+        (20, '{"result": [', "page at 20 failed: the response is malformed"),
+        (30, '{"result": [', "page at 30 failed"),
     ],
-    ids=["error on the first page", "error on a later page", "short page"],
+    ids=["first page", "later page", "short page", "cut off", "cut off during the search"],
 )
-def test_a_bad_page_fails_the_fetch(spark, offset, body, error, message):
-    with pytest.raises(error, match=message):
+def test_a_bad_page_fails_the_fetch(spark, offset, body, message):
+    with pytest.raises(InputError, match=message):
         service.fetch_catalog(spark, catalog_service(products(95), {offset: body}), 10).count()
 
 
+def test_extra_members_keep_their_spelling(spark):
+    body = '{"result": [{"unit_cost": 1, "size": 1.50, "tags": ["ü", {"n": 1E3}], "new": true}]}'
+    (row,) = service.scan_service(spark, catalog_service([], {0: body})).rows.collect()
+    assert row.sender_extras == {"size": "1.50", "tags": '["ü",{"n":1E3}]', "new": "true"}
+
+
 def test_http_transport_posts_the_request(monkeypatch):
     sent = []
 

@@ -8,15 +8,14 @@ from zipfile import ZipFile
 
 import pandas as pd
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from martloom.feeds import INVENTORY, SALES, Feed, InputError
 from martloom.functions.text import NULL_TOKENS
 from martloom.session import temporary_settings
 from martloom.sources import queries
-from martloom.sources.csv_files import read_csv_text, scan_csv_files
-from martloom.sources.live import read_sales_workbooks
+from martloom.sources.csv_files import scan_csv_files, scan_csv_folder
+from martloom.sources.files import list_files
 from martloom.sources.workbooks import scan_workbooks
 from martloom.storage.tables import VersionedTable
 from tests.support.compare import assert_same_rows
@@ -166,46 +165,64 @@ def test_stored_workbooks_match_a_second_reading(spark, medium_dir):
     assert_same_rows(queries.scan_sales_workbooks(spark, medium_dir).collect(), expected)
 
 
-def test_a_folder_of_workbooks_must_be_filled_and_sound(spark, tmp_path):
-    with pytest.raises(InputError, match="no workbook"):
-        read_sales_workbooks(spark, str(tmp_path))
-    (tmp_path / "north.xlsx").write_bytes(workbook(HEADER, sheet="Export"))
-    with pytest.raises(InputError, match="north.xlsx .* missing_sheet"):
-        read_sales_workbooks(spark, str(tmp_path))
+def outcomes_by_name(scanned):
+    """Per file name: its rows of `a`, `b` and any extra cells, or else its status."""
+    outcomes = {
+        row.input_name: [] if row.status == "ok" else row.status
+        for row in scanned.verdicts.collect()
+    }
+    for row in scanned.rows.orderBy("src_order").collect():
+        outcomes[row.file_name].append((row.a, row.b, *sorted((row.sender_extras or {}).items())))
+    return outcomes
 
 
-def test_plain_csv_is_read_as_text(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfa,b.c\n007,"x ""y"",\nz"\n\nN/A, 1 \n')
-    rows = read_csv_text(spark, str(tmp_path)).orderBy("src_order").drop("src_order")
-    assert rows.columns == ["a", "b.c"]
-    assert rows.collect() == [("007", 'x "y",\nz'), (None, " 1 ")]
+def test_every_workbook_in_a_folder_gives_rows_or_a_verdict(spark, tmp_path):
+    sound = workbook(HEADER + sheet_row(2, "12"))
+    (tmp_path / "north 1").mkdir()
+    contents = {"north 1/a.xlsx": sound, "B.XLSX": sound, "_c.xlsx": sound, "empty.xlsx": b""}
+    for name, content in (contents | {"d.xlsx": workbook("", sheet="X"), "e.txt": b"x"}).items():
+        (tmp_path / name).write_bytes(content)
+    assert outcomes_by_name(scan_workbooks(list_files(spark, str(tmp_path), ".xlsx"), FEED)) == {
+        "a.xlsx": [("1", "2")],
+        "B.XLSX": [("1", "2")],
+        "_c.xlsx": "unreadable",
+        "empty.xlsx": "unreadable",
+        "d.xlsx": "missing_sheet",
+    }
+    with pytest.raises(InputError, match="does not exist"):
+        list_files(spark, str(tmp_path / "south"), ".xlsx")
 
 
-def test_plain_csv_from_a_spreadsheet_export(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbf"a",b\r\n"x,y",\r\n\r\n1\r\na,b\r\n')
-    rows = read_csv_text(spark, str(tmp_path)).orderBy("src_order").select("a", "b")
-    assert rows.collect() == [("x,y", None), ("1", None), ("a", "b")]
+@pytest.mark.parametrize("splittable", [False, True])
+def test_csv_files_in_a_folder_follow_one_set_of_rules(spark, tmp_path, splittable):
+    files = {
+        b'\xef\xbb\xbf"a",b\r\n"x,",\r\n\r\n1\r\na,b': [("x,", None), ("1", None), ("a", "b")],
+        b'a,b\n007,"x ""y"","\n\nN/A, 1 \n  \n': [("007", 'x "y",'), (None, " 1 "), ("  ", None)],
+        b"\nb,lot.no,a,x\n2,7,1,NULL\n": [("1", "2", ("lot.no", "7"), ("x", None))],
+        b'a,b\n"x\r\ny",2\n': "unreadable" if splittable else [("x\r\ny", "2")],
+        b'a,b\n1,"open\n2,3\n4,5\n6,7': "unreadable",
+        b"a,b\n1,2\n1,200,3\n": "unreadable",
+        b"a,b\n1,2,,LOST\n": "unreadable",
+        b"a,b\n1,\xff\n": "unreadable",
+        b"a,note\n1,2\n": "missing_column",
+        b"a,b": [],
+        b"\n": "unreadable",
+        b"": "unreadable",
+    }
+    expected = {}
+    for number, (content, outcome) in enumerate(files.items()):
+        (tmp_path / f"{number} + 1%.CSV").write_bytes(content)
+        expected[f"{number} + 1%.CSV"] = outcome
+    scanned = scan_csv_folder(spark, str(tmp_path), FEED, splittable=splittable)
+    assert outcomes_by_name(scanned) == expected
 
 
 def test_files_without_open_quotes_are_split_and_keep_their_order(spark, tmp_path):
     for name, numbers in (("1.csv", range(300)), ("2.csv", range(300, 2000))):
         lines = (f'{n},5" nail,"closed, ""twice""",' for n in numbers)
-        (tmp_path / name).write_text("\n".join(["n,stray,quoted,empty", *lines]))
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_csv_text(spark, str(tmp_path))
+        (tmp_path / name).write_text("\n".join(["a,b,note,empty", *lines]))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        rows = scan_csv_folder(spark, str(tmp_path), FEED, splittable=True).rows
         assert rows.select(F.spark_partition_id()).distinct().count() > 4
-        assert [int(row.n) for row in rows.orderBy("src_order").collect()] == list(range(2000))
-
-
-def test_plain_csv_with_another_header_is_not_bound_by_position(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv_text(spark, str(tmp_path)).collect()
-
-
-@pytest.mark.parametrize("first_record", ["1,2", '"two\nlines",2'])
-def test_plain_csv_with_a_stray_comma_is_rejected(spark, tmp_path, first_record):
-    (tmp_path / "stock.csv").write_text(f"a,b\n{first_record}\n1,200,3\n")
-    with pytest.raises(InputError, match="stock.csv has a record that is longer"):
-        read_csv_text(spark, str(tmp_path))
+        assert [int(row.a) for row in rows.orderBy("src_order").collect()] == list(range(2000))
+    assert rows.select("b", "note").distinct().collect() == [('5" nail', 'closed, "twice"')]

@@ -2,21 +2,25 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from martloom import cli, plain_sql
 from martloom.plans import queries
+from martloom.plans.changes import archived_changes
 from martloom.plans.daily import catch_up
 from martloom.plans.refresh import refresh_day
-from martloom.sinks.publishing import PublishedTables
+from martloom.sinks.publishing import TABLE_NAMES, PublishedTables
 from martloom.sinks.run_log import RunLog
 from martloom.sinks.snapshots import Snapshots
 from martloom.sources import queries as scans
 from martloom.sources.drops import Drops
+from martloom.storage.folders import Folder
+from martloom.storage.scratch import scratch_folder
 from martloom.storage.tables import VersionedTable
 from tests.support import worked_example as example
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_frame, assert_same_rows
 from tests.support.deliveries import (
     catalog_service,
     delivered,
@@ -74,11 +78,13 @@ def test_a_stopped_run_is_completed_by_the_next(drops, folder, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(PublishedTables, "commit", stop)
         refresh_day(drops, FIRST, folder)
-    assert not PublishedTables(folder).table("catalog").exists()
+    assert not PublishedTables(folder).has("catalog")
 
     summary = refresh_day(drops, FIRST, folder)
     assert summary.raw_rows == {"catalog": 5, "sales": 7, "inventory": 4}
     assert summary.dataset_rows == example.EXPECTED_COUNTS
+    figures = {"returns_dropped": 1, "with_sales": 3, "catalog_only": 1, "with_inventory": 3}
+    assert summary.figures == figures
     products = PublishedTables(folder).read("unified_products")
     assert example.figures_of(products) == example.EXPECTED_PRODUCTS
     manifest = Snapshots(folder, summary.run_timestamp).read_manifest()
@@ -99,13 +105,54 @@ def test_days_run_once_each_past_failures_and_restarts(drops, folder):
     assert journal[3].error == "no catalog input; no sales input"
     assert sorted(row.run_timestamp.day for row in RunLog(folder).read().collect()) == [1, 3]
     assert (folder / "snapshots").names()[:2] == ["20250701_070000", "20250703_070000"]
-    assert PublishedTables(folder).table("catalog").version() == 2
+    assert PublishedTables(folder).version() == 2
 
 
-def test_a_day_that_turns_up_late_is_passed_over(drops, folder):
+def test_a_late_day_is_published_if_no_newer_one_is(drops, folder):
     catch_up(drops.on(BROKEN), folder)
-    (entry,) = catch_up(drops.on(FIRST, BROKEN), folder).collect()
-    assert (entry.run_timestamp.date(), entry.published_net_revenue) == (BROKEN, None)
+    late, _ = sorted(catch_up(drops.on(FIRST, BROKEN), folder).collect())
+    assert (late.status, late.published_net_revenue) == ("success", 178)
+    assert PublishedTables(folder).run_time().date() == FIRST
+
+
+def test_a_late_day_is_archived_and_journalled_behind_a_newer_one(spark, drops, drops_dir, folder):
+    scratch = Folder(spark, scratch_folder(spark, "test").path.rpartition("/")[0])
+    in_use = scratch.names()
+    catch_up(drops.on(THIRD), folder)
+    late, _ = sorted(catch_up(drops.on(FIRST, THIRD), folder).collect())
+    assert (late.run_timestamp.date(), late.status, late.catalog_rows) == (FIRST, "success", 4)
+    assert PublishedTables(folder).run_time().date() == THIRD
+    assert RunLog(folder).read().count() == 1
+    assert scratch.names() == in_use
+    assert_same_frame(archived_changes(folder, THIRD), queries.snapshot_diff(spark, drops_dir))
+
+
+def test_a_day_that_the_cluster_fails_is_left_to_be_run_again(drops, folder, monkeypatch):
+    def lose_executors(*_):
+        raise ConnectionError("executors lost")
+
+    monkeypatch.setattr(Drops, "load", lose_executors)
+    summary = refresh_day(drops, FIRST, folder)
+    assert (summary.status, summary.error) == ("error", "ConnectionError: executors lost")
+    with pytest.raises(RuntimeError, match="executors lost"):
+        catch_up(drops, folder)
+    assert folder.names() == []
+
+
+def test_a_corrected_day_keeps_archive_log_and_tables_in_step(spark, drops, folder):
+    first_file_only = drops.inputs | {"sales": drops.inputs["sales"].where("file_id = 1")}
+    refresh_day(Drops(spark, first_file_only), FIRST, folder)
+    for _ in range(2):
+        summary = refresh_day(drops, FIRST, folder)
+    snapshots = Snapshots(folder, summary.run_timestamp)
+    assert snapshots.folder.path.endswith("_r2") and snapshots.row_counts() == summary.dataset_rows
+    assert snapshots.read("unified_transactions").count() == 5
+    assert sorted(row.transaction_rows for row in RunLog(folder).read().collect()) == [1, 5]
+
+
+def test_fixed_names_show_the_latest_successful_day(spark, drops_dir):
+    seen = queries.serve_published_tables(spark, drops_dir).where("table_name = 'Product_Catalog'")
+    assert [row[2:] for row in sorted(seen.collect())] == [(FIRST, 4, 7)] * 2 + [(THIRD, 4, 6)] * 2
 
 
 def test_a_failed_refresh_gives_no_rows_and_writes_nothing(spark, drops_dir, folder):
@@ -171,6 +218,46 @@ def test_commands_from_live_sources_to_the_dashboard(folder, tmp_path, capsys, m
     assert VersionedTable(folder / "reports" / "scorecards").read().collect() == [(4, 158, 60, 1)]
 
 
+def test_command_restores_an_archived_run_only_if_it_is_whole(drops, folder, capsys):
+    published = PublishedTables(folder)
+    refresh_day(drops, FIRST, folder)
+    originals = {name: published.read(name) for name in TABLE_NAMES}
+    refresh_day(drops, THIRD, folder)
+
+    restore = ("restore", "--output", folder.path, "--run-time")
+    assert run(capsys, *restore, "2025-07-01 07:00")[0] == 0
+    for name, original in originals.items():
+        assert_same_frame(published.read(name), original)
+
+    manifest = Path(folder.path, "snapshots", "20250703_070000", "summary_20250703_070000.json")
+    manifest.with_name(f".{manifest.name}.crc").unlink()
+    manifest.write_text(json.dumps(example.EXPECTED_COUNTS | {"sales_clean": 6}))
+    assert "sales_clean has 5 records" in run(capsys, *restore, "2025-07-03 07:00")[1]["error"]
+    assert "has no snapshot" in run(capsys, *restore, "2025-07-02 07:00")[1]["error"]
+    assert (published.version(), published.run_time().date()) == (3, FIRST)
+
+
+def test_command_reports_on_a_selection_and_a_day(drops, folder, capsys):
+    refresh_day(drops, FIRST, folder)
+    request = ("report", "spring", "--output", folder.path, "--active", "true")
+    assert run(capsys, *request, "--as-of", "2024-03-31")[0] == 0
+
+    def stored(report):
+        return sorted(VersionedTable(folder / "requests" / "spring" / report).read().collect())
+
+    assert stored("scorecards") == [(3, 158, 60, 1)]
+    assert stored("days_of_cover") == [("PRD-1", 30, 10 / 180, 540), ("PRD-2", 0, 0, None)]
+
+
+def test_command_hands_its_options_to_a_query(spark, small_dir, folder, capsys):
+    paths = ("--input", small_dir, "--output", folder.path)
+    assert run(capsys, "query", "filtered_report", *paths, "--category", "Marine")[0] == 0
+    chart = spark.read.parquet(folder.path).where("report = 'revenue_by_category'")
+    assert [row.label for row in chart.collect()] == ["Marine"]
+    with pytest.raises(SystemExit):
+        run(capsys, "query", "scorecards", *paths, "--as-of", FIRST)
+
+
 def test_command_runs_a_listed_query(spark, small_dir, folder, capsys):
     assert cli.main(["list"]) == 0
     assert "scorecards" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Text rendering, snapshots, published tables and the run log."""
 
 import json
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,10 +13,10 @@ from martloom.model.datasets import count_rows
 from martloom.operators.literals import literal_table
 from martloom.session import temporary_settings
 from martloom.sinks.publishing import PublishedTables
-from martloom.sinks.rendering import render_table
+from martloom.sinks.rendering import parse_table, render_table
 from martloom.sinks.run_log import RunLog
 from martloom.sinks.snapshots import Snapshots
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_frame, assert_same_rows
 
 MONDAY, TUESDAY = datetime(2025, 6, 30, 7), datetime(2025, 7, 1, 7)
 
@@ -48,6 +49,12 @@ def test_cells_as_text(spark, kind):
         assert [row.cell for row in text.collect()] == list(cases.values())
 
 
+def test_rendered_cells_get_their_types_back(spark):
+    rows = [(float("-inf"), True, datetime(7, 1, 1)), (1e40, False, datetime(2024, 3, 10, 2, 30))]
+    typed = literal_table(spark, rows, "amount double, flag boolean, moment timestamp_ntz")
+    assert_same_frame(parse_table(render_table(typed), typed.schema), typed)
+
+
 def test_any_text_survives_a_snapshot(spark, folder):
     texts = [" x ", "a,b", '"', '\\"', "\\", "a\nb", "a\r\nb", "x\r", "#x", "é😀", "NULL", "x", "x"]
     snapshots = Snapshots(folder, MONDAY)
@@ -58,15 +65,19 @@ def test_any_text_survives_a_snapshot(spark, folder):
 
 
 def test_snapshots_are_named_by_run_and_never_change(spark, folder):
-    for run_time, size in ((MONDAY, 3), (TUESDAY, 5), (MONDAY, 9)):
-        datasets = {"full": spark.range(size), "empty": spark.range(0)}
+    for run_time, first in ((MONDAY, 0), (TUESDAY, 5), (MONDAY, 0), (MONDAY, 7), (MONDAY, 7)):
+        datasets = {"full": spark.range(first, first + 3), "empty": spark.range(0)}
         Snapshots(folder, run_time).write(datasets, count_rows(datasets))
 
-    monday = Snapshots(folder, MONDAY)
+    archive = folder / "snapshots"
+    assert archive.names()[:-1] == ["20250630_070000", "20250630_070000_r2", "20250701_070000"]
+    original = archive / "20250630_070000"
     names = ["empty_20250630_070000", "full_20250630_070000", "summary_20250630_070000.json"]
-    assert monday.folder.names() == names
-    assert json.loads(Path(monday.folder.path, names[-1]).read_text()) == {"full": 3, "empty": 0}
-    assert (monday.read("full").count(), monday.read("empty").columns) == (3, ["id"])
+    assert original.names() == names
+    assert json.loads(Path(original.path, names[-1]).read_text()) == {"full": 3, "empty": 0}
+    assert min(spark.read.csv((original / names[1]).path, header=True).collect()) == ("0",)
+    revised = Snapshots(folder, MONDAY)
+    assert (min(revised.read("full").collect()), revised.read("empty").columns) == (("7",), ["id"])
 
 
 def test_publishing_replaces_only_what_is_offered_and_all_or_nothing(spark, folder):
@@ -78,7 +89,7 @@ def test_publishing_replaces_only_what_is_offered_and_all_or_nothing(spark, fold
     published.publish({"catalog": spark.range(5), "inventory_clean": spark.range(4)})
     published.publish({"catalog": spark.range(2), "sales_clean": spark.range(9)})
     assert sizes() == (2, 4)
-    assert (folder / "tables").names() == ["Inventory_Summary", "Product_Catalog"]
+    assert not published.has("unified_products")
 
     broken = spark.range(1).select(F.raise_error("made to fail").cast("long").alias("id"))
     with pytest.raises(PySparkException):
@@ -86,12 +97,30 @@ def test_publishing_replaces_only_what_is_offered_and_all_or_nothing(spark, fold
     assert sizes() == (2, 4)
 
 
-def test_views_follow_the_published_version(spark, folder):
-    published = PublishedTables(folder)
-    for size in (5, 2):
-        published.publish({"catalog": spark.range(size)})
-        published.register("default")
-        assert spark.table("default.Product_Catalog").count() == size
+def test_views_follow_every_release_and_its_columns(spark, folder):
+    PublishedTables(folder, "served").publish({"catalog": spark.range(5)}, MONDAY)
+    assert spark.table("served.Product_Catalog").count() == 5
+
+    wider = spark.range(1).withColumn("lot. no", F.lit("x"))
+    release = PublishedTables(folder).draft({"catalog": wider, "inventory_clean": wider}, TUESDAY)
+    assert spark.table("served.Published_Run").collect() == [(MONDAY,)]
+    PublishedTables(folder).commit(release)
+    assert spark.table("served.Published_Run").collect() == [(TUESDAY,)]
+    for name in ("Product_Catalog", "Inventory_Summary"):
+        assert spark.table(f"served.{name}").first().asDict() == {"id": 0, "lot. no": "x"}
+
+
+@pytest.mark.parametrize("months", [["2025-01", "2025-02", None], [None], []])
+def test_transactions_are_divided_by_month(spark, folder, capsys, months):
+    sales = literal_table(spark, zip(months, range(3)), "sale_year_month string, id long")
+    published = PublishedTables(folder, "monthly")
+    published.publish({"unified_transactions": sales})
+    view = spark.table("monthly.Sales_Transactions")
+    assert_same_frame(published.read("unified_transactions"), sales)
+    assert_same_frame(view, sales)
+    if any(months):
+        view.where("sale_year_month = '2025-02'").explain("formatted")
+        assert re.search(r"PartitionFilters: .*2025-02", capsys.readouterr().out)
 
 
 def test_a_run_is_logged_once_whatever_the_time_zone(spark, folder):

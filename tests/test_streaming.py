@@ -12,6 +12,7 @@ from martloom import cli, plain_sql
 from martloom.model.extracts import Extracts
 from martloom.model.rollups import inventory_by_product
 from martloom.sources.files import FILE_SCHEMA
+from martloom.storage.tables import VersionedTable
 from martloom.streaming.arrivals import SALES_LINES, STOCK_COUNTS, arriving_rows
 from martloom.streaming.sales import ProductJob, TransactionJob, WeeklyRevenueJob
 from martloom.streaming.stock import CurrentStockJob, ReorderAlertJob
@@ -139,3 +140,12 @@ def test_workbooks_are_followed_as_real_files(landing, folder):
         (landing / day / "north.xlsx").write_bytes(content)
         assert cli.main(["follow", "workbooks", *paths]) == 0
     assert [row.transaction_id for row in WorkbookJob(folder).read().collect()] == ["new"]
+
+
+def test_following_reads_further_date_formats_and_names_unseen_files(landing, folder, capsys):
+    (landing / "north.XLSX").write_bytes(sales_workbook([{"sale_date": "05/03/2024"}]))
+    (landing / "south.xlsx").write_bytes(b"")
+    paths = ["--landing", str(landing), "--output", folder.path]
+    assert cli.main(["follow", "workbooks", *paths, "--date-format", "dd/MM/yyyy"]) == 0
+    assert "south.xlsx: unreadable" in capsys.readouterr().out
+    assert VersionedTable(folder / "sales").read().first().sale_year_month == "2024-03"
