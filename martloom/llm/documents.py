@@ -76,7 +76,8 @@ def join_documents(
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each row as the struct `doc`, beside its key, `text` and stored findings, null if none."""
-    return join_documents(_packed(docs), broadcast_if_small(findings), "left")
+    joined = join_documents(_packed(docs), broadcast_if_small(findings), "left")
+    return joined.withColumn("text", whole_text("doc.text"))
 
 
 def drop_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def _key_columns() -> list[Column]:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.struct("*").alias("doc"), *_key_columns(), whole_text().alias("text"))
+    return docs.select(F.struct("*").alias("doc"), *_key_columns())
 
 
 def _ids_are_unique(docs: DataFrame) -> bool:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.batches import changes, mix
-from martloom.llm.documents import key_of
+from martloom.llm.documents import distinct_texts, key_of
 
 PARCELS = "bucket long, records long, fields array<binary>"
 
@@ -58,6 +58,16 @@ class Routing:
         return self.by_hash(mix(keys[:, 0], keys[:, -1]))
 
 
+def ordered_texts(docs: DataFrame) -> DataFrame:
+    """The documents that have an id, once each and in a fixed order within each task.
+
+    Which of several copies a task settles itself, and so where each record goes, depends on that
+    order. A retried task must send every record where its first attempt did.
+    """
+    texts = distinct_texts(docs.where(F.col("doc_id").isNotNull()))
+    return texts.sortWithinPartitions(*key_of(texts))
+
+
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One parcel for each bucket that gets any of the records."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")

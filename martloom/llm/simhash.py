@@ -44,12 +44,13 @@ def near_duplicate_groups(
 
     rows = join_stored(rows, roots.toDF("fingerprint", "root"), ["fingerprint"], KEY, "left")
     rows = store(rows.withColumn("root", F.coalesce("root", "fingerprint")))
-    firsts = store(rows.groupBy("root").agg(F.min(corpus_order()).alias("first")))
-    return join_stored(rows, firsts, ["root"], KEY).select(
+    groups = rows.groupBy("root").agg(F.min(corpus_order()).alias("first"), F.count("*").alias("n"))
+    first = F.coalesce("first", corpus_order())
+    return join_stored(rows, store(groups.where(F.col("n") > 1)), ["root"], KEY, "left").select(
         *KEY,
         "fingerprint",
-        F.col("first.doc_id").alias("component_id"),
-        (corpus_order() == F.col("first")).alias("is_first"),
+        first["doc_id"].alias("component_id"),
+        (corpus_order() == first).alias("is_first"),
     )
 
 
@@ -71,8 +72,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return texts(docs).mapInArrow(work, "doc_id long, text_hash long, fingerprint long")
 
 
+@stored_result
 def close_links(distinct: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
-    """Pairs of distinct `fingerprint` values that connect what all close pairs would connect."""
+    """Pairs of distinct `fingerprint` values that connect what all close pairs would connect.
+
+    They are stored before any shuffle, since a retried task may choose another spanning forest.
+    """
     masks = block_masks(max_distance, distinct.count())
     buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     entries = distinct.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))

@@ -27,8 +27,18 @@ from martloom.llm.batches import (
     opens_group,
     places_within,
 )
-from martloom.llm.documents import bind, distinct_texts
-from martloom.llm.parcels import PARCELS, Routing, Settle, joined, loads, map_buckets, pack, settled
+from martloom.llm.documents import bind
+from martloom.llm.parcels import (
+    PARCELS,
+    Routing,
+    Settle,
+    joined,
+    loads,
+    map_buckets,
+    ordered_texts,
+    pack,
+    settled,
+)
 from martloom.llm.spans import (
     between,
     covered,
@@ -77,7 +87,7 @@ def remove_repeated_passages(
 
 @stored_result
 def _passages(docs: DataFrame, min_words: int, seed_words: int, bucket_bytes: int) -> DataFrame:
-    texts = distinct_texts(docs.where(F.col("doc_id").isNotNull()))
+    texts = ordered_texts(docs)
     routing = Routing.for_texts(texts, bucket_bytes)
     lengths = _doublings(min(seed_words, min_words), min_words)
 

@@ -31,8 +31,8 @@ from martloom.llm.batches import (
     opens_group,
     places_within,
 )
-from martloom.llm.documents import bind, distinct_texts
-from martloom.llm.parcels import PARCELS, Routing, loads, map_buckets, pack, settled
+from martloom.llm.documents import bind
+from martloom.llm.parcels import PARCELS, Routing, loads, map_buckets, ordered_texts, pack, settled
 from martloom.llm.spans import between, covered, merged_spans, span_parcels, with_spans
 from martloom.llm.staging import stored_result
 from martloom.operators.sampling import lot
@@ -196,7 +196,7 @@ class _Snippets:
 
 @stored_result
 def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
-    texts = distinct_texts(docs.where(F.col("doc_id").isNotNull()))
+    texts = ordered_texts(docs)
     layout = _Snippets(Routing.for_texts(texts, bucket_bytes), min_bytes)
     crowded = _crowded_anchors(texts, layout, bucket_bytes)
     parcels = texts.mapInArrow(partial(_distribute, layout, crowded), PARCELS)
