@@ -3,8 +3,9 @@
 1. Each distinct line gets a MinHash signature of its character shingles, cut into bands.
 2. Lines with an equal band share a bucket. Each is verified against the bucket's pivot, its most
    frequent line, by exact Jaccard similarity. That settles a crowd of variants in linear time.
-3. Lines that share a bucket and are still in different sets are verified against each other, so the
-   sets are those that verifying every pair of every bucket would give.
+3. Lines that share a bucket and are still in different sets are held against each other. A few
+   bit operations prove most of them unlike, and the rest are verified. The sets are therefore those
+   that verifying every pair of every bucket would give.
 4. Of each set that union-find leaves, the first occurrence in the corpus stays.
 
 Lines and shingles are compared by their 64-bit hashes, and copies of a line by a checksum as well.
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.documents import KEY, attach, bind, corpus_order, texts
-from martloom.llm.staging import join_stored, store, stored_result
+from martloom.llm.staging import broadcast_if_small, join_stored, store, stored_result
 from martloom.llm.union_find import union_find
+from martloom.operators.sizing import shuffle_partitions
 
 # In this encoding, a shingle is found by its offset instead of by counting characters.
 _FIXED_WIDTH, _CHAR_BYTES = "UTF-32", 4
@@ -25,6 +27,8 @@ _FIXED_WIDTH, _CHAR_BYTES = "UTF-32", 4
 # With this many shingles expected per bin, about one bin in twenty borrows from its neighbour.
 _SHINGLES_PER_BIN = 3
 
+_SKETCH_WORDS = 16
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -139,7 +143,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         "line_id",
         "shingles",
         (F.col("pos") == 0).alias("opens_line"),
-        F.hash(_shingle(F.col("chars"), F.col("pos"), similarity)).alias("hash"),
+        F.hash(_shingle(F.col("chars"), F.col("pos") * _CHAR_BYTES + 1, similarity)).alias("hash"),
     )
     rank = F.col("hash").bitwiseAND(bin_size - 1).cast("long")
     contends = rank * F.col("shingles") < _SHINGLES_PER_BIN * 2**32
@@ -173,16 +177,18 @@ def _alike_sets(members: DataFrame, wordings: DataFrame, similarity: LineSimilar
     sets = union_find(_verified(to_pivots, wordings, similarity))
 
     rest = members.where((F.col("size") > 2) & (F.col("line_id") != F.col("pivot")))
-    unsettled = _pairs_across_sets(rest.select("bucket", "line_id"), sets)
-    unsettled = store(unsettled.join(to_pivots, ["one", "other"], "left_anti"))
+    rivals = _in_mixed_buckets(rest.select("bucket", "line_id"), sets)
+    involved = broadcast_if_small(store(rivals.select("line_id").distinct()))
+    wordings = store(wordings.join(involved, "line_id", "left_semi"))
+    unsettled = store(_pairs_across_sets(rivals, wordings, similarity))
     sets = union_find(sets.union(_verified(unsettled, wordings, similarity)))
     return sets.union(sets.select("root", "root").distinct()).toDF("line_id", "root")
 
 
-def _pairs_across_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that share a bucket but not a set. One of each is outside its largest set."""
+def _in_mixed_buckets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of buckets with several sets, with their `root` and that of the `largest` set."""
     rooted = join_stored(members, sets.toDF("line_id", "root"), ["line_id"], ["bucket"], "left")
-    rooted = store(rooted.withColumn("root", F.coalesce("root", "line_id")))
+    rooted = rooted.withColumn("root", F.coalesce("root", "line_id"))
     mixed = (
         rooted.groupBy("bucket", "root")
         .count()
@@ -190,13 +196,54 @@ def _pairs_across_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
         .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("sets"))
         .where(F.col("sets") > 1)
     )
-    rooted = join_stored(rooted, store(mixed), ["bucket"], ["line_id"])
-    outsiders = rooted.where(F.col("root") != F.col("largest")).select(
-        "bucket", F.col("line_id").alias("outsider"), F.col("root").alias("outsider_root")
+    return join_stored(rooted, store(mixed.drop("sets")), ["bucket"], ["line_id"])
+
+
+def _pairs_across_sets(
+    rivals: DataFrame, wordings: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """The pairs that share a bucket but not a set, and that their sketches cannot rule out.
+
+    One line of such a pair is outside the bucket's largest set, whose lines thus never meet.
+    """
+    rivals = join_stored(rivals, store(_sketches(wordings, similarity)), ["line_id"], ["bucket"])
+    outsiders = rivals.where(F.col("root") != F.col("largest")).select(
+        "bucket", F.struct("line_id", "root", "shingles", "sketch").alias("outsider")
+    )
+
+    own, outsider = F.col("sketch"), F.col("outsider")
+    apart = (F.col("root") == F.col("largest")) | (F.col("root") < outsider.root)
+    unshared = sum(F.bit_count(own[n].bitwiseXOR(outsider.sketch[n])) for n in range(_SKETCH_WORDS))
+    both = F.col("shingles") + outsider.shingles
+    may_be_alike = (both - unshared) / (both + unshared) >= similarity.threshold
+    joined = join_stored(
+        _dealt_out(rivals, "line_id"),
+        store(outsiders),
+        ["bucket"],
+        ["line_id"],
+        condition=apart & may_be_alike,
+    )
+    return _pairs(joined, "line_id", "outsider.line_id")
+
+
+def _sketches(wordings: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per `line_id`: its number of distinct `shingles`, and a `sketch` in which each flips a bit.
+
+    Shared shingles cancel, so two sketches differ in no more bits than their lines do in shingles
+    (Sandes et al., 2020). That bounds the similarity from above, and never rules out an alike pair.
+    """
+    hashes = F.array_distinct(_shingle_hashes(F.col("line"), similarity))
+    word = F.pmod(F.shiftright("hash", 6), F.lit(_SKETCH_WORDS))
+    place = F.pmod("hash", F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    flips = (
+        _dealt_out(wordings, "line_id")
+        .select("line_id", F.explode_outer(hashes).alias("hash"))
+        .select("line_id", word.alias("word"), bit.alias("bit"))
     )
-    apart = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("outsider_root"))
-    joined = join_stored(rooted, store(outsiders), ["bucket"], ["line_id"])
-    return _pairs(joined.where(apart), "line_id", "outsider")
+    parts = (F.when(F.col("word") == n, F.col("bit")).otherwise(0) for n in range(_SKETCH_WORDS))
+    sketch = F.array(*map(F.bit_xor, parts))
+    return flips.groupBy("line_id").agg(F.count("*").alias("shingles"), sketch.alias("sketch"))
 
 
 def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
@@ -205,19 +252,30 @@ def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, wordings: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    def shingle_hashes(chars: Column) -> Column:
-        offsets = F.sequence(F.lit(0), _shingle_count(chars, similarity) - 1)
-        return F.transform(offsets, lambda at: F.xxhash64(_shingle(chars, at, similarity)))
-
-    def jaccard(sides: Column) -> Column:
-        one, other = sides[0], sides[1]
-        return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
-
+    """The pairs whose exact Jaccard similarity reaches the threshold."""
     ends = ["one", "other"]
+    pairs = _dealt_out(pairs, *ends)
     for end in ends:
         pairs = join_stored(pairs, wordings.toDF(end, f"{end}_line"), [end], ends)
-    sides = F.array(*(bind(F.encode(f"{end}_line", _FIXED_WIDTH), shingle_hashes) for end in ends))
-    return pairs.where(bind(sides, jaccard) >= similarity.threshold).select(*ends)
+    sides = {f"{end}_line": _shingle_hashes(F.col(f"{end}_line"), similarity) for end in ends}
+    jaccard = F.size(F.array_intersect(*sides)) / F.size(F.array_union(*sides))
+    # Spark would push a filter into the join and cut the shingles twice. A generator stays put.
+    link = F.when(jaccard >= similarity.threshold, F.array(F.struct(*ends)))
+    return pairs.withColumns(sides).select(F.inline(link))
+
+
+def _dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are small but costly, which Spark would otherwise give to a few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def _shingle_hashes(line: Column, similarity: LineSimilarity) -> Column:
+    def hash_all(chars: Column) -> Column:
+        last_start = _shingle_count(chars, similarity) * _CHAR_BYTES
+        starts = F.sequence(F.lit(1), last_start, F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda start: F.xxhash64(_shingle(chars, start, similarity)))
+
+    return bind(F.encode(line, _FIXED_WIDTH), hash_all)
 
 
 def _shingle_count(chars: Column, similarity: LineSimilarity) -> Column:
@@ -225,8 +283,8 @@ def _shingle_count(chars: Column, similarity: LineSimilarity) -> Column:
     return F.greatest(length - similarity.shingle_chars + 1, F.lit(1))
 
 
-def _shingle(chars: Column, offset: Column, similarity: LineSimilarity) -> Column:
-    return chars.substr(offset * _CHAR_BYTES + 1, F.lit(similarity.shingle_chars * _CHAR_BYTES))
+def _shingle(chars: Column, first_byte: Column, similarity: LineSimilarity) -> Column:
+    return chars.substr(first_byte, F.lit(similarity.shingle_chars * _CHAR_BYTES))
 
 
 def _is_filled(text: Column) -> Column:

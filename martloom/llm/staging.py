@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.joins import lookup_join
@@ -15,6 +15,7 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 _MOST_BROADCAST_BYTES = 16 * 1024 * 1024
 _MOST_BROADCAST_ROWS = 1_000_000
+_MOST_UNCOUNTED_BYTES = 2 * 1024 * 1024
 
 
 def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -42,11 +43,9 @@ def store(rows: DataFrame) -> DataFrame:
 def is_small(stored: DataFrame) -> bool:
     """Whether a stored table is within fixed bounds in bytes and rows, and broadcasts are on."""
     threshold = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return (
-        not threshold.startswith("-")
-        and estimated_bytes(stored) <= _MOST_BROADCAST_BYTES
-        and stored.count() <= _MOST_BROADCAST_ROWS
-    )
+    if threshold.startswith("-") or (size := estimated_bytes(stored)) > _MOST_BROADCAST_BYTES:
+        return False
+    return size <= _MOST_UNCOUNTED_BYTES or stored.count() <= _MOST_BROADCAST_ROWS
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -60,8 +59,10 @@ def join_stored(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join on keys that may be hot among the facts: by broadcast if small, or else with salt."""
+    small = is_small(stored)
     return lookup_join(
-        facts, stored, keys, spread_by=spread_by, how=how, known_small=is_small(stored)
+        facts, stored, keys, spread_by=spread_by, how=how, condition=condition, known_small=small
     )
