@@ -106,7 +106,7 @@ def _fit_months(histories: DataFrame) -> list[tuple[int, int, float | None]]:
 def _product_means(
     months: np.ndarray, values: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per month, the sum over its sales of the mean that their product has of the months' values."""
+    """Per month, the sum over its sales of their product's mean of the months' values."""
     for batch in batches:
         month, sales, _ = (part.to_numpy() for part in batch["months"].flatten().flatten())
         product = np.repeat(np.arange(len(batch)), batch["months"].value_lengths().to_numpy())

@@ -3,9 +3,9 @@
 They are published together, as a numbered release that one rename commits. A release holds the
 tables that were offered, and a manifest that says in which release each table now lies.
 
-For tools that speak SQL, each table also has a view of its own name in a database. Those views never
-change. They all select from one more, `Published`, and a single statement switches that to a new
-release, so they always show one complete run.
+For tools that speak SQL, each table also has a view of its own name in a database. Those views
+never change. They all select from one more, `Published`, and a single statement switches that to a
+new release, so they always show one complete run.
 """
 
 import json
