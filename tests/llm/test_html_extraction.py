@@ -16,7 +16,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows
 
 STORY = "The harbour was quiet that morning, and the boats lay still on the grey water."
-MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>All the news</a><li><a href='/x'>Us</a></ul>"
+MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>The news</a><li><a href='/x'>Us</a></ul>"
 
 PAGES = {
     f"""<html><head><title>Tab</title><style>p {{}}</style><script>w("</p>")</script></head>
@@ -44,7 +44,8 @@ PAGES = {
 def test_articles_are_told_from_their_surroundings(spark, tmp_path):
     pages = [(None, None, page) for page in PAGES] * 2
     result = queries.page_main_text(spark, write_corpus(spark, tmp_path, pages=pages))
-    assert_same_rows(result.collect(), [(None, None, text, len(text)) for text in PAGES.values()] * 2)
+    expected = [(None, None, text, len(text)) for text in PAGES.values()] * 2
+    assert_same_rows(result.collect(), expected)
 
 
 def test_stored_pages_give_their_article_element(spark, medium_dir):

@@ -45,7 +45,9 @@ def test_passages_of_any_length_from_any_first_level(spark, tangled, length, see
     )
 
 
-@pytest.mark.parametrize(("length", "bucket_bytes"), [(1, 9000), (17, 9000), (50, 100), (130, 9000)])
+@pytest.mark.parametrize(
+    ("length", "bucket_bytes"), [(1, 9000), (17, 9000), (50, 100), (130, 9000)]
+)
 def test_bytes_of_any_length_with_or_without_crowded_anchors(spark, tangled, length, bucket_bytes):
     result = remove_repeated_bytes(docs_table(spark, tangled), length, bucket_bytes)
     marked = brute_force.removal_marks([(n, text.encode()) for n, text in tangled], length)

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from martloom.llm import queries
+from martloom.llm.__main__ import main
 from martloom.llm.warc import read_warc, write_warc
 from martloom.llm.warc_records import DamagedArchive, gzip_member, records_in_range
 from martloom.operators.literals import literal_table
@@ -26,10 +27,11 @@ def described(page_id, html, *role):
 
 
 def blocks_by_range(archive, split_bytes):
+    file = io.BytesIO(archive)
     return [
         record.block
         for start in range(0, len(archive), split_bytes)
-        for record in records_in_range(io.BytesIO(archive), len(archive), start, start + split_bytes)
+        for record in records_in_range(file, len(archive), start, start + split_bytes)
     ]
 
 
@@ -37,7 +39,8 @@ def blocks_by_range(archive, split_bytes):
 def test_stored_pages_come_back(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     expected = [described(row["page_id"], row["html"]) for row in read_rows(data_dir, "pages")]
-    assert_same_rows([row[:3] for row in queries.warc_round_trip(spark, data_dir).collect()], expected)
+    records = queries.warc_round_trip(spark, data_dir).collect()
+    assert_same_rows([row[:3] for row in records], expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -61,14 +64,14 @@ def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path):
 def test_archives_are_plain_gzip_and_read_alike_in_small_ranges(spark, folder):
     writer = Writer(12)
     texts = [*(writer.letters(400) for _ in range(600)), "tiny", "tiny"]
-    pages = literal_table(spark, [(n, "https://example.com", t) for n, t in enumerate(texts)], PAGES)
-    path = (folder / "crawl 1").path
+    rows = [(n, "https://example.com", text) for n, text in enumerate(texts)]
+    pages, path = literal_table(spark, rows, PAGES), (folder / "crawl 1").path
     write_warc(pages.coalesce(1), path, NOON, min_revisit_bytes=5)
     with pytest.raises(FileExistsError):
         write_warc(pages, path, NOON)
 
     (file,) = Path(path).glob("*.warc.gz")
-    assert gzip.decompress(file.read_bytes()).count(b"WARC/1.1\r\nWARC-Type: response") == len(texts)
+    assert gzip.decompress(file.read_bytes()).count(b"WARC/1.1\r\nWARC-Type: response") == len(rows)
     records = read_warc(spark, path, split_bytes=10_000).select("page_id", "payload", "captured_at")
     expected = [(n, text.encode(), "2025-07-01T12:00:00Z") for n, text in enumerate(texts)]
     assert sorted(records.collect()) == expected
@@ -88,3 +91,10 @@ def test_damage_never_passes_for_a_gap(split_bytes):
     for archive in (member + member[1:] + member, member + member[:-1], b"?" + member):
         with pytest.raises(DamagedArchive):
             blocks_by_range(archive, split_bytes)
+
+
+def test_the_command_line_keeps_the_archives(spark, small_dir, folder):
+    report = (folder / "report").path
+    main(["warc_round_trip", "--input", small_dir, "--output", report, "--files", folder.path])
+    records = read_warc(spark, (folder / "warc").path)
+    assert records.count() == spark.read.parquet(report).count() > 0
