@@ -3,6 +3,9 @@
 A record for every word or byte of a corpus is too small to be a row of its own. So a task packs the
 records for each bucket into one row, Spark shuffles those rows, and the receiving task unpacks one
 bucket at a time. The number of buckets grows with the corpus, which keeps each of them small.
+
+With very many buckets, a task would have hardly a record for each. It then packs a parcel for each
+range of buckets, and one more shuffle deals those out. Every record reaches the same bucket.
 """
 
 import math
@@ -23,23 +26,29 @@ from martloom.llm.documents import distinct_texts, key_of
 PARCELS = "bucket long, records long, fields array<binary>"
 
 _LOAD_BYTES = 32 * 1024 * 1024
+_MOST_DIRECT_BUCKETS = 16_384
 
 # Sets `found` on the records that it can decide, and says which ones others must still meet.
 Settle = Callable[[np.ndarray], np.ndarray]
 
+BucketWork = Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Routing:
-    """How the records of one corpus name their document, and how many buckets they go to."""
+    """How one corpus's records name their document, and how they reach their buckets."""
 
     key: tuple[str, ...]
     buckets: int
+    buckets_per_parcel: int
 
     @classmethod
     def for_texts(cls, texts: DataFrame, text_bytes_per_bucket: int) -> "Routing":
         total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        return cls(tuple(key_of(texts)), max(math.ceil(total / text_bytes_per_bucket), cores))
+        buckets = max(math.ceil(total / text_bytes_per_bucket), cores)
+        together = 1 if buckets <= _MOST_DIRECT_BUCKETS else math.isqrt(buckets)
+        return cls(tuple(key_of(texts)), buckets, together)
 
     def record(self, *fields: tuple) -> np.dtype:
         """A record of the document key as `doc`, the id first, a `position`, and `fields`."""
@@ -57,6 +66,30 @@ class Routing:
         keys = records["doc"].astype(np.uint64)
         return self.by_hash(mix(keys[:, 0], keys[:, -1]))
 
+    def pack(self, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        """Parcels that take each record to its bucket."""
+        if self.buckets_per_parcel == 1:
+            return _pack(records, buckets)
+        ranges, places = np.divmod(buckets, self.buckets_per_parcel)
+        # A range's parcel stops over at one of its buckets, which differs from task to task.
+        stops = np.bincount(ranges, places).astype(np.int64) % self.buckets_per_parcel
+        addressed = np.empty(len(records), _addressed(records.dtype))
+        addressed[list(records.dtype.names)], addressed["bucket"] = records, buckets
+        return _pack(addressed, ranges * self.buckets_per_parcel + stops[ranges])
+
+    def map_buckets(
+        self, parcels: DataFrame, record: np.dtype, work: BucketWork, schema: str = PARCELS
+    ) -> DataFrame:
+        """Shuffle the parcels, and let `work` read each bucket in loads of bounded size."""
+
+        def deal_out(stopover: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            for load in stopover:
+                yield _pack(load[list(record.names)], load["bucket"])
+
+        if self.buckets_per_parcel > 1:
+            parcels = _map_buckets(parcels, _addressed(record), deal_out, PARCELS)
+        return _map_buckets(parcels, record, work, schema)
+
 
 def ordered_texts(docs: DataFrame) -> DataFrame:
     """The documents that have an id, once each and in a fixed order within each task.
@@ -68,35 +101,6 @@ def ordered_texts(docs: DataFrame) -> DataFrame:
     return texts.sortWithinPartitions(*key_of(texts))
 
 
-def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each bucket that gets any of the records."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(changes(buckets[order]))
-    sizes = np.diff(firsts, append=len(order))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    fields = []
-    for first, size in zip(firsts, sizes):
-        parcel = records.take(order[first : first + size])
-        fields.append([compress(_serialized(parcel[name])) for name in records.dtype.names])
-    columns = [buckets[order[firsts]], sizes, pa.array(fields, pa.list_(pa.binary()))]
-    return pa.record_batch(columns, ["bucket", "records", "fields"])
-
-
-def map_buckets(
-    parcels: DataFrame,
-    record: np.dtype,
-    work: Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]],
-    schema: str = PARCELS,
-) -> DataFrame:
-    """Shuffle the parcels, and let `work` read each bucket's records in loads of bounded size."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in groupby(_unpacked(batches, record), itemgetter(0)):
-            yield from work(loads(map(itemgetter(1), parts)))
-
-    return parcels.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
-
-
 def loads(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Join arrays of records into non-empty loads of a few dozen megabytes."""
     pending = bytearray()
@@ -129,6 +133,34 @@ def settled(bucket: Iterator[np.ndarray], settle: Settle) -> Iterator[np.ndarray
     yield records
 
 
+def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each bucket that gets any of the records."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(changes(buckets[order]))
+    sizes = np.diff(firsts, append=len(order))
+    compress = zstandard.ZstdCompressor(level=1).compress
+    fields = []
+    for first, size in zip(firsts, sizes):
+        parcel = records.take(order[first : first + size])
+        fields.append([compress(_serialized(parcel[name])) for name in records.dtype.names])
+    columns = [buckets[order[firsts]], sizes, pa.array(fields, pa.list_(pa.binary()))]
+    return pa.record_batch(columns, ["bucket", "records", "fields"])
+
+
+def _map_buckets(parcels: DataFrame, record: np.dtype, work: BucketWork, schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(_unpacked(batches, record), itemgetter(0)):
+            yield from work(loads(map(itemgetter(1), parts)))
+
+    # The order within a bucket is fixed too, so that a retried task packs the same parcels again.
+    ordered = parcels.repartition("bucket").sortWithinPartitions("bucket", "records", "fields")
+    return ordered.mapInArrow(run, schema)
+
+
+def _addressed(record: np.dtype) -> np.dtype:
+    return np.dtype([*record.descr, ("bucket", np.int64)])
+
+
 def _serialized(values: np.ndarray) -> bytes:
     """Bytes as they are; wider numbers byte plane by byte plane, where like values lie together."""
     values = np.ascontiguousarray(values)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martloom.llm.batches import changes
 from martloom.llm.documents import attach, spread
-from martloom.llm.parcels import Routing, joined, map_buckets, pack
+from martloom.llm.parcels import Routing, joined
 
 _SPANS = "array<struct<start int, end int>>"
 
@@ -21,13 +21,13 @@ def span_parcels(
     """Parcels that take spans to their documents."""
     records = np.empty(len(starts), _span_record(routing))
     records["doc"], records["position"], records["length"] = docs, starts, lengths
-    return pack(records, routing.by_document(records))
+    return routing.pack(records, routing.by_document(records))
 
 
 def merged_spans(parcels: DataFrame, routing: Routing) -> DataFrame:
     """The key of each document with any, and its `spans` in order, joined where they touch."""
     schema = ", ".join([*(f"{name} long" for name in routing.key), f"spans {_SPANS}"])
-    return map_buckets(parcels, _span_record(routing), partial(_merge, routing), schema)
+    return routing.map_buckets(parcels, _span_record(routing), partial(_merge, routing), schema)
 
 
 def in_text_order(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -28,17 +28,7 @@ from martloom.llm.batches import (
     places_within,
 )
 from martloom.llm.documents import bind
-from martloom.llm.parcels import (
-    PARCELS,
-    Routing,
-    Settle,
-    joined,
-    loads,
-    map_buckets,
-    ordered_texts,
-    pack,
-    settled,
-)
+from martloom.llm.parcels import PARCELS, Routing, Settle, joined, loads, ordered_texts, settled
 from martloom.llm.spans import (
     between,
     covered,
@@ -98,7 +88,7 @@ def _passages(docs: DataFrame, min_words: int, seed_words: int, bucket_bytes: in
 
     record = _window_record(routing, halves=2)
     windows = _candidates(texts, routing, lengths, record, _find_later)
-    return merged_spans(map_buckets(windows, record, later_windows), routing)
+    return merged_spans(routing.map_buckets(windows, record, later_windows), routing)
 
 
 @stored_result
@@ -108,11 +98,11 @@ def _repeats(texts: DataFrame, routing: Routing, lengths: Sequence[int]) -> Data
     def survivors(bucket: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for records in settled(bucket, _find_repeats):
             repeated = records.compress(records["found"])
-            yield pack(repeated, routing.by_document(repeated))
+            yield routing.pack(repeated, routing.by_document(repeated))
 
     record = _window_record(routing, halves=1)
     windows = _candidates(texts, routing, lengths, record, _find_repeats)
-    return map_buckets(windows, record, survivors)
+    return routing.map_buckets(windows, record, survivors)
 
 
 def _candidates(
@@ -123,7 +113,8 @@ def _candidates(
     def dispatch(records: np.ndarray) -> pa.RecordBatch:
         # Copies that are settled here and now are scattered, so a hot name sends one per load.
         by_name = routing.by_hash(records["name"][:, 0])
-        return pack(records, np.where(settle(records), by_name, routing.by_document(records)))
+        buckets = np.where(settle(records), by_name, routing.by_document(records))
+        return routing.pack(records, buckets)
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every_window = partial(_all_windows, routing, record, lengths[0])
@@ -138,7 +129,7 @@ def _candidates(
     halves = _repeats(texts, routing, lengths[:-1])
     if halves.isEmpty():
         return halves
-    return map_buckets(halves, _window_record(routing, halves=1), extend)
+    return routing.map_buckets(halves, _window_record(routing, halves=1), extend)
 
 
 def _doublings(first: int, last: int) -> list[int]:

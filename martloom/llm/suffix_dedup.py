@@ -32,7 +32,7 @@ from martloom.llm.batches import (
     places_within,
 )
 from martloom.llm.documents import bind
-from martloom.llm.parcels import PARCELS, Routing, loads, map_buckets, ordered_texts, pack, settled
+from martloom.llm.parcels import PARCELS, Routing, loads, ordered_texts, settled
 from martloom.llm.spans import between, covered, merged_spans, span_parcels, with_spans
 from martloom.llm.staging import stored_result
 from martloom.operators.sampling import lot
@@ -200,7 +200,7 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_bytes: int) -> DataF
     layout = _Snippets(Routing.for_texts(texts, bucket_bytes), min_bytes)
     crowded = _crowded_anchors(texts, layout, bucket_bytes)
     parcels = texts.mapInArrow(partial(_distribute, layout, crowded), PARCELS)
-    found = map_buckets(parcels, layout.record, partial(_sort_bucket, layout))
+    found = layout.routing.map_buckets(parcels, layout.record, partial(_sort_bucket, layout))
     return merged_spans(found, layout.routing)
 
 
@@ -252,7 +252,7 @@ def _distribute(
         # A settled copy needs no text any more, and is scattered instead of following its original.
         records["bytes"][~is_open] = 0
         buckets = np.where(is_open, routing.by_hash(hashes), routing.by_document(records))
-        return pack(records, buckets)
+        return routing.pack(records, buckets)
 
     return map(dispatch, loads(snippets()))
 

@@ -23,8 +23,9 @@ def test_bytes_match_brute_force(spark, any_dir, docs):
 
 @pytest.fixture
 def tangled(as_if_large, monkeypatch):
-    """Overlapping cuts of one text and a third of copies, worked on in very small loads."""
+    """Overlapping cuts of one text and a third of copies, in small loads and with stopovers."""
     monkeypatch.setattr(parcels, "_LOAD_BYTES", 3000)
+    monkeypatch.setattr(parcels, "_MOST_DIRECT_BUCKETS", 16)
     writer = Writer(6)
     source = writer.choices(["a", "b", "é", "\0"], k=400)
     cuts = [
