@@ -1,5 +1,6 @@
 """Joins from many fact rows to few rows per key, with hot keys split over tasks."""
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -7,7 +8,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.operators.literals import literal_table
 from martloom.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # Slices reach partitions by hash. Small ones even out where several fall together.
@@ -92,7 +92,12 @@ def _key_hash(keys: Sequence[str]) -> Column:
 def _salted(
     rows: DataFrame, keys: Sequence[str], slices: dict[int, int], salt: Column
 ) -> DataFrame:
-    hot = literal_table(rows.sparkSession, slices.items(), "_key_hash long, _slices int")
+    entries = F.explode(F.from_json(F.lit(json.dumps(slices)), "map<string, int>"))
+    hot = (
+        rows.sparkSession.range(1, numPartitions=1)
+        .select(entries.alias("_key_hash", "_slices"))
+        .withColumn("_key_hash", F.col("_key_hash").cast("long"))
+    )
     return (
         rows.join(F.broadcast(hot), _key_hash(keys) == F.col("_key_hash"), "left")
         .withColumn("_slices", F.coalesce("_slices", F.lit(1)))
