@@ -27,6 +27,8 @@ _FIXED_WIDTH, _CHAR_BYTES = "UTF-32", 4
 # With this many shingles expected per bin, about one bin in twenty borrows from its neighbour.
 _SHINGLES_PER_BIN = 3
 
+_LINES_PER_SLICE = 1000
+
 _SKETCH_WORDS = 16
 
 
@@ -186,17 +188,21 @@ def _alike_sets(members: DataFrame, wordings: DataFrame, similarity: LineSimilar
 
 
 def _in_mixed_buckets(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The members of buckets with several sets, with their `root` and that of the `largest` set."""
+    """The members of buckets with several sets, with their `root` and that of the `largest` set.
+
+    `slices` says into how many the lines outside that set must be cut, for no task to hold many.
+    """
     rooted = join_stored(members, sets.toDF("line_id", "root"), ["line_id"], ["bucket"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "line_id"))
+    slices = F.ceil((F.sum("count") - F.max("count")) / _LINES_PER_SLICE)
     mixed = (
         rooted.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("sets"))
-        .where(F.col("sets") > 1)
+        .agg(F.max_by("root", "count").alias("largest"), slices.alias("slices"))
+        .where(F.col("slices") > 0)
     )
-    return join_stored(rooted, store(mixed.drop("sets")), ["bucket"], ["line_id"])
+    return join_stored(rooted, store(mixed), ["bucket"], ["line_id"])
 
 
 def _pairs_across_sets(
@@ -208,7 +214,9 @@ def _pairs_across_sets(
     """
     rivals = join_stored(rivals, store(_sketches(wordings, similarity)), ["line_id"], ["bucket"])
     outsiders = rivals.where(F.col("root") != F.col("largest")).select(
-        "bucket", F.struct("line_id", "root", "shingles", "sketch").alias("outsider")
+        "bucket",
+        F.pmod("line_id", "slices").alias("slice"),
+        F.struct("line_id", "root", "shingles", "sketch").alias("outsider"),
     )
 
     own, outsider = F.col("sketch"), F.col("outsider")
@@ -216,10 +224,11 @@ def _pairs_across_sets(
     unshared = sum(F.bit_count(own[n].bitwiseXOR(outsider.sketch[n])) for n in range(_SKETCH_WORDS))
     both = F.col("shingles") + outsider.shingles
     may_be_alike = (both - unshared) / (both + unshared) >= similarity.threshold
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     joined = join_stored(
-        _dealt_out(rivals, "line_id"),
+        _dealt_out(rivals, "line_id").withColumn("slice", every_slice),
         store(outsiders),
-        ["bucket"],
+        ["bucket", "slice"],
         ["line_id"],
         condition=apart & may_be_alike,
     )

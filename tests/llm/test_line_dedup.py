@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against exact Jaccard similarity of all lines."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from martloom.llm import queries
 from martloom.llm.line_dedup import LineSimilarity, dedup_lines
@@ -18,7 +19,8 @@ def test_lines_match_brute_force(spark, request, tables):
     assert_same_rows(result.collect(), brute_force.dedup_lines(docs))
 
 
-def test_chains_crowds_and_odd_rows(spark):
+def test_chains_crowds_and_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr("martloom.llm.line_dedup._LINES_PER_SLICE", 2)
     writer = Writer(4)
     ribbon, motto, endless = writer.letters(600), writer.letters(150), writer.letters(100_000)
     chain = [ribbon[start : start + 200] for start in range(0, 160, 10)]
@@ -36,6 +38,22 @@ def test_chains_crowds_and_odd_rows(spark):
     assert_same_rows(dedup_lines(docs_table(spark, docs + repeated)).collect(), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_alike_lines_find_each_other_behind_a_pivot_that_is_like_neither(spark, monkeypatch):
+    def in_one_bucket(lines, _):
+        counted = lines.groupBy("line_id").agg(F.count("*").alias("copies"))
+        return counted.withColumn("buckets", F.array(F.lit(0)))
+
+    monkeypatch.setattr("martloom.llm.line_dedup._signatures", in_one_bucket)
+    monkeypatch.setattr("martloom.llm.line_dedup._LINES_PER_SLICE", 30)
+    writer = Writer(15)
+    originals = [writer.letters(writer.choice([52, 97, 907])) for _ in range(50)]
+    edits = [(line, (len(line) - 7) // 9 + writer.randrange(2)) for line in originals]
+    variants = [line[:-changed] + writer.letters(changed) for line, changed in edits]
+    docs = list(enumerate(["pivot"] * 50 + originals + variants))
+    assert_same_rows(dedup_lines(docs_table(spark, docs)).collect(), brute_force.dedup_lines(docs))
+
+
 def test_recall_just_above_the_threshold_and_no_removal_just_below(spark):
     writer, docs, alike = Writer(5), [], set()
     for doc_id in range(1500):
