@@ -2,12 +2,12 @@
 
 import pytest
 
-from martloom.llm import queries
+from martloom.llm import plain_sql, queries
 from martloom.llm.positional_index import PositionalIndex
 from martloom.operators.literals import literal_table
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, docs_table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import read_rows
 
 
@@ -18,6 +18,11 @@ def test_contamination_matches_brute_force(spark, any_dir, docs):
     assert not docs or {row[-1] for row in expected} == {True, False}
 
 
+def test_contamination_matches_sql(spark, medium_dir):
+    result = queries.benchmark_contamination(spark, medium_dir)
+    assert_matches_sql(result, plain_sql.BENCHMARK_CONTAMINATION, medium_dir)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("slack", [0, 2])
 def test_a_stored_index_finds_phrases_and_near_matches(spark, folder, slack):

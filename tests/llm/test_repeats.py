@@ -3,12 +3,12 @@
 import numpy as np
 import pytest
 
-from martloom.llm import parcels, queries
+from martloom.llm import parcels, plain_sql, queries
 from martloom.llm.substring_dedup import remove_repeated_passages
 from martloom.llm.suffix_dedup import later_suffixes, remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, docs_table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
 def test_passages_match_brute_force(spark, any_dir, docs):
@@ -16,6 +16,11 @@ def test_passages_match_brute_force(spark, any_dir, docs):
     assert_same_rows(result.collect(), brute_force.repeated_passages(docs))
 
 
+def test_passages_match_sql(spark, medium_dir):
+    result = queries.repeated_passages(spark, medium_dir)
+    assert_matches_sql(result, plain_sql.REPEATED_PASSAGES, medium_dir)
+
+
 def test_bytes_match_brute_force(spark, any_dir, docs):
     result = queries.repeated_bytes(spark, any_dir)
     assert_same_rows(result.collect(), brute_force.repeated_bytes(docs))
