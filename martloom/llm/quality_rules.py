@@ -3,7 +3,9 @@
 Each rule has a fixed ladder of cutoffs, and a setting picks one rung, or none, for every rule. For
 each stratum and setting, the labelled holdout tests the claim that the setting rejects more than
 `max_false_rejection` of the stratum's good documents. The test is the exact binomial tail, with a
-Bonferroni correction over all strata and settings (Learn then Test; Angelopoulos et al., 2021).
+weighted Bonferroni correction over all strata and settings (Angelopoulos et al., 2021). Settings
+with one rule get as much of the error budget as those with two, and so on, so a simple setting can
+be shown safe with few labels.
 
 So with the stated `confidence`, every setting that passes is safe, in all strata at once, and it is
 sound to take the one that makes the fewest mistakes. The guarantee is about good documents that
@@ -11,8 +13,10 @@ pass the base rules, and holds if the labelled ones are a random sample of them.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +77,7 @@ def calibrate(
     confidence: float = 0.95,
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
-    """Per `stratum` with a safe setting: each rule's cutoff, null if off, and its holdout figures.
+    """Per `stratum` with labels: each rule's safe cutoff, null if off, and its holdout figures.
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for junk. Null labels are ignored, a
     document counts once, and it is good if any of its labels says so. Of equally accurate settings
@@ -84,12 +88,15 @@ def calibrate(
     names = [rule.name for rule in rules]
     cells = store(_holdout_histogram(signals, labels, rules))
 
-    settings = math.prod(len(rule.cutoffs) + 1 for rule in rules)
-    level = (1 - confidence) / max(settings * cells.select("stratum").distinct().count(), 1)
+    budget = (1 - confidence) / max(cells.select("stratum").distinct().count(), 1)
+    allowances = [
+        allowed_failures(F.col("n_good"), max_false_rejection, budget * share)
+        for share in _budget_shares(rules)
+    ]
     totals = (
         cells.groupBy(F.col("stratum").alias("own_stratum"))
         .agg(F.sum("good").alias("n_good"), F.sum("junk").alias("n_junk"))
-        .withColumn("allowed", allowed_failures(F.col("n_good"), max_false_rejection, level))
+        .withColumn("allowed", F.array(F.lit(0), *allowances))
     )
 
     # A cell passes every setting that is at least as lenient as its own rung, rule by rule.
@@ -97,10 +104,12 @@ def calibrate(
     for rule in rules:
         rungs = F.sequence(F.col(rule.name), F.lit(len(rule.cutoffs)))
         passing = passing.withColumn(rule.name, F.explode(rungs))
+    rules_in_use = sum((F.col(rule.name) < len(rule.cutoffs)).cast("int") for rule in rules)
     safe = (
         passing.groupBy("stratum", *names)
         .agg(F.sum("good").alias("good_kept"), F.sum("junk").alias("junk_kept"))
         .join(totals, F.col("stratum").eqNullSafe(F.col("own_stratum")))
+        .withColumn("allowed", F.col("allowed")[rules_in_use])
         .withColumn("good_rejected", F.col("n_good") - F.col("good_kept"))
         .where(F.col("good_rejected") <= F.col("allowed"))
     )
@@ -137,6 +146,12 @@ def allowed_failures(trials: Column, rate: float, level: float) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.floor(trials * rate)), start, add_term).allowed
 
 
+def _budget_shares(rules: Sequence[Rule]) -> list[float]:
+    """The share of one setting that uses 1, 2 or more rules. Over all settings they add up to 1."""
+    settings = Counter(map(sum, product(*([0, *[1] * len(rule.cutoffs)] for rule in rules))))
+    return [1 / (len(rules) * settings[in_use]) for in_use in range(1, len(rules) + 1)]
+
+
 def _holdout_histogram(signals: DataFrame, labels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The `good` and `junk` documents by stratum and by the lowest rung of each rule they pass."""
     verdicts = (

@@ -14,6 +14,7 @@ from martloom.operators.literals import literal_table
 from tests.llm import brute_force
 from tests.llm.corpora import Writer
 from tests.support.compare import assert_same_rows
+from tests.support.tables import read_rows
 
 
 def test_base_signals_match_brute_force(spark, any_dir, docs):
@@ -23,6 +24,13 @@ def test_base_signals_match_brute_force(spark, any_dir, docs):
     assert all(row.kept != row.base_failed for row in rows)
 
 
+def test_stored_junk_is_caught_and_good_documents_stay(spark, medium_dir):
+    quality = {row["doc_id"]: row["quality"] for row in read_rows(medium_dir, "labels")}
+    verdicts = queries.quality_verdicts(spark, medium_dir).where("NOT base_failed AND NOT kept")
+    rejected = [quality[row.doc_id] for row in verdicts.collect() if row.doc_id in quality]
+    assert len(rejected) >= 10 and not any(rejected)
+
+
 @pytest.mark.parametrize("level", [0.05, 1e-5])
 def test_the_binomial_bound_is_exact(spark, level):
     def allowed(trials):
