@@ -110,7 +110,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     output = Folder(spark, args.output)
     reports = refresh_dashboard(output)
     if args.database:
-        PublishedTables(output).register(args.database)
+        PublishedTables(output, args.database).serve()
     return {"reports": list(reports)}
 
 

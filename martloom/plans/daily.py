@@ -40,9 +40,8 @@ def catch_up(
         shown = PublishedTables(output).run_time()
         if is_overtaken := shown is not None and shown.date() > day:
             logger.warning("Only archiving the drop of %s: the run of %s is published", day, shown)
-        run = refresh_day(drops, day, output, RunOptions(is_overtaken, date_formats, database))
-        if run.retryable:
-            raise RuntimeError(f"the run of {day} broke off: {run.error}")
+        options = RunOptions(is_overtaken, date_formats, database)
+        run = refresh_day(drops, day, output, options).unless_retryable()
         counts = (run.dataset_rows.get(dataset) for dataset in COUNT_COLUMNS)
         entry = (run.run_timestamp, run.status, run.error, *counts, _published_revenue(output))
         journal.append(literal_table(drops.spark, [entry], _JOURNAL_SCHEMA), day_number)

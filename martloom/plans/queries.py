@@ -39,7 +39,7 @@ def batch_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Refresh from the latest drop, and return the published products; none if the run failed."""
     drops, output = Drops.from_tables(spark, data_dir), output_folder(spark, output_dir)
     days = drops.days()
-    if days and refresh_day(drops, days[-1], output).status == SUCCESS:
+    if days and refresh_day(drops, days[-1], output).unless_retryable().status == SUCCESS:
         return PublishedTables(output).read("unified_products")
     nothing = raw_tables(drops.on().scan())
     return merge_feeds(clean_feeds(nothing))["unified_products"]

@@ -110,9 +110,13 @@ class PublishedTables:
         """The second half of `publish`: one rename, and then one switch of the views."""
         release.folder.commit_as(release.target)
         if database := self._manifest()["database"]:
-            self.register(database)
+            self._switch_views(database)
 
-    def register(self, database: str) -> None:
+    def serve(self) -> None:
+        """Start keeping views in this `database` without waiting for the next run."""
+        self.publish({}, self.run_time())
+
+    def _switch_views(self, database: str) -> None:
         """Make the views in `database` show the current release, creating whatever is missing."""
         manifest, sql, prefix = self._manifest(), self.output.spark.sql, quoted(database)
         names = list(manifest["tables"])
@@ -133,7 +137,8 @@ class PublishedTables:
             branches.append(branch(name, f"FROM parquet.{quoted(location)}", row))
 
         everything = " UNION ALL ".join(branches)
-        sql(f"CREATE DATABASE IF NOT EXISTS {prefix}")
+        home = (self.output / "database").uri()
+        sql(f"CREATE DATABASE IF NOT EXISTS {prefix} LOCATION :home", {"home": home})
         sql(f"CREATE VIEW IF NOT EXISTS {prefix}.Published AS {branches[0]}")
         sql(f"ALTER VIEW {prefix}.Published AS {everything}")
         for name in [*names, RUN_VIEW]:

@@ -156,7 +156,7 @@ def _extra_members(body: str | None) -> list[list[tuple[str, str | None]]]:
     """For each record of a page, its members beyond the standard ones. Other bodies have none."""
     try:
         return [
-            [(name, as_text(cell)) for name, cell in record.items() if name not in _OWN_MEMBERS]
+            [(as_text(name), as_text(record[name])) for name in record if name not in _OWN_MEMBERS]
             for record in parse_verbatim(body)["result"]
         ]
     except (ValueError, TypeError, KeyError, AttributeError):

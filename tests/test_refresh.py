@@ -214,7 +214,8 @@ def test_commands_from_live_sources_to_the_dashboard(folder, tmp_path, capsys, m
     products = PublishedTables(folder).read("unified_products")
     assert example.figures_of(products) == example.EXPECTED_PRODUCTS
 
-    assert run(capsys, "dashboard", "--output", folder.path)[0] == 0
+    assert run(capsys, "dashboard", "--output", folder.path, "--database", "shop")[0] == 0
+    assert_same_frame(folder.spark.table("shop.Unified_Products"), products)
     assert VersionedTable(folder / "reports" / "scorecards").read().collect() == [(4, 158, 60, 1)]
 
 
