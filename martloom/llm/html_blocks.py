@@ -48,12 +48,12 @@ class Element:
     hidden: bool = False
     in_link: bool = False
     in_article: bool = False
-    in_furniture: bool = False
     in_form: bool = False
+    furniture: "Element | None" = None
 
     @property
     def zone(self) -> int:
-        if self.in_furniture or self.in_form:
+        if self.furniture or self.in_form:
             return FURNITURE
         return ARTICLE if self.in_article else UNMARKED
 
@@ -73,6 +73,7 @@ def parse_blocks(html: str) -> list[Block]:
     parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     parser.end_block()
+    _unmark_layout_boxes(parser.blocks)
     return parser.blocks
 
 
@@ -107,7 +108,7 @@ class _BlockParser(HTMLParser):
         if is_block and (around == "p" or (around == tag and tag in _CLOSED_BY_SIBLING)):
             self.handle_endtag(around)
         element = _child(self._top, tag, {name: value or "" for name, value in attrs})
-        if is_block or (element.in_furniture != self._top.in_furniture and not element.hidden):
+        if is_block or (element.furniture is not self._top.furniture and not element.hidden):
             self.end_block()
             element.block_level = element
         self._top = element
@@ -150,8 +151,7 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
     is_page_header = (tag == "header" or "header" in words) and not parent.in_article
     is_furniture = is_page_header or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-    # Some sites wrap the whole page in a form or a layout box, so an article can lie inside those.
-    return Element(
+    child = Element(
         tag,
         parent,
         parent.depth + 1,
@@ -159,6 +159,18 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         hidden=parent.hidden or tag in _NOT_PROSE or bool(is_hidden),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         in_article=parent.in_article or is_article,
-        in_furniture=(parent.in_furniture or is_furniture) and not is_main,
+        # Some sites wrap the whole page in a form, so an article can lie inside one.
         in_form=tag == "form" or (parent.in_form and not is_article),
     )
+    if not is_main:
+        child.furniture = child if is_furniture else parent.furniture
+    return child
+
+
+def _unmark_layout_boxes(blocks: list[Block]) -> None:
+    """An element that holds the title and most of the text is no furniture, whatever its class."""
+    for box in {block.element.furniture for block in blocks if block.element.tag == "h1"} - {None}:
+        inside = [block for block in blocks if block.element.furniture is box]
+        if 2 * sum(len(block.text) for block in inside) > sum(len(block.text) for block in blocks):
+            for block in inside:
+                block.element.furniture = None

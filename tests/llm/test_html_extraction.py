@@ -33,6 +33,9 @@ PAGES = {
     f"<div>{MENU}</div><div><div>{STORY}</div><div>Later</div><div>{STORY}</div></div>"
     f"<div>{MENU}</div><div>© 2025</div>": f"{STORY}\nLater\n{STORY}",
     f"<form><div>{MENU}</div><main><p>{STORY}</main></form>": STORY,
+    f"<div class='sidebar-left'><h1>Dawn</h1><p>{STORY}<p>{STORY}<aside>{STORY}</aside></div>": (
+        f"Dawn\n{STORY}\n{STORY}"
+    ),
     f"<nav>{MENU}</nav>": "",
     f"</p></div><![what]><p>{STORY} &#{'9' * 5000};": f"{STORY} \N{REPLACEMENT CHARACTER}",
     "<div>" * 5000 + f"<p>{STORY}" * 5000: "\n".join([STORY] * 5000),
