@@ -1,12 +1,30 @@
 """Array helpers for the work that tasks do on Arrow batches."""
 
-from collections.abc import Iterable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def releasing_memory(work: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a task hand its freed memory back to the system when it has given its last batch.
+
+    Its Python worker stays alive, and would otherwise hold it while the JVM runs the next stages.
+    """
+
+    @wraps(work)
+    def run(*args) -> Iterator:
+        yield from work(*args)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str, target_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from martloom.llm.batches import chunks, cut_bytes, flat_bytes, offsets_of
+from martloom.llm.batches import chunks, cut_bytes, flat_bytes, offsets_of, releasing_memory
 from martloom.llm.bpe_trie import TrieEncoder
 from martloom.llm.documents import texts
 
@@ -80,6 +80,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(partial(_decode_batches, vocabulary.tokens), "doc_id long, text string")
 
 
+@releasing_memory
 def _encode_batches(
     vocabulary: Vocabulary, packed: bool, with_decoded: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.llm.batches import changes, chunks, mix, offsets_of, places_within
+from martloom.llm.batches import changes, chunks, mix, offsets_of, places_within, releasing_memory
 from martloom.llm.crf import gradients, marginals
 from martloom.llm.documents import spread, texts, whole_text
 from martloom.operators.literals import literal_table
@@ -73,9 +73,11 @@ class LanguageModel:
     def predict(self, text: Column) -> Column:
         """A struct of `lang_pred` and `score` for a text that is not null."""
 
-        def identify(strings: pa.Array) -> pa.Array:
-            parts = chunks([pa.record_batch({"text": strings})], "text", _CHUNK_BYTES)
-            return pa.concat_arrays([self._identify(part["text"]) for part in parts])
+        @releasing_memory
+        def identify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for strings in columns:
+                parts = chunks([pa.record_batch({"text": strings})], "text", _CHUNK_BYTES)
+                yield pa.concat_arrays([self._identify(part["text"]) for part in parts])
 
         return F.arrow_udf(identify, "struct<lang_pred string, score double>")(text)
 

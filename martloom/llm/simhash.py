@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martloom.llm.batches import releasing_memory
 from martloom.llm.documents import KEY, corpus_order, drop_listed, texts, without_repeats
 from martloom.llm.staging import join_stored, store, stored_result
 from martloom.llm.union_find import union_find
@@ -115,6 +116,7 @@ def block_masks(max_distance: int, population: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+@releasing_memory
 def _fingerprint_batches(
     shingle_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
