@@ -13,7 +13,7 @@ from martloom.storage.scratch import scratch_folder, scratch_scope, write_and_re
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_MOST_BROADCAST_BYTES = 16 * 1024 * 1024
+_MOST_BROADCAST_BYTES = 8 * 1024 * 1024
 _MOST_BROADCAST_ROWS = 1_000_000
 _MOST_UNCOUNTED_BYTES = 2 * 1024 * 1024
 
