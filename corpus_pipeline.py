@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept. All but the last return the columns that
 they were given, whatever those are named. A null text counts as empty, and a stage that is given no
-documents returns none.
+documents returns none. The stages that run Python lower the session's size of Arrow batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     The model is learned from these documents' own labels. Rows with a null id or label teach it
     nothing but are judged, and repeated rows share their fate.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs.where(~held_out())), min_score=0.5)
 
 
@@ -41,6 +42,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies and repeated rows: the smallest id, null last."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -55,6 +57,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row, repeated or not, its `doc_id`, `n_tokens`, `ids` and `decoded` text."""
+    _use_small_batches(spark)
     return bpe.encode(docs, bpe.Vocabulary.load(TOKENIZER_FILE), with_decoded=True)
 
 
@@ -77,3 +80,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stage(spark, through(docs, earlier) if earlier else docs, sf_dir)
 
     return through(read_table(spark, sf_dir, "documents"), STAGES)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Buffers for large batches stay with an executor, and crowd the stages that fill its heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
