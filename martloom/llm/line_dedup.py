@@ -1,8 +1,8 @@
 """Removing repeated and nearly repeated lines across a corpus, in DataFrame operations alone.
 
 1. Each distinct line gets a MinHash signature of its character shingles, cut into bands.
-2. Lines with an equal band share a bucket. Each is verified against the bucket's pivot, its most
-   frequent line, by exact Jaccard similarity. That settles a crowd of variants in linear time.
+2. Lines with an equal band share a bucket. Each is verified against the bucket's pivot, one of
+   its most frequent lines, by exact Jaccard similarity. That settles most variants in linear time.
 3. Lines that share a bucket and are still in different sets are held against each other. A few
    bit operations prove most of them unlike, and the rest are verified. The sets are therefore those
    that verifying every pair of every bucket would give.
@@ -29,7 +29,8 @@ _SHINGLES_PER_BIN = 3
 
 _LINES_PER_SLICE = 1000
 
-_SKETCH_WORDS = 16
+# The 64-bit words of a sketch. As columns of their own they compare far faster than in an array.
+_SKETCH = tuple(f"word_{n}" for n in range(16))
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,8 @@ class LineSimilarity:
     rows_per_band: int = 4
 
     def __post_init__(self):
-        bins = self.bands * self.rows_per_band
-        if bins < 2 or bins.bit_count() != 1:
-            raise ValueError("bands * rows_per_band must be a power of two")
+        if self.bands < 2 or (self.bands * self.rows_per_band).bit_count() != 1:
+            raise ValueError("bands * rows_per_band must be a power of two, with two bands or more")
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -131,45 +131,48 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per `line_id`: its number of `copies`, and one of its `buckets` for each band.
+    """Per `line_id` and half of its signature: one of its `buckets` for each band of that half.
 
     This is one-permutation MinHash. The top bits of a shingle's hash name its bin. Flipping them
     puts one bin lowest, so a minimum finds that bin's first shingle, or a neighbour's if it has
-    none. A shingle that ranks far back within its bin is skipped before the minima are taken.
+    none. A shingle that ranks far back within its bin is skipped before the minima are taken, and
+    any other enters only those of its own half.
+
+    The line's number of `copies` is in one of its two rows. Their `weight` grows with it in both.
     """
     bins = similarity.bands * similarity.rows_per_band
     bin_size = 2**32 // bins
     encoded = lines.select("line_id", F.encode("line", _FIXED_WIDTH).alias("chars"))
-    sized = encoded.withColumn("shingles", _shingle_count(F.col("chars"), similarity))
-    hashed = sized.select("*", F.posexplode(F.array_repeat(F.lit(True), "shingles"))).select(
-        "line_id",
-        "shingles",
-        (F.col("pos") == 0).alias("opens_line"),
-        F.hash(_shingle(F.col("chars"), F.col("pos") * _CHAR_BYTES + 1, similarity)).alias("hash"),
+    chars, start = F.col("chars"), F.col("start")
+    bar = F.least(_SHINGLES_PER_BIN * 2**32 / _shingle_count(chars, similarity), F.lit(bin_size))
+    hashed = (
+        encoded.withColumn("bar", F.ceil(bar).cast("int"))
+        .withColumn("start", F.explode(_shingle_starts(chars, similarity)))
+        .withColumns({"opens_line": start == 1, "hash": F.hash(_shingle(chars, start, similarity))})
     )
-    rank = F.col("hash").bitwiseAND(bin_size - 1).cast("long")
-    contends = rank * F.col("shingles") < _SHINGLES_PER_BIN * 2**32
+    contends = F.col("hash").bitwiseAND(bin_size - 1) < F.col("bar")
 
-    minima = [F.min(F.col("hash").bitwiseXOR(flip)) for flip in range(-(2**31), 2**31, bin_size)]
-    bands = [F.xxhash64(F.lit(n), *minima[n :: similarity.bands]) for n in range(similarity.bands)]
+    half, per_half = F.col("hash") < 0, similarity.bands // 2
+    minima = [F.min(F.col("hash").bitwiseXOR(flip)) for flip in range(0, 2**31, bin_size)]
+    bands = [F.xxhash64(F.lit(n), *minima[n::per_half]) for n in range(per_half)]
+    counts = F.count_if("opens_line").alias("copies"), F.count("*").alias("weight")
     return (
         hashed.where(contends | F.col("opens_line"))
-        .groupBy("line_id")
-        .agg(F.count_if("opens_line").alias("copies"), F.array(*bands).alias("buckets"))
+        .groupBy("line_id", half.alias("half"))
+        .agg(*counts, F.array(*bands).alias("buckets"))
+        .drop("half")
     )
 
 
 @stored_result
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """Each `line_id` in each `bucket` with several, and that bucket's `size` and `pivot`."""
-    entries = signed.select("line_id", "copies", F.explode("buckets").alias("bucket"))
-    # Ties fall differently in each band, so a crowd of variants gets several pivots.
-    standing = F.shiftleft("copies", 24) + F.pmod(F.hash("bucket", "line_id"), F.lit(2**24))
+    entries = signed.select("line_id", "weight", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.max_by("line_id", standing).alias("pivot")
+        F.count("*").alias("size"), F.max_by("line_id", "weight").alias("pivot")
     )
     shared = store(buckets.where(F.col("size") > 1))
-    return join_stored(entries.drop("copies"), shared, ["bucket"], ["line_id"])
+    return join_stored(entries.drop("weight"), shared, ["bucket"], ["line_id"])
 
 
 @stored_result
@@ -216,14 +219,12 @@ def _pairs_across_sets(
     outsiders = rivals.where(F.col("root") != F.col("largest")).select(
         "bucket",
         F.pmod("line_id", "slices").alias("slice"),
-        F.struct("line_id", "root", "shingles", "sketch").alias("outsider"),
+        *(F.col(n).alias(f"other_{n}") for n in ("line_id", "root", "leeway", *_SKETCH)),
     )
 
-    own, outsider = F.col("sketch"), F.col("outsider")
-    apart = (F.col("root") == F.col("largest")) | (F.col("root") < outsider.root)
-    unshared = sum(F.bit_count(own[n].bitwiseXOR(outsider.sketch[n])) for n in range(_SKETCH_WORDS))
-    both = F.col("shingles") + outsider.shingles
-    may_be_alike = (both - unshared) / (both + unshared) >= similarity.threshold
+    apart = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("other_root"))
+    unshared = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _SKETCH)
+    may_be_alike = unshared <= F.col("leeway") + F.col("other_leeway")
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     joined = join_stored(
         _dealt_out(rivals, "line_id").withColumn("slice", every_slice),
@@ -232,27 +233,31 @@ def _pairs_across_sets(
         ["line_id"],
         condition=apart & may_be_alike,
     )
-    return _pairs(joined, "line_id", "outsider.line_id")
+    return _pairs(joined, "line_id", "other_line_id")
 
 
 def _sketches(wordings: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per `line_id`: its number of distinct `shingles`, and a `sketch` in which each flips a bit.
+    """Per `line_id`: a sketch in which each distinct shingle flips a bit, and its `leeway`.
 
-    Shared shingles cancel, so two sketches differ in no more bits than their lines do in shingles
-    (Sandes et al., 2020). That bounds the similarity from above, and never rules out an alike pair.
+    Alike lines differ in no more shingles than their two leeways add up to. Shared shingles cancel,
+    so their sketches differ in no more bits than that either (Sandes et al., 2020).
     """
     hashes = F.array_distinct(_shingle_hashes(F.col("line"), similarity))
-    word = F.pmod(F.shiftright("hash", 6), F.lit(_SKETCH_WORDS))
+    word = F.pmod(F.shiftright("hash", 6), F.lit(len(_SKETCH)))
     place = F.pmod("hash", F.lit(64)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     flips = (
         _dealt_out(wordings, "line_id")
         .select("line_id", F.explode_outer(hashes).alias("hash"))
-        .select("line_id", word.alias("word"), bit.alias("bit"))
+        .groupBy("line_id", word.alias("word"))
+        .agg(F.bit_xor(bit).alias("bits"), F.count("*").alias("shingles"))
     )
-    parts = (F.when(F.col("word") == n, F.col("bit")).otherwise(0) for n in range(_SKETCH_WORDS))
-    sketch = F.array(*map(F.bit_xor, parts))
-    return flips.groupBy("line_id").agg(F.count("*").alias("shingles"), sketch.alias("sketch"))
+    words = [
+        F.bit_xor(F.when(F.col("word") == n, F.col("bits")).otherwise(0)).alias(name)
+        for n, name in enumerate(_SKETCH)
+    ]
+    leeway = F.ceil(F.sum("shingles") * (1 - similarity.threshold) / (1 + similarity.threshold))
+    return flips.groupBy("line_id").agg(leeway.alias("leeway"), *words)
 
 
 def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
@@ -280,8 +285,7 @@ def _dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _shingle_hashes(line: Column, similarity: LineSimilarity) -> Column:
     def hash_all(chars: Column) -> Column:
-        last_start = _shingle_count(chars, similarity) * _CHAR_BYTES
-        starts = F.sequence(F.lit(1), last_start, F.lit(_CHAR_BYTES))
+        starts = _shingle_starts(chars, similarity)
         return F.transform(starts, lambda start: F.xxhash64(_shingle(chars, start, similarity)))
 
     return bind(F.encode(line, _FIXED_WIDTH), hash_all)
@@ -292,6 +296,10 @@ def _shingle_count(chars: Column, similarity: LineSimilarity) -> Column:
     return F.greatest(length - similarity.shingle_chars + 1, F.lit(1))
 
 
+def _shingle_starts(chars: Column, similarity: LineSimilarity) -> Column:
+    return F.sequence(F.lit(1), _shingle_count(chars, similarity) * _CHAR_BYTES, F.lit(_CHAR_BYTES))
+
+
 def _shingle(chars: Column, first_byte: Column, similarity: LineSimilarity) -> Column:
     return chars.substr(first_byte, F.lit(similarity.shingle_chars * _CHAR_BYTES))
 

@@ -42,7 +42,7 @@ def test_chains_crowds_and_odd_rows(spark, monkeypatch):
 def test_alike_lines_find_each_other_behind_a_pivot_that_is_like_neither(spark, monkeypatch):
     def in_one_bucket(lines, _):
         counted = lines.groupBy("line_id").agg(F.count("*").alias("copies"))
-        return counted.withColumn("buckets", F.array(F.lit(0)))
+        return counted.withColumns({"weight": F.col("copies"), "buckets": F.array(F.lit(0))})
 
     monkeypatch.setattr("martloom.llm.line_dedup._signatures", in_one_bucket)
     monkeypatch.setattr("martloom.llm.line_dedup._LINES_PER_SLICE", 30)
