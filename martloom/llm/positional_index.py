@@ -1,8 +1,8 @@
 """A positional inverted index with phrase and proximity search, in DataFrame operations alone.
 
 The index is partitioned by document. Each Parquet file is one segment, in which the postings of a
-term lie together. Building it therefore takes no shuffle, and the list of the most frequent term is
-spread over all files.
+term lie together. So texts are shuffled but postings never are, and the list of the most frequent
+term is spread over all files.
 """
 
 from dataclasses import dataclass
@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from martloom.llm.documents import distinct_texts, join_documents, key_of
 from martloom.llm.staging import broadcast_if_small, is_small, join_stored, store, stored_result
+from martloom.operators.sizing import estimated_bytes, shuffle_partitions
 from martloom.storage.folders import Folder
 from martloom.storage.scratch import write_and_read
 
 _TERM = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
+# While they are sorted, postings take some ten times the memory of their text.
+_SEGMENTS_PER_PARTITION = 4
+_LEAST_SEGMENT_BYTES = 256 * 1024
+
 
 def terms_of(text: Column) -> Column:
     """The runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased."""
@@ -38,7 +43,10 @@ class PositionalIndex:
 
         Repeated rows are indexed once, and a text without terms, null included, has no postings.
         """
+        most = _SEGMENTS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+        segments = min(estimated_bytes(docs) // _LEAST_SEGMENT_BYTES + 1, most)
         rows = distinct_texts(docs)
+        rows = rows.repartition(segments, *key_of(rows))
         tokens = F.posexplode(terms_of(F.col("text"))).alias("position", "term")
         # Spark sorts by one short integer with a stable radix sort, far faster than by text.
         slot = F.hash("term").bitwiseAND(0xFFFFFF)
