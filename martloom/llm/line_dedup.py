@@ -1,8 +1,8 @@
 """Removing repeated and nearly repeated lines across a corpus, in DataFrame operations alone.
 
 1. Each distinct line gets a MinHash signature of its character shingles, cut into bands.
-2. Lines with an equal band share a bucket. Each is verified against the bucket's pivot, one of
-   its most frequent lines, by exact Jaccard similarity. That settles most variants in linear time.
+2. Lines with an equal band share a bucket. Each is verified against the bucket's pivot, a
+   frequent or long line, by exact Jaccard similarity. That settles most variants in linear time.
 3. Lines that share a bucket and are still in different sets are held against each other. A few
    bit operations prove most of them unlike, and the rest are verified. The sets are therefore those
    that verifying every pair of every bucket would give.
@@ -24,9 +24,6 @@ from martloom.operators.sizing import shuffle_partitions
 # In this encoding, a shingle is found by its offset instead of by counting characters.
 _FIXED_WIDTH, _CHAR_BYTES = "UTF-32", 4
 
-# With this many shingles expected per bin, about one bin in twenty borrows from its neighbour.
-_SHINGLES_PER_BIN = 3
-
 _LINES_PER_SLICE = 1000
 
 # The 64-bit words of a sketch. As columns of their own they compare far faster than in an array.
@@ -133,32 +130,34 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per `line_id` and half of its signature: one of its `buckets` for each band of that half.
 
-    This is one-permutation MinHash. The top bits of a shingle's hash name its bin. Flipping them
-    puts one bin lowest, so a minimum finds that bin's first shingle, or a neighbour's if it has
-    none. A shingle that ranks far back within its bin is skipped before the minima are taken, and
-    any other enters only those of its own half.
+    Every shingle enters all minima of the half that the sign of its hash names, so the buckets
+    depend only on the line's set of shingles, not on their order or repeats. Each band ranks the
+    shingles anew: in a line with few, one unshared shingle could otherwise spoil all bands at once.
+
+    A band is a one-permutation MinHash. The top bits of a shingle's rank name its bin. Flipping
+    them puts one bin lowest, so a minimum finds that bin's first shingle, or a neighbour's if it
+    has none.
 
-    The line's number of `copies` is in one of its two rows. Their `weight` grows with it in both.
+    The line's number of `copies` is in one of its rows. Their `weight` grows with that number and
+    with the line's length.
     """
-    bins = similarity.bands * similarity.rows_per_band
-    bin_size = 2**32 // bins
-    encoded = lines.select("line_id", F.encode("line", _FIXED_WIDTH).alias("chars"))
     chars, start = F.col("chars"), F.col("start")
-    bar = F.least(_SHINGLES_PER_BIN * 2**32 / _shingle_count(chars, similarity), F.lit(bin_size))
-    hashed = (
-        encoded.withColumn("bar", F.ceil(bar).cast("int"))
+    ranks = {f"rank_{n}": F.hash(F.lit(n), "hash") for n in range(similarity.bands // 2)}
+    ranked = (
+        lines.select("line_id", F.encode("line", _FIXED_WIDTH).alias("chars"))
         .withColumn("start", F.explode(_shingle_starts(chars, similarity)))
         .withColumns({"opens_line": start == 1, "hash": F.hash(_shingle(chars, start, similarity))})
+        .withColumns(ranks)
     )
-    contends = F.col("hash").bitwiseAND(bin_size - 1) < F.col("bar")
 
-    half, per_half = F.col("hash") < 0, similarity.bands // 2
-    minima = [F.min(F.col("hash").bitwiseXOR(flip)) for flip in range(0, 2**31, bin_size)]
-    bands = [F.xxhash64(F.lit(n), *minima[n::per_half]) for n in range(per_half)]
+    flips = range(-(2**31), 2**31, 2**32 // similarity.rows_per_band)
+    bands = [
+        F.xxhash64(F.lit(n), *(F.min(F.col(rank).bitwiseXOR(flip)) for flip in flips))
+        for n, rank in enumerate(ranks)
+    ]
     counts = F.count_if("opens_line").alias("copies"), F.count("*").alias("weight")
     return (
-        hashed.where(contends | F.col("opens_line"))
-        .groupBy("line_id", half.alias("half"))
+        ranked.groupBy("line_id", (F.col("hash") < 0).alias("half"))
         .agg(*counts, F.array(*bands).alias("buckets"))
         .drop("half")
     )

@@ -69,6 +69,17 @@ def test_recall_just_above_the_threshold_and_no_removal_just_below(spark):
     assert len(found) >= 0.98 * len(alike)
 
 
+def test_repetitive_lines_are_alike_whatever_their_length_and_opening(spark):
+    # The repeated phrases are made up for the test.
+    writer, docs = Writer(16), []
+    for doc_id in range(100):
+        phrase = writer.letters(writer.choice([8, 20, 70]))
+        longer = (phrase * writer.choice([3, 30, 300]))[writer.randrange(8) :]
+        assert brute_force.shingles(phrase * 2) == brute_force.shingles(longer)
+        docs.append((doc_id, f"{phrase * 2}\n{longer}"))
+    assert_same_rows(dedup_lines(docs_table(spark, docs)).collect(), brute_force.dedup_lines(docs))
+
+
 def test_the_signature_must_divide_the_hash_evenly():
     with pytest.raises(ValueError, match="power of two"):
         LineSimilarity(bands=5)
