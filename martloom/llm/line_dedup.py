@@ -35,13 +35,13 @@ class LineSimilarity:
     """Lines are alike if the Jaccard similarity of their shingles is at least `threshold`.
 
     A pair with similarity s becomes a candidate with a probability of about
-    1 - (1 - s ** rows_per_band) ** bands: by default 98.5% at 0.8 and 99.98% at 0.9. A line shorter
-    than a shingle is one shingle.
+    1 - (1 - s ** rows_per_band) ** bands: by default 99.98% at 0.8, and a little less for lines of
+    very few shingles. A line shorter than a shingle is one shingle.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 8
-    bands: int = 8
+    bands: int = 16
     rows_per_band: int = 4
 
     def __post_init__(self):

@@ -69,6 +69,17 @@ def test_recall_just_above_the_threshold_and_no_removal_just_below(spark):
     assert len(found) >= 0.98 * len(alike)
 
 
+def test_recall_exactly_at_the_threshold_in_short_and_long_lines(spark):
+    writer, docs = Writer(17), []
+    for doc_id in range(2000):
+        changed = writer.choice([1, 2, 5, 40])
+        line = writer.letters(7 + 9 * changed)
+        variant = line[:-changed] + "".join(writer.choices("0123456789", k=changed))
+        assert brute_force.jaccard(*map(brute_force.shingles, (line, variant))) == 0.8
+        docs.append((doc_id, f"{line}\n{variant}"))
+    assert dedup_lines(docs_table(spark, docs)).where("n_removed = 1").count() >= 0.998 * len(docs)
+
+
 def test_repetitive_lines_are_alike_whatever_their_length_and_opening(spark):
     # The repeated phrases are made up for the test.
     writer, docs = Writer(16), []
