@@ -2,6 +2,7 @@
 
 from martloom.feeds import InputError
 from martloom.model.datasets import count_rows, dataset_schemas
+from martloom.operators.sizing import fits_broadcast
 from martloom.sinks.publishing import PublishedTables
 from martloom.sinks.rendering import parse_table
 from martloom.sinks.snapshots import Snapshots
@@ -30,5 +31,7 @@ def restore(snapshots: Snapshots, published: PublishedTables) -> dict[str, int]:
     if faults:
         raise InputError("; ".join(faults))
     typed = {name: parse_table(text, schemas[name]) for name, text in texts.items()}
-    published.publish(typed, snapshots.run_time)
+    # A few more files per month cost far less than shuffling a large archive once more.
+    is_small = fits_broadcast(texts["unified_transactions"])
+    published.commit(published.draft(typed, snapshots.run_time, gather_months=is_small))
     return counts

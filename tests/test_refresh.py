@@ -1,5 +1,6 @@
 """The whole refresh, from pages and files to published tables, and its command line."""
 
+import gzip
 import json
 from datetime import date, datetime
 from pathlib import Path
@@ -272,3 +273,25 @@ def test_command_keeps_the_tables_of_a_query_that_writes_any(small_dir, folder):
     assert "sales_rep" in VersionedTable(folder / "rejected_sales").read().columns
     with pytest.raises(SystemExit):
         cli.main(["query", "scorecards", *paths])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_archive_is_compressed_and_comes_back_unshuffled(drops, folder, monkeypatch):
+    refresh_day(drops, FIRST, folder)
+    original = PublishedTables(folder).read("unified_transactions")
+    files = sorted(Path(folder.path, "snapshots").glob("2*/unified_transactions_*/part-*"))
+    assert {file.suffix for file in files} == {".gz"}
+    assert all(gzip.decompress(file.read_bytes()).startswith(b"transaction_id,") for file in files)
+
+    hints, hint = [], type(original).hint
+    monkeypatch.setattr(type(original), "hint", lambda *args: hints.append(args[1]) or hint(*args))
+    command = ["restore", "--output", folder.path, "--run-time", "2025-07-01 07:00"]
+    cli.run_command(drops.spark, command)
+    assert PublishedTables(folder).version() == 2 and "rebalance" not in hints
+    assert_same_frame(PublishedTables(folder).read("unified_transactions"), original)
+
+
+def test_an_archive_of_plain_files_is_still_read(folder):
+    snapshots = Snapshots(folder, datetime(2025, 7, 1, 7))
+    (snapshots.folder / snapshots.name_of("catalog")).write_text("part-0.csv", 'a,b\n"x\ny",\n')
+    assert snapshots.read("catalog").collect() == [("x\ny", None)]
