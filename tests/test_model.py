@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from martloom.feeds import CATALOG, INVENTORY, SALES, InputError
 from martloom.model.datasets import build_datasets, clean_feeds, count_rows, merge_feeds
 from martloom.model.sales import clean_sales
+from martloom.operators.key_filter import KeyFilter
 from martloom.reports.dashboard import Selection, inventory_health, monthly_revenue
 from tests.support import worked_example as example
-from tests.support.tables import raw_feed
+from tests.support.compare import assert_same_frame
+from tests.support.tables import frame, raw_feed
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +91,23 @@ def test_reports_come_in_display_order(datasets):
     assert [row.any_stock_out for row in health] == [True, True, False, None]
     months = monthly_revenue(datasets["unified_transactions"]).collect()
     assert months == [("2024-01", 110), ("2024-03", 0), ("2024-04", 60), (None, 8)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("words", [1, 2**19])
+def test_stored_sales_are_cleaned_alike_however_full_the_filter(spark, monkeypatch, words):
+    monkeypatch.setattr("martloom.operators.key_filter._MOST_WORDS", words)
+    ids = [None, None, None, *(f"T{n % 700}" for n in range(1000))]
+    lines = [
+        {"src_order": -n, "transaction_id": key, "units_sold": str(n if n % 9 else -n)}
+        for n, key in enumerate(ids)
+    ]
+    sales = frame(spark, "sales_extract", lines)
+    assert_same_frame(clean_sales(sales, stored=True), clean_sales(sales))
+
+
+def test_rows_with_a_key_of_their_own_are_set_aside(spark):
+    rows, key_hash = spark.range(5000).union(spark.range(50)), F.xxhash64("id")
+    repeats = KeyFilter.of_repeats(rows, key_hash)
+    assert_same_frame(repeats.possible(rows, key_hash), rows.where("id < 50"))
+    assert_same_frame(repeats.ruled_out(rows, key_hash), rows.where("id >= 50"))
