@@ -3,6 +3,7 @@
 import io
 import json
 
+import pyarrow as pa
 import pytest
 
 from martloom.feeds import CATALOG, InputError
@@ -146,3 +147,12 @@ def test_http_transport_posts_the_request(monkeypatch):
     monkeypatch.setattr(service, "urlopen", fake_urlopen)
     assert service.HttpTransport("https://example.com/rpc", timeout_sec=5)("{}") == "ü"
     assert sent == [("POST", "https://example.com/rpc", b"{}", 5)]
+
+
+def test_pages_are_handed_over_in_shared_batches_of_bounded_size():
+    records = [{"product_code": f"P{n}", "lot": n} for n in range(12_000)]
+    offsets = [pa.record_batch({"id": list(range(0, 12_000, 100))})]
+    batches = list(service._request_pages(catalog_service(records), 100, offsets))
+    assert [len(batch) for batch in batches] == [50, 50, 20]
+    extras = [entry for batch in batches for entry in batch.column(2).flatten().to_pylist()]
+    assert extras == [[("lot", str(n))] for n in range(12_000)]
