@@ -134,3 +134,15 @@ def test_a_run_is_logged_once_whatever_the_time_zone(spark, folder):
             (MONDAY, 3, 0, 0, 0, 0, "success"),
             (TUESDAY, 0, 0, 0, 0, 8, "success"),
         ]
+
+
+def test_ordinary_amounts_need_no_number_format_and_read_the_same(spark, monkeypatch):
+    digits = F.xxhash64("id") % F.pow(F.lit(10), F.col("id") % 15 + 1).cast("long")
+    number = digits / F.pow(F.lit(10), F.col("id") % 8)
+    numbers = spark.range(500_000).select(number.alias("cell")).where(F.abs("cell") > 5e-7)
+    formatted = numbers.select(F.expr("format_number(cell, '0.0#####')"))
+    assert render_table(numbers).exceptAll(formatted).isEmpty()
+
+    monkeypatch.setattr(F, "call_function", lambda *_: F.lit("formatted"))
+    amounts = literal_table(spark, [(19.99,), (1 / 3,)], "ordinary_amount double")
+    assert render_table(amounts).collect() == [("19.99",), ("formatted",)]
