@@ -226,3 +226,18 @@ def test_files_without_open_quotes_are_split_and_keep_their_order(spark, tmp_pat
         assert rows.select(F.spark_partition_id()).distinct().count() > 4
         assert [int(row.a) for row in rows.orderBy("src_order").collect()] == list(range(2000))
     assert rows.select("b", "note").distinct().collect() == [('5" nail', 'closed, "twice"')]
+
+
+def test_a_day_in_one_part_of_a_large_table_is_decoded_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("martloom.operators.sizing.estimated_bytes", lambda _: 2**40)
+    files = [delivered(n, b"a,b\n1,2") for n in range(40)]
+    rows = scan_csv_files(frame(spark, "inventory_files", files).coalesce(1), FEED).rows
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_long_short_and_broken_workbooks_keep_their_own_rows(spark):
+    sizes = [*range(30), 12_000]
+    expected = [[(n + 2, f"{size}.{n}", "x", None) for n in range(size)] for size in sizes]
+    sheets = [HEADER + "".join(sheet_row(n, [a, b]) for n, a, b, _ in rows) for rows in expected]
+    contents = map(workbook, [*sheets, sheets[-1] + "<row>"])
+    assert scan(spark, scan_workbooks, contents) == [*expected, "unreadable"]
