@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martloom.llm import queries
+from martloom.llm import line_dedup, queries
 from martloom.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, docs_table
@@ -94,3 +94,18 @@ def test_repetitive_lines_are_alike_whatever_their_length_and_opening(spark):
 def test_the_signature_must_divide_the_hash_evenly():
     with pytest.raises(ValueError, match="power of two"):
         LineSimilarity(bands=5)
+
+
+def test_lines_that_are_alone_in_their_buckets_enter_no_join(spark, monkeypatch):
+    joined, join = [], line_dedup.join_stored
+
+    def counting(facts, *args):
+        joined.append(facts.count())
+        return join(facts, *args)
+
+    monkeypatch.setattr(line_dedup, "join_stored", counting)
+    buckets = F.array(F.xxhash64(F.greatest("id", F.lit(2)))).alias("buckets")
+    signed = spark.range(5000).select("id", "id", buckets).toDF("line_id", "weight", "buckets")
+    members = line_dedup._bucket_members(signed).select("line_id", "size", "pivot")
+    assert_same_rows(members.collect(), [(0, 3, 2), (1, 3, 2), (2, 3, 2)])
+    assert joined == [3]
