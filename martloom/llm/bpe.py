@@ -1,8 +1,8 @@
 """Encoding documents as byte-level BPE token ids, and decoding ids back to text.
 
 Nothing is shuffled. A task takes some megabytes of text at a time, encodes its distinct words with
-`TrieEncoder`, and gathers the documents' ids from theirs. Only the cutting into words is left to
-the `tokenizers` library, so that its idea of a letter or a digit holds for every character.
+`TrieEncoder`, and gathers the documents' ids from theirs. Beyond ASCII, the cutting into words is
+left to the `tokenizers` library, so that its idea of a letter or a digit holds for every character.
 """
 
 import json
@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -24,6 +25,15 @@ from martloom.llm.documents import texts
 
 _CHUNK_BYTES = 4 * 1024 * 1024
 
+# The byte-level rule for words, as it reads where all characters are ASCII.
+_ASCII_WORD = re.compile(
+    rb" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
+)
+
+# Bounds on the runs whose ids a task carries from one chunk to the next.
+_MOST_KNOWN_RUNS = 500_000
+_MOST_KNOWN_BYTES = 32 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -86,8 +96,8 @@ def _encode_batches(
 ) -> Iterator[pa.RecordBatch]:
     encoder, spellings = None, _spellings(vocabulary.tokens)
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        encoder = encoder or TrieEncoder(vocabulary.tokens, vocabulary.merges)
-        ids, bounds = _encode_texts(chunk["text"], encoder, vocabulary.added)
+        encoder = encoder or _RunEncoder(vocabulary)
+        ids, bounds = _encode_texts(chunk["text"], encoder)
         columns = {"doc_id": chunk["doc_id"], "n_tokens": np.diff(bounds)}
         if packed:
             columns["ids"] = cut_bytes(ids.astype("<u4"), 4 * bounds).cast(pa.binary())
@@ -98,15 +108,31 @@ def _encode_batches(
         yield pa.record_batch(columns)
 
 
-def _encode_texts(
-    strings: pa.Array, encoder: TrieEncoder, added: dict[str, int]
-) -> tuple[np.ndarray, np.ndarray]:
+class _RunEncoder:
+    """Encodes runs of text, and remembers them, since the common ones are in every chunk."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._trie = TrieEncoder(vocabulary.tokens, vocabulary.merges)
+        self._added = vocabulary.added
+        self._runs = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, distinct_runs: pa.Array) -> pa.ListArray:
+        fresh = distinct_runs.filter(pc.invert(pc.is_in(distinct_runs, self._runs)))
+        spelled = fresh.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        runs = pa.concat_arrays([self._runs, fresh])
+        ids = pa.concat_arrays([self._ids, _encode_runs(spelled, self._trie, self._added)])
+        if len(runs) <= _MOST_KNOWN_RUNS and runs.nbytes + ids.nbytes <= _MOST_KNOWN_BYTES:
+            self._runs, self._ids = runs, ids
+        return ids.take(pc.index_in(distinct_runs, runs))
+
+
+def _encode_texts(strings: pa.Array, encoder: _RunEncoder) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and the bounds between the texts."""
     data, offsets = flat_bytes(strings)
     cuts = _safe_cuts(data, offsets)
     runs = cut_bytes(data, cuts).dictionary_encode()
-    distinct = runs.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-    by_run = _encode_runs(distinct, encoder, added).take(runs.indices)
+    by_run = encoder.encode(runs.dictionary).take(runs.indices)
     bounds = offsets_of(by_run.value_lengths().to_numpy())[np.searchsorted(cuts, offsets)]
     return by_run.flatten().to_numpy(), bounds
 
@@ -135,6 +161,8 @@ def _encode_runs(runs: Sequence[str], encoder: TrieEncoder, added: dict[str, int
         for part in around_added(run):
             if part in added:
                 pieces.append(added[part])
+            elif part.isascii():
+                pieces += _ASCII_WORD.findall(part.encode())
             else:
                 pieces += [word.translate(to_bytes).encode("latin-1") for word, _ in split(part)]
         ends.append(len(pieces))

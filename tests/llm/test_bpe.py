@@ -3,6 +3,7 @@
 import os
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -77,3 +78,22 @@ def test_the_walk_equals_merging_by_rank_for_any_merges(dice, words):
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.Vocabulary.load("word_bpe_49k.json")
+
+
+@pytest.mark.parametrize("most_runs", [0, 100_000])
+def test_a_task_encodes_a_run_once_while_it_has_room(library, vocabulary, monkeypatch, most_runs):
+    counts, encode_runs = [], bpe._encode_runs
+
+    def counting(runs, *args):
+        counts.append(len(runs))
+        return encode_runs(runs, *args)
+
+    monkeypatch.setattr(bpe, "_encode_runs", counting)
+    monkeypatch.setattr(bpe, "_MOST_KNOWN_RUNS", most_runs)
+    pieces = [*map(chr, range(128)), *" " * 20, "'s", "'t", "'re", "'ve", "'m", "'ll", "'d", "é"]
+    text = "".join(Writer(12).choices(pieces, k=50_000))
+    batch = pa.record_batch({"doc_id": [1], "text": [text]})
+    first, second = bpe._encode_batches(vocabulary, False, False, [batch, batch])
+    expected = library.encode(text, add_special_tokens=False).ids
+    assert first["ids"].to_pylist() == second["ids"].to_pylist() == [expected]
+    assert counts[1] == (0 if most_runs else counts[0])
