@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martloom.llm import line_dedup, queries
 from martloom.llm.line_dedup import LineSimilarity, dedup_lines
+from martloom.session import temporary_settings
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, docs_table
 from tests.support.compare import assert_same_rows
@@ -109,3 +110,18 @@ def test_lines_that_are_alone_in_their_buckets_enter_no_join(spark, monkeypatch)
     members = line_dedup._bucket_members(signed).select("line_id", "size", "pivot")
     assert_same_rows(members.collect(), [(0, 3, 2), (1, 3, 2), (2, 3, 2)])
     assert joined == [3]
+
+
+def test_copies_of_a_line_are_cut_into_shingles_once(spark):
+    lines = spark.createDataFrame([(1, Writer(18).letters(1007))] * 50, "line_id long, line string")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        signed = line_dedup._signatures(lines, LineSimilarity())
+        halves = signed.collect()
+    step, later_steps = signed._jdf.queryExecution().executedPlan(), []
+    while step.nodeName() != "Generate":
+        later_steps.append(step.nodeName())
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() == 1000
+    assert "Exchange" not in later_steps
+    assert max(half.copies for half in halves) == 50
+    assert sum(half.weight for half in halves) == 50 * 1000
