@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martloom.llm import line_dedup, queries
 from martloom.llm.line_dedup import LineSimilarity, dedup_lines
+from martloom.llm.staging import store
 from martloom.session import temporary_settings
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, docs_table
@@ -125,3 +126,54 @@ def test_copies_of_a_line_are_cut_into_shingles_once(spark):
     assert "Exchange" not in later_steps
     assert max(half.copies for half in halves) == 50
     assert sum(half.weight for half in halves) == 50 * 1000
+
+
+def test_signing_a_line_aggregates_far_fewer_rows_than_it_has_shingles(spark):
+    lines = spark.createDataFrame([(1, Writer(19).letters(3207))], "line_id long, line string")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        signed = line_dedup._signatures(lines, LineSimilarity())
+        assert sum(row.weight for row in signed.collect()) == 3200
+    step, aggregated, feeds_aggregate = signed._jdf.queryExecution().executedPlan(), 0, False
+    while step.children().nonEmpty():
+        if step.metrics().contains("numOutputRows"):
+            aggregated += feeds_aggregate * step.metrics().apply("numOutputRows").value()
+            feeds_aggregate = step.nodeName().endswith("Aggregate")
+        step = step.children().head()
+    assert 0 < aggregated < 200
+
+
+def test_buckets_depend_only_on_the_set_of_shingles(spark):
+    # The repeated phrases are made up for the test.
+    writer = Writer(20)
+    phrases = [writer.letters(n) for n in (8, 16, 17, 31, 32, 33, 34, 40, 41, 70, 500)]
+    wordings = [line for phrase in phrases for line in (phrase * 2, (phrase * 9)[5:])]
+    lines = spark.createDataFrame(list(enumerate(wordings)), "line_id long, line string")
+    buckets = [set() for _ in wordings]
+    for row in line_dedup._signatures(lines, LineSimilarity()).collect():
+        buckets[row.line_id] |= set(row.buckets) - {None}
+    assert all(buckets) and buckets[::2] == buckets[1::2]
+
+
+def test_very_short_lines_are_found_under_a_low_threshold(spark):
+    writer, docs = Writer(21), []
+    for doc_id in range(200):
+        line = writer.letters(writer.choice([9, 10, 11, 12]))
+        docs.append((doc_id, f"{line}\n{line}0"))
+    result = dedup_lines(docs_table(spark, docs), LineSimilarity(threshold=0.6))
+    assert result.where("n_removed = 1").count() == len(docs)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_buckets_of_every_size_keep_all_their_members(spark, monkeypatch):
+    monkeypatch.setattr("martloom.llm.line_dedup._BYTES_PER_LIST", 500)
+    sizes = [1, 2, 3, 7] * 100 + [5000]
+    rows = list(enumerate(n for n, size in enumerate(sizes) for _ in range(size)))
+    signed = spark.createDataFrame(rows, "line_id long, n long").select(
+        "line_id",
+        F.col("line_id").alias("weight"),
+        F.array(F.xxhash64("n"), F.lit(None)).alias("buckets"),
+    )
+    heaviest = {n: line_id for line_id, n in rows}
+    expected = [(line_id, sizes[n], heaviest[n]) for line_id, n in rows if sizes[n] > 1]
+    members = line_dedup._bucket_members(store(signed)).select("line_id", "size", "pivot")
+    assert_same_rows(members.collect(), expected)
